@@ -111,14 +111,13 @@ def multipolygon_area_m2(parts: Column) -> Column:
     return F.aggregate(F.transform(parts, polygon_area_m2), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def ring_edges(ring: Column, orientation: Column) -> Column:
-    """Non-vertical edges of a ring as ``array<struct<x1,y1,x2,y2,sign>>``.
-
-    ``orientation`` is +1 when the ring already runs with its interior on the
-    left (counter-clockwise shell, clockwise hole), -1 when it runs the other
-    way and 0 for a degenerate ring.  ``sign`` is +1 for an edge running
-    leftwards in the normalised direction and -1 for one running rightwards:
-    the indicator of the polygon at (x, y) is the sum of ``sign`` over edges
+def ring_edges(ring: Column) -> Column:
+    """Non-vertical edges of a ring as ``array<struct<x1,y1,x2,y2,dir>>``.
+
+    ``dir`` is +1 for an edge running leftwards and -1 for one running
+    rightwards, in the ring's written direction.  Multiplied by the ring's
+    orientation (:func:`ring_orientation`) it gives the edge's ``sign``: the
+    indicator of the polygon at (x, y) is the sum of ``sign`` over edges
     passing above (x, y).
     """
     edges = F.zip_with(
@@ -130,13 +129,14 @@ def ring_edges(ring: Column, orientation: Column) -> Column:
         F.filter(edges, lambda e: e["x1"] != e["x2"]),
         lambda e: F.struct(
             e["x1"].alias("x1"), e["y1"].alias("y1"), e["x2"].alias("x2"), e["y2"].alias("y2"),
-            (F.when(e["x2"] < e["x1"], 1).otherwise(-1) * orientation).alias("sign"),
+            F.when(e["x2"] < e["x1"], 1).otherwise(-1).alias("dir"),
         ),
     )
 
 
 def ring_orientation(ring: Column, is_shell: Column) -> Column:
-    """+1 when the ring runs with its interior on the left, else -1 (0 if flat)."""
+    """+1 when the ring runs with its interior on the left (counter-clockwise
+    shell, clockwise hole), -1 when it runs the other way, 0 if flat."""
     return F.signum(ring_signed_area(ring)).cast("int") * F.when(is_shell, 1).otherwise(-1)
 
 

@@ -33,9 +33,6 @@ QUOTED_TEXT_OPTIONS = {"sep": " ", "quote": '"', "escape": '"', "mode": "PERMISS
 # change how work is spread, never the result.
 DEFAULT_TILE = 0.02
 DEFAULT_SLAB = 0.001
-# A bounding box spanning more tiles than this is matched against the
-# (bounded) region table directly instead of being exploded into tiles.
-MAX_TILES_PER_BOX = 64
 # Reference-data sides (regions, their edges) are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 # Overlap pieces smaller than this fraction of the feature's own area are
@@ -62,7 +59,10 @@ def parse_features(lines: DataFrame, line_col: str = "line") -> DataFrame:
     df = lines.withColumn("_f", fields).select(
         "*", F.col("_f.declared").alias("declared"), F.col("_f.polygon").alias("polygon")).drop("_f")
     rings, problem = G.parse_polygon_text(F.col("polygon"))
-    df = df.withColumn("rings", rings).withColumn("problem", problem)
+    # The generator keeps the parse in one place: Catalyst does not inline a
+    # generator's output into later filters and projections, so each line
+    # is parsed once however many columns and predicates use the rings.
+    df = df.select("*", F.inline(F.array(F.struct(rings.alias("rings"), problem.alias("problem")))))
     area = G.polygon_planar_area(F.col("rings"))
     lat = F.col("rings").getItem(0).getItem(0).getItem(1)
     return (
@@ -72,7 +72,7 @@ def parse_features(lines: DataFrame, line_col: str = "line") -> DataFrame:
                                             lambda acc, r: acc + F.size(r)))
         .withColumn("area_deg2", area)
         .withColumn("lat", lat)
-        .withColumn("area_m2", area * G.ellipsoid_factor(lat))
+        .withColumn("area_m2", F.col("area_deg2") * G.ellipsoid_factor(F.col("lat")))
     )
 
 
@@ -116,19 +116,18 @@ def polygon_edges(polys: DataFrame, id_cols: Sequence[str], rings_col: str = "ri
     does not matter.
     """
     rings = polys.select(*id_cols, F.posexplode(F.col(rings_col)).alias("ring_idx", "ring"))
-    orient = G.ring_orientation(F.col("ring"), F.col("ring_idx") == 0)
-    return rings.select(*id_cols, F.inline(G.ring_edges(F.col("ring"), orient)))
+    # The orientation is a fold over the whole ring: compute it once per ring
+    # row, below the edge generator, never inside the per-edge expression.
+    rings = rings.select(*id_cols, "ring",
+                         G.ring_orientation(F.col("ring"), F.col("ring_idx") == 0).alias("_orient"))
+    edges = rings.select(*id_cols, "_orient", F.inline(G.ring_edges(F.col("ring"))))
+    return edges.select(*id_cols, "x1", "y1", "x2", "y2",
+                        (F.col("dir") * F.col("_orient")).alias("sign"))
 
 
-def _tiles(xmin: Column, ymin: Column, xmax: Column, ymax: Column, tile: float) -> tuple[Column, Column]:
-    tx = F.sequence(F.floor(xmin / tile), F.floor(xmax / tile))
-    ty = F.sequence(F.floor(ymin / tile), F.floor(ymax / tile))
-    return tx, ty
-
-
-def _tile_count(df: DataFrame, tile: float) -> Column:
-    return ((F.floor(F.col("xmax") / tile) - F.floor(F.col("xmin") / tile) + 1)
-            * (F.floor(F.col("ymax") / tile) - F.floor(F.col("ymin") / tile) + 1))
+def _range(lo: Column, hi: Column) -> Column:
+    """Integers lo..hi, empty when lo > hi."""
+    return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
 def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[str],
@@ -142,33 +141,34 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
     Boxes are bucketed into grid tiles and equi-joined on the tile (a
     partition-based spatial merge join).  A pair is kept only in the tile
     holding the lower-left corner of the boxes' intersection, so no pair is
-    emitted twice and no ``distinct`` is needed.  The region side is
-    reference data and is broadcast when its tile table is small enough.
-    Items whose box spans more than ``MAX_TILES_PER_BOX`` tiles skip the
-    grid and are matched against the region boxes directly.
+    emitted twice and no ``distinct`` is needed.  An item's tiles are clipped
+    to the tiles that regions occupy, which keeps a huge or stray box from
+    exploding and loses nothing: the lower-left corner of any true
+    intersection lies in a region tile.  The region side is reference data,
+    broadcast when its tile table is within ``MAX_BROADCAST_ROWS``.
     """
     r = regions.select(*region_cols, *[F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
-    rtx, rty = _tiles(F.col("r_xmin"), F.col("r_ymin"), F.col("r_xmax"), F.col("r_ymax"), tile)
-    r_tiles = r.withColumn("tx", F.explode(rtx)).withColumn("ty", F.explode(rty))
-    r_tiles, _ = broadcast_if_small(r_tiles.cache(), MAX_BROADCAST_ROWS)
 
-    overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
-               & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
+    def fl(c: str) -> Column:
+        return F.floor(F.col(c) / tile)
 
-    span = _tile_count(items, tile)
-    small = items.where(span <= MAX_TILES_PER_BOX)
-    large = items.where(~(span <= MAX_TILES_PER_BOX))
+    r_tiles = (r.withColumn("tx", F.explode(_range(fl("r_xmin"), fl("r_xmax"))))
+               .withColumn("ty", F.explode(_range(fl("r_ymin"), fl("r_ymax")))))
+    extent = r.agg(F.min(fl("r_xmin")), F.max(fl("r_xmax")), F.min(fl("r_ymin")), F.max(fl("r_ymax"))).first()
+    if extent[0] is None:
+        extent = (0, -1, 0, -1)
+    r_tiles, _ = broadcast_if_small(r_tiles, MAX_BROADCAST_ROWS)
 
-    itx, ity = _tiles(F.col("xmin"), F.col("ymin"), F.col("xmax"), F.col("ymax"), tile)
-    small_tiles = small.withColumn("tx", F.explode(itx)).withColumn("ty", F.explode(ity))
+    tx = _range(F.greatest(fl("xmin"), F.lit(extent[0])), F.least(fl("xmax"), F.lit(extent[1])))
+    ty = _range(F.greatest(fl("ymin"), F.lit(extent[2])), F.least(fl("ymax"), F.lit(extent[3])))
+    overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
+               & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
     ref_x = F.floor(F.greatest(F.col("xmin"), F.col("r_xmin")) / tile)
     ref_y = F.floor(F.greatest(F.col("ymin"), F.col("r_ymin")) / tile)
-    via_grid = (small_tiles.join(r_tiles, ["tx", "ty"])
-                .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
-                .drop("tx", "ty"))
-    r_boxes, _ = broadcast_if_small(r, MAX_BROADCAST_ROWS)
-    direct = large.join(r_boxes, overlap)
-    return via_grid.unionByName(direct)
+    return (items.withColumn("tx", F.explode(tx)).withColumn("ty", F.explode(ty))
+            .join(r_tiles, ["tx", "ty"])
+            .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
+            .drop("tx", "ty"))
 
 
 def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: DataFrame,
@@ -198,7 +198,7 @@ def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: Data
                              F.floor(F.greatest("x1", "x2") / slab))).alias("slab"),
         *[F.col(c).alias(f"r_{c}") for c in ("x1", "y1", "x2", "y2", "sign")],
     )
-    re, _ = broadcast_if_small(re.cache(), MAX_BROADCAST_ROWS)
+    re, _ = broadcast_if_small(re, MAX_BROADCAST_ROWS)
 
     lo = F.greatest(F.least("f_x1", "f_x2"), F.least("r_x1", "r_x2"))
     hi = F.least(F.greatest("f_x1", "f_x2"), F.greatest("r_x1", "r_x2"))
