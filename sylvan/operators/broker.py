@@ -48,14 +48,14 @@ def parse_readings(records: DataFrame, schema: str | None = None) -> DataFrame:
     and streaming DataFrames.
     """
     schema = schema or reading_schema()
-    ddl = schema[len("STRUCT<"):-1] if schema.upper().startswith("STRUCT<") else schema
+    inner = schema[len("STRUCT<"):-1] if schema.upper().startswith("STRUCT<") else schema
     text = utf8(F.col("value"))
-    parsed = F.from_json(text, f"{ddl}, _corrupt STRING",
+    parsed = F.from_json(text, f"STRUCT<{inner}, _corrupt: STRING>",
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
                           "allowUnquotedFieldNames": "false"})
     object_like = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     bad = text.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull() | ~object_like
-    fields = [f.split()[0].strip("`") for f in ddl.split(",")]
+    fields = [f.split(":")[0].split()[0].strip("`") for f in inner.split(",")]
     return records.select("*", *[parsed[f].alias(f) for f in fields], bad.alias("bad"))
 
 

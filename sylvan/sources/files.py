@@ -48,8 +48,18 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
     )
+    return number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number lines that carry ``value``, ``source_file``, ``_path`` (file
+    path) and ``_block`` (start of the file split they were read from).
+
+    Rows of one split arrive consecutively, so a row id that increases
+    within each task gives each line's position in its split.
+    """
+    lines = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = lines.groupBy("_path", "_block").agg(
         F.count("*").alias("_n"), F.min("_row").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -76,11 +86,15 @@ def read_quoted_pairs(spark: SparkSession, path: str | Sequence[str]) -> DataFra
 def read_json_records(spark: SparkSession, path: str | Sequence[str],
                       schema: T.StructType | None = None) -> DataFrame:
     """JSON records from files holding either one record per line or
-    pretty-printed records spanning many lines (a single record or an array).
+    pretty-printed records spanning many lines (one record, several records
+    one after another, or an array of records).
 
     Files are first read line by line; a file with any line that is not a
-    complete record is pretty-printed and is read again whole.  Only the
-    names of such files reach the driver.
+    complete record is pretty-printed and is read again whole (as Spark reads
+    any multi-line JSON file: one task per file) and parsed as an array of
+    records.  Only the names of such files reach the driver.  Without a
+    ``schema``, pretty files fall back to Spark's multi-line reader, which
+    takes one record (or one array) per file.
     """
     reader = spark.read
     if schema is not None:
@@ -89,16 +103,24 @@ def read_json_records(spark: SparkSession, path: str | Sequence[str],
                .withColumn("_path", F.col("_metadata.file_path")))
     if "_corrupt_record" not in by_line.columns:
         return by_line.drop("_path")
+    # Spark refuses a query that reads only the corrupt-record column of a raw
+    # JSON scan, so a data column is read along with it.
+    first_field = by_line.columns[0]
     whole_files = [r[0] for r in by_line.where(F.col("_corrupt_record").isNotNull())
-                   .select("_path").distinct().collect()]
+                   .groupBy("_path").agg(F.count(first_field)).collect()]
     good = by_line.where(~F.col("_path").isin(whole_files)) if whole_files else by_line
     good = good.drop("_path", "_corrupt_record")
     if not whole_files:
         return good
-    multi = spark.read.option("multiLine", True)
-    if schema is not None:
-        multi = multi.schema(schema)
-    return good.unionByName(multi.json(whole_files).select(*good.columns))
+    if schema is None:
+        return good.unionByName(spark.read.option("multiLine", True).json(whole_files), allowMissingColumns=True)
+    text = F.trim(F.col("value"))
+    as_array = (F.when(text.startswith("["), text)
+                .otherwise(F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]"))))
+    pretty = (spark.read.text(whole_files, wholetext=True)
+              .select(F.explode(F.from_json(as_array, T.ArrayType(schema))).alias("r"))
+              .select("r.*"))
+    return good.unionByName(pretty.select(*good.columns))
 
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], sep: str = "|") -> DataFrame:
