@@ -66,19 +66,23 @@ def progression_triples(seqs: DataFrame, ratio: int = 3) -> DataFrame:
         raise ValueError("ratio must be non-zero")
     rows = seqs.where(F.col("value").isNotNull()).select("key", "pos", "value")
     divisible = (F.col("value") % ratio) == 0
+    # Within a probed value, order by pos, and at equal pos put a backward
+    # probe before the fact and a forward probe after it: a row whose value
+    # equals its own probe (zero, or ratio 1) must not count itself.
     stacked = rows.select(
         "key", "pos",
         F.explode(F.array(
-            F.struct(F.col("value").alias("at"), F.lit("fact").alias("kind")),
-            F.struct(F.when(divisible, F.col("value") / ratio).cast("bigint").alias("at"),
-                     F.lit("back").alias("kind")),
+            F.struct(F.col("value").alias("at"), F.lit("fact").alias("kind"), F.lit(1).alias("tie")),
+            F.struct(F.when(divisible, F.expr(f"value div {int(ratio)}")).alias("at"),
+                     F.lit("back").alias("kind"), F.lit(0).alias("tie")),
             F.struct(F.try_multiply(F.col("value"), F.lit(ratio).cast("bigint")).alias("at"),
-                     F.lit("fwd").alias("kind")),
+                     F.lit("fwd").alias("kind"), F.lit(2).alias("tie")),
         )).alias("s"),
-    ).select("key", "pos", "s.at", "s.kind").where(F.col("at").isNotNull())
+    ).select("key", "pos", "s.at", "s.kind", (F.col("pos") * 3 + F.col("s.tie")).alias("order"))
+    stacked = stacked.where(F.col("at").isNotNull())
     is_fact = (F.col("kind") == "fact").cast("bigint")
-    counted = running_sum(stacked, ["key", "at"], "pos", is_fact, "facts_upto", total="facts_all")
-    before = F.col("facts_upto") - is_fact
+    counted = running_sum(stacked, ["key", "at"], "order", is_fact, "facts_upto", total="facts_all")
+    before = F.col("facts_upto")
     after = F.col("facts_all") - F.col("facts_upto")
     per_middle = (counted.where(F.col("kind") != "fact")
                   .groupBy("key", "pos")

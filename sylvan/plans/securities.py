@@ -50,16 +50,21 @@ def preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def publish_summary(spark: SparkSession, source: str, target: str = SUMMARY_TABLE,
-                    as_of: dt.datetime | None = None) -> DataFrame:
+                    as_of: dt.datetime | None = None, location: str | None = None) -> DataFrame:
     """Read ``source`` by name, drop the feed columns, stamp and flag rows,
     summarise per prefix, product and issue year, replace table ``target``
-    with the summary and return it read back by name."""
+    with the summary (at ``location`` when given) and return it read back
+    by name."""
     staged = S.stamp_and_flag(catalog.read_table(spark, source).drop(*S.DROPPED_COLUMNS), as_of)
-    return catalog.write_table(S.issue_summary(staged), target)
+    return catalog.write_table(S.issue_summary(staged), target, location)
 
 
-def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_summary(spark, register_source(spark, data_dir), SUMMARY_TABLE, AS_OF)
+def issue_summary(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the summary of the landing table below ``data_dir`` as table
+    ``prefix_product_issue_year`` at ``location`` (a fresh folder below the
+    checkpoint folder when not given)."""
+    location = location or scratch_path(spark, "issue-summary")
+    return publish_summary(spark, register_source(spark, data_dir), SUMMARY_TABLE, AS_OF, location)
 
 
 def external_summary(spark: SparkSession, data_dir: str, name: str = "prefix_product_issue_year_ext",

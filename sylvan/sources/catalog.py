@@ -24,9 +24,16 @@ def register_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a managed table and return it read back by name."""
-    df.write.mode("overwrite").saveAsTable(name)
+def write_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Create or replace table ``name`` and return it read back by name.
+
+    Without ``location`` the table is managed (stored in the warehouse);
+    with it, the table is external and its files live at ``location``.
+    """
+    writer = df.write.format("parquet").mode("overwrite")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 

@@ -184,4 +184,6 @@ def write_text_lines(df: DataFrame, path: str, sep: str = "|") -> None:
 def write_csv(df: DataFrame, path: str, header: bool, sep: str = ",", mode: str = "overwrite") -> None:
     """Write CSV; nulls and empty strings both become empty fields."""
     (df.write.mode(mode).option("header", header).option("sep", sep)
-     .option("emptyValue", "").option("nullValue", "").csv(path))
+     .option("emptyValue", "").option("nullValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))

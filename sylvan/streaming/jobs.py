@@ -210,7 +210,9 @@ def to_csv_folder(records: DataFrame, path: str, checkpoint: str,
     headerless CSV files; only committed files count when read back."""
     out = decoded_records(records).drop("timestamp")
     w = _writer(out, None, checkpoint, trigger)
-    return w.format("csv").option("header", "false").option("path", path).start()
+    return (w.format("csv").option("header", "false")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .option("path", path).start())
 
 
 # Statement run on every micro-batch of records (exposed as the view
