@@ -70,7 +70,7 @@ def key_activity(records: DataFrame) -> DataFrame:
 
 
 def late_records(records: DataFrame, lateness_us: int = 10 * 60 * 1_000_000,
-                 block: int = 1 << 20) -> DataFrame:
+                 block: int | None = None) -> DataFrame:
     """Records whose time lies more than ``lateness_us`` behind the latest
     time of records with a smaller offset in the same topic partition.
 

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 DEFAULT_BLOCK = 1 << 16
 
 
-def _block(order_col: str, block: int) -> Column:
-    return F.floor(F.col(order_col) / block)
+def _block(order_col: str, block: int | None) -> Column:
+    return F.floor(F.col(order_col) / (block or DEFAULT_BLOCK))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
-                out: str, block: int = DEFAULT_BLOCK, total: str | None = None) -> DataFrame:
+                out: str, block: int | None = None, total: str | None = None) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over rows of the same ``keys`` with
     ``order_col`` at or before the row's.  With ``total``, also adds the sum
     over the whole group."""
@@ -41,7 +41,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_col: str, value: Colum
 
 def running_sum_and_min(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
                         sum_out: str, min_out: str, min_before_out: str | None = None,
-                        block: int = DEFAULT_BLOCK) -> DataFrame:
+                        block: int | None = None) -> DataFrame:
     """Adds ``sum_out`` (running sum of ``value``) and ``min_out`` (the least
     running sum seen so far, this row included), per group of ``keys``.
     With ``min_before_out``, also the least running sum over earlier rows
@@ -67,7 +67,7 @@ def running_sum_and_min(df: DataFrame, keys: Sequence[str], order_col: str, valu
 
 
 def running_max_before(df: DataFrame, keys: Sequence[str], order_col: str, value: Column,
-                       out: str, block: int = DEFAULT_BLOCK) -> DataFrame:
+                       out: str, block: int | None = None) -> DataFrame:
     """Adds ``out``: the maximum of ``value`` over rows of the same ``keys``
     with a strictly smaller ``order_col`` (null for the first row)."""
     keys = list(keys)

@@ -121,7 +121,8 @@ def inversion_count(seqs: DataFrame) -> DataFrame:
             .where(F.col("_hi") >= 0)
             .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("_hi")))))
     bit = F.expr("shiftrightunsigned(_u, b)").bitwiseAND(F.lit(1))
-    prefix = F.expr("shiftrightunsigned(_u, b + 1)")
+    # Shifts are taken modulo 64, so the prefix above bit 63 is spelled out.
+    prefix = F.when(F.col("b") == 63, F.lit(0).cast("bigint")).otherwise(F.expr("shiftrightunsigned(_u, b + 1)"))
     keyed = bits.select("key", "pos", "b", prefix.alias("prefix"), bit.alias("bit"))
     ones = running_sum(keyed, ["key", "b", "prefix"], "pos", F.col("bit").cast("bigint"), "ones_upto")
     inv = (ones.where(F.col("bit") == 0)
