@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import canopy as C
 from sylvan.operators import geometry as geo
+from sylvan.session import spread
 from sylvan.sources import files
 
 
@@ -32,7 +33,7 @@ def feature_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed feature lines (well-formed and malformed) from the table."""
-    return geo.parse_features(feature_lines_table(spark, data_dir), "line")
+    return geo.parse_features(spread(feature_lines_table(spark, data_dir)), "line")
 
 
 def quarantine(features: DataFrame, path: str) -> None:
@@ -46,7 +47,7 @@ def quarantine(features: DataFrame, path: str) -> None:
 def features_from_files(spark: SparkSession, features_path: str) -> DataFrame:
     """Feature lines read from text files and parsed, keyed by file and line."""
     lines = files.read_numbered_lines(spark, features_path).withColumnRenamed("value", "line")
-    return geo.parse_features(lines, "line")
+    return geo.parse_features(spread(lines), "line")
 
 
 def cells_from_files(spark: SparkSession, cells_path: str) -> DataFrame:

@@ -76,3 +76,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     if n <= max_rows:
         return F.broadcast(df), True
     return df, False
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the
+    cluster's default parallelism) before CPU-heavy per-row work.
+
+    A small input file can arrive as a single partition, leaving every core
+    but one idle while polygons are parsed and exploded.  Only then are the
+    rows redistributed round-robin; an input that already has enough
+    partitions (any large table) is returned unchanged, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
