@@ -212,3 +212,182 @@ def zone_multipolygons(cells: DataFrame) -> DataFrame:
 def distinct_values(df: DataFrame, column: str, name: str) -> DataFrame:
     """Distinct values of a (possibly nested) column with their row counts."""
     return df.groupBy(F.col(column).alias(name)).agg(F.count("*").alias("n"))
+
+
+# --- patches of overlapping features and their union -------------------------
+
+def _shapes(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct positive-area shapes and the mapping of features to nodes.
+
+    Returns ``(shapes, members)``.  ``shapes``: one row per distinct polygon
+    text with positive area: ``id`` (the smallest (source_file, line_no)
+    holding it), ``rings``, ``area_deg2``, ``lat``.  ``members``: every
+    well-formed feature with ``node``, the id of its shape (itself when its
+    area is zero, since such a shape overlaps nothing).
+    """
+    fid = F.struct("source_file", "line_no")
+    wf = geo.well_formed(features).withColumn("_key", F.sha2(F.col("polygon"), 256))
+    shapes = (wf.where(F.col("area_deg2") > 0).groupBy("_key")
+              .agg(F.min(fid).alias("id"), F.first("rings").alias("rings"),
+                   F.first("area_deg2").alias("area_deg2"), F.first("lat").alias("lat")))
+    members = (wf.select("source_file", "line_no", "_key", "area_deg2")
+               .join(shapes.select("_key", F.col("id").alias("_shape")), "_key", "left")
+               .select("source_file", "line_no",
+                       F.when(F.col("area_deg2") > 0, F.col("_shape")).otherwise(fid).alias("node")))
+    return shapes.drop("_key"), members
+
+
+def shape_links(shapes: DataFrame, slab: float | None = None) -> DataFrame:
+    """Pairs of distinct shapes (``src < dst``) that share positive area."""
+    boxed = geo.with_bbox(shapes, F.flatten(F.col("rings")))
+    a = boxed.select(F.col("id").alias("a_id"), "rings", F.col("area_deg2").alias("a_area"),
+                     "xmin", "ymin", "xmax", "ymax")
+    b = boxed.select(F.col("id").alias("b_id"), F.col("area_deg2").alias("b_area"),
+                     "xmin", "ymin", "xmax", "ymax")
+    cand = geo.box_candidates(a, b, ["b_id", "b_area"]).where(F.col("a_id") < F.col("b_id"))
+    b_edges = geo.polygon_edges(shapes.select(F.col("id").alias("b_id"), "rings"), ["b_id"])
+    overlap = geo.overlay_areas(cand, ["a_id", "a_area", "b_area"], b_edges, "b_id", slab)
+    small = F.least("a_area", "b_area")
+    return (overlap.where(F.col("overlap_deg2") > geo.RELATIVE_AREA_EPSILON * small)
+            .select(F.col("a_id").alias("src"), F.col("b_id").alias("dst")))
+
+
+def patch_components(features: DataFrame) -> DataFrame:
+    """Connected patches of features linked by positive-area overlap.
+
+    One row per well-formed feature: ``source_file, line_no, patch_file,
+    patch_line`` (the smallest feature of its patch) and ``patch_size``.
+    Repeated lines are separate features of one shape and fall in one patch.
+    """
+    from sylvan.operators.components import connected_components
+
+    shapes, members = _shapes(features)
+    comps = connected_components(shapes.select("id"), shape_links(shapes))
+    labelled = (members.join(comps.withColumnRenamed("id", "node"), "node", "left")
+                .withColumn("patch", F.coalesce("component", "node")))
+    sizes = labelled.groupBy("patch").agg(F.count("*").alias("patch_size"))
+    return (labelled.join(sizes, "patch")
+            .select("source_file", "line_no", F.col("patch.source_file").alias("patch_file"),
+                    F.col("patch.line_no").alias("patch_line"), "patch_size"))
+
+
+def _union_sweep():
+    """The per-group union sweep, built as a closure so that Spark ships its
+    code to the Python workers by value."""
+
+    def sweep(pdf):
+        """Area covered by the union of a patch's shapes inside one cell and
+        one x-slab, by a vertical sweep over strips free of vertices and
+        crossings.  Within such a strip the order of edges is fixed, so the
+        covered length changes linearly and the trapezoid rule is exact.
+        ``kind`` 0 rows are shape edges, 1 rows the cell's edges."""
+        import numpy as np
+        import pandas as pd
+
+        lo, hi = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0])
+        x1, y1, x2, y2 = (pdf[c].to_numpy(float) for c in ("x1", "y1", "x2", "y2"))
+        flip = x1 > x2
+        xa, ya = np.where(flip, x2, x1), np.where(flip, y2, y1)
+        xb, yb = np.where(flip, x1, x2), np.where(flip, y1, y2)
+        slope = (yb - ya) / (xb - xa)
+        a = np.maximum(xa, lo)
+        b = np.minimum(xb, hi)
+        keep = b > a
+        xa, ya, xb, slope, a, b = xa[keep], ya[keep], xb[keep], slope[keep], a[keep], b[keep]
+        sign = pdf["sign"].to_numpy(float)[keep]
+        shape = (pdf["kind"].to_numpy()[keep] == 0)
+        out = pd.DataFrame({"ckey": [pdf["ckey"].iloc[0]], "sa1_main16": [pdf["sa1_main16"].iloc[0]],
+                            "slab": [int(pdf["slab"].iloc[0])], "union_deg2": [0.0]})
+        if not shape.any() or shape.all():
+            return out
+        cuts = [np.array([lo, hi]), a, b]
+        # x of every crossing between two edges inside their shared x-range
+        i, j = np.triu_indices(len(xa), 1)
+        dslope = slope[i] - slope[j]
+        ok = dslope != 0
+        i, j, dslope = i[ok], j[ok], dslope[ok]
+        xc = ((ya[j] - slope[j] * xa[j]) - (ya[i] - slope[i] * xa[i])) / dslope
+        inside = (xc > np.maximum(a[i], a[j])) & (xc < np.minimum(b[i], b[j]))
+        cuts.append(xc[inside])
+        xs = np.unique(np.concatenate(cuts))
+        total = 0.0
+        for left, right in zip(xs[:-1], xs[1:]):
+            if right - left <= 0:
+                continue
+            act = (a <= left) & (b >= right)
+            if not act.any():
+                continue
+            mid = (left + right) / 2
+            yl = ya[act] + slope[act] * (left - xa[act])
+            yr = ya[act] + slope[act] * (right - xa[act])
+            ym = ya[act] + slope[act] * (mid - xa[act])
+            order = np.argsort(-ym, kind="stable")
+            s, sh = sign[act][order], shape[act][order]
+            cover = np.cumsum(np.where(sh, s, 0.0))
+            cell = np.cumsum(np.where(sh, 0.0, s))
+            inside_both = (cover[:-1] > 0.5) & (cell[:-1] > 0.5)
+            gap_l = yl[order][:-1] - yl[order][1:]
+            gap_r = yr[order][:-1] - yr[order][1:]
+            total += (right - left) * float(np.sum(np.where(inside_both, (gap_l + gap_r) / 2, 0.0)))
+        out["union_deg2"] = [total]
+        return out
+
+    return sweep
+
+
+def union_coverage(cells: DataFrame, features: DataFrame, slab: float | None = None) -> DataFrame:
+    """Covered area per zone counting every point once, however many
+    (overlapping or repeated) features cover it.
+
+    Shapes in different patches never overlap, so a patch with a single
+    distinct shape adds its exact overlay pieces; a patch of several shapes
+    is swept inside each cell and x-slab (a group bounded by the slab's
+    width, never by the size of the data).
+    """
+    from sylvan.operators.components import connected_components
+
+    shapes, _ = _shapes(features)
+    comps = connected_components(shapes.select("id"), shape_links(shapes, slab))
+    sized = comps.join(comps.groupBy("component").agg(F.count("*").alias("n_shapes")), "component")
+    shapes = shapes.join(sized, "id")
+    single = shapes.where(F.col("n_shapes") == 1).select(
+        F.col("id.source_file").alias("source_file"), F.col("id.line_no").alias("line_no"),
+        F.lit(None).cast("string").alias("line"), "rings", "area_deg2", "lat",
+        F.lit(None).cast("string").alias("problem"))
+    single_pieces = geo.feature_cell_overlay(single, cells)
+    zone_of = _cell_index(cells, ["sa2_main16"])
+    single_area = (single_pieces.join(zone_of, "sa1_main16").groupBy("sa2_main16")
+                   .agg((F.sum("area_m2") / M2_PER_KM2).alias("area_km2")))
+
+    multi = shapes.where(F.col("n_shapes") > 1)
+    boxed = geo.with_bbox(multi, F.flatten(F.col("rings")))
+    cell_edges, cell_boxes = geo.cell_regions(cells)
+    slab = slab or geo.edge_slab_width(cell_edges)
+    cand = geo.box_candidates(boxed.select("id", "component", "rings", "lat", "xmin", "ymin", "xmax", "ymax"),
+                              cell_boxes, ["sa1_main16"])
+    pairs = cand.select("component", "sa1_main16", "r_xmin", "r_xmax").distinct()
+    f_edges = geo.polygon_edges(cand, ["component", "sa1_main16", "lat", "r_xmin", "r_xmax"])
+    lo_x, hi_x = F.least("x1", "x2"), F.greatest("x1", "x2")
+
+    def slabs(lo, hi):
+        return F.explode(F.sequence(F.floor(lo / slab), F.floor(hi / slab)))
+
+    f_rows = f_edges.select("component", "sa1_main16", "lat", "x1", "y1", "x2", "y2", "sign",
+                            slabs(F.greatest(lo_x, F.col("r_xmin")), F.least(hi_x, F.col("r_xmax"))).alias("slab"),
+                            F.lit(0).alias("kind"))
+    c_rows = (pairs.join(cell_edges, "sa1_main16")
+              .select("component", "sa1_main16", F.lit(None).cast("double").alias("lat"),
+                      "x1", "y1", "x2", "y2", "sign", slabs(lo_x, hi_x).alias("slab"), F.lit(1).alias("kind")))
+    ckey = F.concat_ws("\u0001", F.col("component.source_file"), F.col("component.line_no").cast("string"))
+    rows = (f_rows.unionByName(c_rows).withColumn("ckey", ckey).drop("component")
+            .withColumn("lo", F.col("slab") * slab).withColumn("hi", (F.col("slab") + 1) * slab))
+    lat = rows.groupBy("ckey").agg(F.avg("lat").alias("lat"))
+    swept = (rows.groupBy("ckey", "sa1_main16", "slab")
+             .applyInPandas(_union_sweep(), "ckey string, sa1_main16 string, slab bigint, union_deg2 double"))
+    multi_area = (swept.join(lat, "ckey").join(zone_of, "sa1_main16")
+                  .groupBy("sa2_main16")
+                  .agg((F.sum(F.col("union_deg2") * G.ellipsoid_factor(F.col("lat"))) / M2_PER_KM2).alias("area_km2")))
+    union = single_area.unionByName(multi_area).groupBy("sa2_main16").agg(F.sum("area_km2").alias("union_area"))
+    return (zones(cells).join(union, "sa2_main16", "left")
+            .select("sa2_main16", "areasqkm16", F.coalesce("union_area", F.lit(0.0)).alias("union_area"))
+            .withColumn("union_ratio", F.try_divide("union_area", "areasqkm16")))

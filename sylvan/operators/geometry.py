@@ -16,6 +16,7 @@ like any other join.  Concave rings and holes need no special handling.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +29,11 @@ from sylvan.session import broadcast_if_small
 # quotes and escapes.  Leading blanks are stripped before parsing.
 QUOTED_TEXT_OPTIONS = {"sep": " ", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 
-# Default spatial grain, in degrees.  Tiles bucket bounding boxes for the
-# candidate join; slabs bucket edges by x for the overlay join.  They only
-# change how work is spread, never the result.
-DEFAULT_TILE = 0.02
-DEFAULT_SLAB = 0.001
+# Tiles bucket bounding boxes for the candidate join and slabs bucket edges
+# by x for the overlay join.  Both are sized from the data by default and
+# only change how work is spread, never the result.
+# Regions spanning more tiles than this are matched without tiles.
+MAX_TILES_PER_REGION = 4096
 # Reference-data sides (regions, their edges) are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 # Overlap pieces smaller than this fraction of the feature's own area are
@@ -131,7 +132,7 @@ def _range(lo: Column, hi: Column) -> Column:
 
 
 def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[str],
-                   tile: float = DEFAULT_TILE) -> DataFrame:
+                   tile: float | None = None) -> DataFrame:
     """Pairs of item and region whose closed bounding boxes share a point.
 
     ``items`` and ``regions`` both carry ``xmin, ymin, xmax, ymax``.  Returns
@@ -141,38 +142,64 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
     Boxes are bucketed into grid tiles and equi-joined on the tile (a
     partition-based spatial merge join).  A pair is kept only in the tile
     holding the lower-left corner of the boxes' intersection, so no pair is
-    emitted twice and no ``distinct`` is needed.  An item's tiles are clipped
-    to the tiles that regions occupy, which keeps a huge or stray box from
-    exploding and loses nothing: the lower-left corner of any true
-    intersection lies in a region tile.  The region side is reference data,
-    broadcast when its tile table is within ``MAX_BROADCAST_ROWS``.
+    emitted twice and no ``distinct`` is needed.  The tile defaults to twice
+    the median size of the region boxes (one small aggregate, together with
+    the regions' extent), so a region spans a few tiles and a tile holds a
+    few items whatever the units.  An item's tiles are clipped to the
+    regions' extent, which keeps a huge or stray box from exploding and
+    loses nothing: the lower-left corner of any true intersection lies in a
+    region tile.  Regions spanning more than ``MAX_TILES_PER_REGION`` tiles
+    are matched against items directly, broadcast when few enough.  The
+    tile table is broadcast when within ``MAX_BROADCAST_ROWS``; otherwise
+    Spark shuffles both sides on the tile.
     """
     r = regions.select(*region_cols, *[F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
+    size = F.greatest(F.col("r_xmax") - F.col("r_xmin"), F.col("r_ymax") - F.col("r_ymin"))
+    stats = r.agg(F.min("r_xmin"), F.max("r_xmax"), F.min("r_ymin"), F.max("r_ymax"),
+                  F.percentile_approx(size, 0.5, 1000)).first()
+    if tile is None:
+        typical = stats[4] or 0.0
+        tile = 2.0 * typical if typical > 0 else 1.0
 
     def fl(c: str) -> Column:
         return F.floor(F.col(c) / tile)
 
+    overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
+               & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
+    span = (fl("r_xmax") - fl("r_xmin") + 1) * (fl("r_ymax") - fl("r_ymin") + 1)
+    big, few_big = broadcast_if_small(r.where(span > MAX_TILES_PER_REGION), MAX_BROADCAST_ROWS // 100)
+    if few_big:
+        r = r.where(span <= MAX_TILES_PER_REGION)
+
+    if stats[0] is None:
+        extent = (0, -1, 0, -1)
+    else:
+        extent = tuple(int(math.floor(v / tile)) for v in stats[:4])
     r_tiles = (r.withColumn("tx", F.explode(_range(fl("r_xmin"), fl("r_xmax"))))
                .withColumn("ty", F.explode(_range(fl("r_ymin"), fl("r_ymax")))))
-    extent = r.agg(F.min(fl("r_xmin")), F.max(fl("r_xmax")), F.min(fl("r_ymin")), F.max(fl("r_ymax"))).first()
-    if extent[0] is None:
-        extent = (0, -1, 0, -1)
     r_tiles, _ = broadcast_if_small(r_tiles, MAX_BROADCAST_ROWS)
-
     tx = _range(F.greatest(fl("xmin"), F.lit(extent[0])), F.least(fl("xmax"), F.lit(extent[1])))
     ty = _range(F.greatest(fl("ymin"), F.lit(extent[2])), F.least(fl("ymax"), F.lit(extent[3])))
-    overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
-               & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
     ref_x = F.floor(F.greatest(F.col("xmin"), F.col("r_xmin")) / tile)
     ref_y = F.floor(F.greatest(F.col("ymin"), F.col("r_ymin")) / tile)
-    return (items.withColumn("tx", F.explode(tx)).withColumn("ty", F.explode(ty))
-            .join(r_tiles, ["tx", "ty"])
-            .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
-            .drop("tx", "ty"))
+    via_tiles = (items.withColumn("tx", F.explode(tx)).withColumn("ty", F.explode(ty))
+                 .join(r_tiles, ["tx", "ty"])
+                 .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
+                 .drop("tx", "ty"))
+    if not few_big:
+        return via_tiles
+    return via_tiles.unionByName(items.join(big, overlap))
+
+
+def edge_slab_width(edges: DataFrame) -> float:
+    """Twice the median x-extent of ``edges``: a slab then holds an edge or
+    two of each region, whatever the coordinate units."""
+    w = edges.select(F.percentile_approx(F.abs(F.col("x2") - F.col("x1")), 0.5, 1000)).first()[0]
+    return 2.0 * w if w else 1.0
 
 
 def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: DataFrame,
-                  region_col: str, slab: float = DEFAULT_SLAB) -> DataFrame:
+                  region_col: str, slab: float | None = None) -> DataFrame:
     """Exact planar overlap area (square degrees) of each item with each
     candidate region.
 
@@ -182,6 +209,8 @@ def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: Data
     ``item_cols, region_col, overlap_deg2``; the sum runs over all edge pairs
     sharing an x-range, so concave shapes and holes are exact.
     """
+    if slab is None:
+        slab = edge_slab_width(region_edges)
     fe = polygon_edges(items, [*item_cols, region_col, "r_xmin", "r_xmax"])
     lo_x = F.least("x1", "x2")
     hi_x = F.greatest("x1", "x2")
@@ -234,7 +263,7 @@ def cell_regions(cells: DataFrame, region: str = "sa1_main16") -> tuple[DataFram
 
 def feature_cell_overlay(features: DataFrame, cells: DataFrame,
                          id_cols: Sequence[str] = ("source_file", "line_no"),
-                         tile: float = DEFAULT_TILE, slab: float = DEFAULT_SLAB) -> DataFrame:
+                         tile: float | None = None, slab: float | None = None) -> DataFrame:
     """Overlap of every well-formed feature with every cell it truly overlaps.
 
     ``features`` comes from :func:`parse_features`.  Returns ``id_cols``,

@@ -154,3 +154,11 @@ def geometry_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_values(cells_table(spark, data_dir), "geometry.type", "geometry_type")
 
 
+
+
+def patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.patch_components(features_table(spark, data_dir))
+
+
+def union_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.union_coverage(cells_table(spark, data_dir), features_table(spark, data_dir))

@@ -138,3 +138,24 @@ def test_coverage_laws_on_tables(spark):
     top = canopy.ranking_from_tables(spark, d).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
     assert all(r.green_area > 0 for r in top)
+
+
+def test_patches_and_union_hand_case(spark):
+    # Boxes in units of 1e-4 degrees near latitude -37, where the ellipsoidal
+    # factor is the same for all shapes to about 1e-7.
+    def small(points):
+        return [[144.0 + x * 1e-4, -37.0 + y * 1e-4] for x, y in points]
+
+    polys = [[small(box(1, 1, 4, 4))], [small(box(3, 3, 4, 4))], [small(box(1, 1, 4, 4))],
+             [small(box(8, 8, 4, 4))], [small(box(20, 20, 1, 1))], [small(box(7, 3, 1, 1))]]
+    feats = geo.parse_features(feature_lines(spark, polys))
+    cells = spark.createDataFrame(
+        [("c0", "z0", "", "", "", "", 100.0, {"type": "MultiPolygon", "coordinates": [[small(box(0, 0, 10, 10))]]})],
+        CELL_DDL)
+    patch = {r.line_no: (r.patch_line, r.patch_size) for r in C.patch_components(feats).collect()}
+    assert patch == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 1), 6: (6, 1)}
+    union = C.union_coverage(cells, feats).first().union_area
+    green = C.zone_coverage(cells, feats).first().green_area
+    # A u B = 16 + 16 - 4, the repeat of A adds nothing, C adds its 2 x 2
+    # corner inside the zone and the box touching B (7..8 x 3..4) adds 1.
+    assert union / green == pytest.approx((28 + 4 + 1) / (16 * 3 + 4 + 1), rel=1e-6)
