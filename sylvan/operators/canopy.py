@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sylvan.functions import geometry as G
 from sylvan.operators import geometry as geo
-from sylvan.session import broadcast_if_small
+from sylvan.session import broadcast_if_small, cut_lineage
 
 ZONE_KEYS = ["sa2_main16", "sa2_5dig16", "sa2_name16"]
 FEATURE_ID = ["source_file", "line_no"]
@@ -226,7 +226,12 @@ def _shapes(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     area is zero, since such a shape overlaps nothing).
     """
     fid = F.struct("source_file", "line_no")
-    wf = geo.well_formed(features).withColumn("_key", F.sha2(F.col("polygon"), 256))
+    # Both outputs are read several times (nodes, both sides of the box join,
+    # edges, member mapping); parsing once and cutting the lineage here keeps
+    # the polygon text from being parsed again for each use.
+    wf = cut_lineage(geo.well_formed(features)
+                     .select("source_file", "line_no", F.sha2(F.col("polygon"), 256).alias("_key"),
+                             "rings", "area_deg2", "lat"))
     shapes = (wf.where(F.col("area_deg2") > 0).groupBy("_key")
               .agg(F.min(fid).alias("id"), F.first("rings").alias("rings"),
                    F.first("area_deg2").alias("area_deg2"), F.first("lat").alias("lat")))
@@ -246,6 +251,7 @@ def shape_links(shapes: DataFrame, slab: float | None = None) -> DataFrame:
                      "xmin", "ymin", "xmax", "ymax")
     cand = geo.box_candidates(a, b, ["b_id", "b_area"]).where(F.col("a_id") < F.col("b_id"))
     b_edges = geo.polygon_edges(shapes.select(F.col("id").alias("b_id"), "rings"), ["b_id"])
+    slab = slab or geo.polygon_slab_width(boxed)
     overlap = geo.overlay_areas(cand, ["a_id", "a_area", "b_area"], b_edges, "b_id", slab)
     small = F.least("a_area", "b_area")
     return (overlap.where(F.col("overlap_deg2") > geo.RELATIVE_AREA_EPSILON * small)
@@ -310,25 +316,28 @@ def _union_sweep():
         inside = (xc > np.maximum(a[i], a[j])) & (xc < np.minimum(b[i], b[j]))
         cuts.append(xc[inside])
         xs = np.unique(np.concatenate(cuts))
-        total = 0.0
-        for left, right in zip(xs[:-1], xs[1:]):
-            if right - left <= 0:
-                continue
-            act = (a <= left) & (b >= right)
-            if not act.any():
-                continue
-            mid = (left + right) / 2
-            yl = ya[act] + slope[act] * (left - xa[act])
-            yr = ya[act] + slope[act] * (right - xa[act])
-            ym = ya[act] + slope[act] * (mid - xa[act])
-            order = np.argsort(-ym, kind="stable")
-            s, sh = sign[act][order], shape[act][order]
-            cover = np.cumsum(np.where(sh, s, 0.0))
-            cell = np.cumsum(np.where(sh, 0.0, s))
-            inside_both = (cover[:-1] > 0.5) & (cell[:-1] > 0.5)
-            gap_l = yl[order][:-1] - yl[order][1:]
-            gap_r = yr[order][:-1] - yr[order][1:]
-            total += (right - left) * float(np.sum(np.where(inside_both, (gap_l + gap_r) / 2, 0.0)))
+        left, right = xs[:-1], xs[1:]
+        width = right - left
+        keep_strip = width > 0
+        left, right, width = left[keep_strip], right[keep_strip], width[keep_strip]
+        # All strips at once: rows are strips, columns edges.  Inactive edges
+        # sort to the bottom and take no part in any gap.
+        act = (a[None, :] <= left[:, None]) & (b[None, :] >= right[:, None])
+        mid = (left + right) / 2
+        ym = np.where(act, ya[None, :] + slope[None, :] * (mid[:, None] - xa[None, :]), -np.inf)
+        order = np.argsort(-ym, axis=1, kind="stable")
+        act_s = np.take_along_axis(act, order, axis=1)
+        yl = np.take_along_axis(np.where(act, ya[None, :] + slope[None, :] * (left[:, None] - xa[None, :]), 0.0),
+                                order, axis=1)
+        yr = np.take_along_axis(np.where(act, ya[None, :] + slope[None, :] * (right[:, None] - xa[None, :]), 0.0),
+                                order, axis=1)
+        sg = np.take_along_axis(np.where(act, sign[None, :], 0.0), order, axis=1)
+        sh = np.take_along_axis(np.broadcast_to(shape, act.shape), order, axis=1)
+        cover = np.cumsum(np.where(sh, sg, 0.0), axis=1)[:, :-1]
+        cell = np.cumsum(np.where(sh, 0.0, sg), axis=1)[:, :-1]
+        counted = (cover > 0.5) & (cell > 0.5) & act_s[:, :-1] & act_s[:, 1:]
+        gaps = (yl[:, :-1] - yl[:, 1:] + yr[:, :-1] - yr[:, 1:]) / 2
+        total = float(np.sum(width[:, None] * np.where(counted, gaps, 0.0)))
         out["union_deg2"] = [total]
         return out
 
@@ -349,7 +358,7 @@ def union_coverage(cells: DataFrame, features: DataFrame, slab: float | None = N
     shapes, _ = _shapes(features)
     comps = connected_components(shapes.select("id"), shape_links(shapes, slab))
     sized = comps.join(comps.groupBy("component").agg(F.count("*").alias("n_shapes")), "component")
-    shapes = shapes.join(sized, "id")
+    shapes = cut_lineage(shapes.join(sized, "id"))
     single = shapes.where(F.col("n_shapes") == 1).select(
         F.col("id.source_file").alias("source_file"), F.col("id.line_no").alias("line_no"),
         F.lit(None).cast("string").alias("line"), "rings", "area_deg2", "lat",
@@ -362,11 +371,13 @@ def union_coverage(cells: DataFrame, features: DataFrame, slab: float | None = N
     multi = shapes.where(F.col("n_shapes") > 1)
     boxed = geo.with_bbox(multi, F.flatten(F.col("rings")))
     cell_edges, cell_boxes = geo.cell_regions(cells)
-    slab = slab or geo.edge_slab_width(cell_edges)
     cand = geo.box_candidates(boxed.select("id", "component", "rings", "lat", "xmin", "ymin", "xmax", "ymax"),
                               cell_boxes, ["sa1_main16"])
     pairs = cand.select("component", "sa1_main16", "r_xmin", "r_xmax").distinct()
     f_edges = geo.polygon_edges(cand, ["component", "sa1_main16", "lat", "r_xmin", "r_xmax"])
+    # Sweep slabs about one shape wide: few groups per patch, each bounded
+    # in x however large the patch grows.
+    slab = slab or geo.edge_slab_width(f_edges, 128.0)
     lo_x, hi_x = F.least("x1", "x2"), F.greatest("x1", "x2")
 
     def slabs(lo, hi):

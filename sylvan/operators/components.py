@@ -22,11 +22,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
     ``nodes`` has a column ``id`` and ``edges`` columns ``src, dst`` (of the
     same orderable type; structs compare field by field).  Returns
-    ``id, component``.
+    ``id, component``.  Only nodes with an edge take part in the rounds;
+    every other node is a component of its own.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
+    linked = both.select(F.col("src").alias("id")).distinct()
+    labels = cut_lineage(linked.select("id", F.col("id").alias("label")))
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
@@ -41,4 +43,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             break
     else:
         raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    return (nodes.select("id").join(labels, "id", "left")
+            .select("id", F.coalesce("label", "id").alias("component")))

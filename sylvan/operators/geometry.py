@@ -191,11 +191,20 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
     return via_tiles.unionByName(items.join(big, overlap))
 
 
-def edge_slab_width(edges: DataFrame) -> float:
-    """Twice the median x-extent of ``edges``: a slab then holds an edge or
-    two of each region, whatever the coordinate units."""
+def edge_slab_width(edges: DataFrame, factor: float = 2.0) -> float:
+    """``factor`` times the median x-extent of ``edges``: with the default a
+    slab holds an edge or two of each region, whatever the coordinate units."""
     w = edges.select(F.percentile_approx(F.abs(F.col("x2") - F.col("x1")), 0.5, 1000)).first()[0]
-    return 2.0 * w if w else 1.0
+    return factor * w if w else 1.0
+
+
+def polygon_slab_width(polys: DataFrame, factor: float = 2.0) -> float:
+    """Slab width estimated from polygons without exploding their edges:
+    an edge spans about 2 * (box width) / (number of points) in x."""
+    pts = F.size(F.flatten(F.col("rings")))
+    w = (polys.select(F.percentile_approx(2.0 * (F.col("xmax") - F.col("xmin")) / pts, 0.5, 1000))
+         .first()[0])
+    return factor * w if w else 1.0
 
 
 def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: DataFrame,
