@@ -7,7 +7,7 @@ where noted, on a streaming DataFrame with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,8 +65,13 @@ def key_activity(records: DataFrame) -> DataFrame:
     per_key = (records.groupBy(utf8(F.col("key")).alias("key"), "topic")
                .agg(F.count("*").alias("n"), F.count_if(F.col("value").isNull()).alias("n_null_values"),
                     F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts")))
-    topic_rows = F.sum("n").over(Window.partitionBy("topic"))
-    return per_key.withColumn("share", F.col("n") / topic_rows)
+    # Topic totals come from a grouped count joined back (one row per topic),
+    # not a window over the topic, which would put every key of a topic in
+    # one task.
+    totals = per_key.groupBy("topic").agg(F.sum("n").alias("_topic_rows"))
+    return (per_key.join(totals, "topic")
+            .select("key", "topic", "n", "n_null_values", "first_ts", "last_ts",
+                    (F.col("n") / F.col("_topic_rows")).alias("share")))
 
 
 def late_records(records: DataFrame, lateness_us: int = 10 * 60 * 1_000_000,
