@@ -159,3 +159,84 @@ def test_patches_and_union_hand_case(spark):
     # A u B = 16 + 16 - 4, the repeat of A adds nothing, C adds its 2 x 2
     # corner inside the zone and the box touching B (7..8 x 3..4) adds 1.
     assert union / green == pytest.approx((28 + 4 + 1) / (16 * 3 + 4 + 1), rel=1e-6)
+
+
+def _clip_area(subject, clip):
+    """Area of a simple polygon clipped by a convex counter-clockwise polygon
+    (Sutherland-Hodgman), computed with plain Python for comparison."""
+    def inside(p, a, b):
+        return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0]) >= 0
+
+    def cross_point(p, q, a, b):
+        x1, y1, x2, y2 = p[0], p[1], q[0], q[1]
+        x3, y3, x4, y4 = a[0], a[1], b[0], b[1]
+        den = (x1 - x2) * (y3 - y4) - (y1 - y2) * (x3 - x4)
+        t = ((x1 - x3) * (y3 - y4) - (y1 - y3) * (x3 - x4)) / den
+        return (x1 + t * (x2 - x1), y1 + t * (y2 - y1))
+
+    out = list(subject)
+    for i in range(len(clip)):
+        a, b = clip[i], clip[(i + 1) % len(clip)]
+        pts, out = out, []
+        for j in range(len(pts)):
+            p, q = pts[j], pts[(j + 1) % len(pts)]
+            if inside(q, a, b):
+                if not inside(p, a, b):
+                    out.append(cross_point(p, q, a, b))
+                out.append(q)
+            elif inside(p, a, b):
+                out.append(cross_point(p, q, a, b))
+        if not out:
+            return 0.0
+    x0, y0 = out[0]
+    return abs(sum((out[k][0] - x0) * (out[(k + 1) % len(out)][1] - y0)
+                   - (out[(k + 1) % len(out)][0] - x0) * (out[k][1] - y0) for k in range(len(out)))) / 2
+
+
+def _convex_ccw(ring):
+    pts = [tuple(p) for p in ring]
+    if pts[0] == pts[-1]:
+        pts = pts[:-1]
+    area = sum(pts[k][0] * pts[(k + 1) % len(pts)][1] - pts[(k + 1) % len(pts)][0] * pts[k][1]
+               for k in range(len(pts)))
+    if area < 0:
+        pts = pts[::-1]
+    for k in range(len(pts)):
+        a, b, c = pts[k], pts[(k + 1) % len(pts)], pts[(k + 2) % len(pts)]
+        if (b[0] - a[0]) * (c[1] - b[1]) - (b[1] - a[1]) * (c[0] - b[0]) < -1e-15:
+            return None
+    return pts
+
+
+def test_overlay_matches_clipping_on_tables(spark):
+    from sylvan.plans import canopy
+    from tests.support import data_root
+
+    d = str(data_root() / "sf0.01")
+    cells = canopy.cells_table(spark, d)
+    feats = canopy.features_table(spark, d)
+    got = {(r.source_file, r.line_no, r.sa1_main16): r.area_m2
+           for r in C.feature_cell_pieces(cells, feats).collect()}
+    clip_cells = {}
+    for r in cells.select("sa1_main16", "geometry.coordinates").collect():
+        parts = [_convex_ccw(part[0]) for part in r.coordinates if len(part) == 1]
+        if len(parts) == len(r.coordinates) and all(parts):
+            clip_cells[r.sa1_main16] = parts
+    assert len(clip_cells) >= 10
+    checked = 0
+    for f in geo.well_formed(feats).select("source_file", "line_no", "rings", "lat").collect():
+        rings = [[tuple(p) for p in ring] for ring in f.rings]
+        for cell, parts in clip_cells.items():
+            planar = sum(_clip_area(rings[0], part) - sum(_clip_area(h, part) for h in rings[1:])
+                         for part in parts)
+            expected = planar * _factor(f.lat)
+            have = got.get((f.source_file, f.line_no, cell), 0.0)
+            assert have == pytest.approx(expected, rel=1e-6, abs=1e-6), (f.line_no, cell)
+            checked += expected > 0
+    assert checked > 100
+
+
+def _factor(lat):
+    phi = math.radians(lat)
+    return ((G.WGS84_A * math.pi / 180) ** 2 * (1 - G.WGS84_E2) * math.cos(phi)
+            / (1 - G.WGS84_E2 * math.sin(phi) ** 2) ** 2)
