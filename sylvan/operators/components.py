@@ -5,8 +5,8 @@ label among itself and its neighbours, then jumps to its label's label
 (pointer jumping), which shortens long chains geometrically.  Each round is
 a join and a grouped minimum, so a node with many neighbours is
 pre-aggregated like any other key, and the label table is checkpointed to
-the shared checkpoint folder every round so lineage stays short and a lost
-executor recomputes one round, not all of them.
+the shared checkpoint folder every few rounds so lineage stays short and a
+lost executor recomputes a few rounds, not all of them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from sylvan.session import cut_lineage
 
+# Rounds between writes of the label table to the checkpoint folder.
+CHECKPOINT_EVERY = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node of its component.
@@ -29,15 +32,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = cut_lineage(both)
     linked = both.select(F.col("src").alias("id")).distinct()
     labels = cut_lineage(linked.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
+    for round_no in range(1, max_rounds + 1):
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
         best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
         hop = best.select(F.col("id").alias("label"), F.col("label").alias("next"))
         jumped = (best.join(hop, "label", "left")
                   .select("id", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label")))
-        jumped = cut_lineage(jumped)
+        # Every few rounds the labels are written to the checkpoint folder;
+        # in between they are cached, which keeps lineage short without a
+        # write per round.
+        jumped = cut_lineage(jumped) if round_no % CHECKPOINT_EVERY == 0 else jumped.cache()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
+        labels.unpersist()
         labels = jumped
         if changed == 0:
             break
