@@ -1,7 +1,7 @@
 """Date and time expressions used by the table ETL jobs.
 
 Stamps are parsed into ``timestamp_ntz`` (UTC wall-clock fields) and compared
-with a ``timestamp_ntz`` reference instant, so results do not depend on the
+with a ``timestamp_ntz`` as-of instant, so results do not depend on the
 session time zone.
 """
 
@@ -27,7 +27,7 @@ def parse_stamp(text: Column) -> Column:
 
 
 def as_of_literal(as_of: dt.datetime | None) -> Column:
-    """The reference instant as ``timestamp_ntz`` in UTC; processing time when None."""
+    """The as-of instant as ``timestamp_ntz`` in UTC; processing time when None."""
     if as_of is None:
         return F.current_timestamp().cast("timestamp_ntz")
     if as_of.tzinfo is not None:
@@ -36,7 +36,7 @@ def as_of_literal(as_of: dt.datetime | None) -> Column:
 
 
 def as_of_timestamp(as_of: dt.datetime | None) -> Column:
-    """The reference instant as a ``timestamp`` value (processing time when None)."""
+    """The as-of instant as a ``timestamp`` value (processing time when None)."""
     if as_of is None:
         return F.current_timestamp()
     if as_of.tzinfo is None:

@@ -33,7 +33,7 @@ def zones(cells: DataFrame) -> DataFrame:
 
 def _cell_index(cells: DataFrame, cols: Sequence[str]) -> DataFrame:
     """A lookup from cell code to the areas that contain it, broadcast when
-    its row count is within the reference-data bound."""
+    its row count is within the lookup-side bound."""
     index, _ = broadcast_if_small(cells.select("sa1_main16", *cols), geo.MAX_BROADCAST_ROWS)
     return index
 

@@ -34,7 +34,7 @@ QUOTED_TEXT_OPTIONS = {"sep": " ", "quote": '"', "escape": '"', "mode": "PERMISS
 # only change how work is spread, never the result.
 # Regions spanning more tiles than this are matched without tiles.
 MAX_TILES_PER_REGION = 4096
-# Reference-data sides (regions, their edges) are broadcast up to this many rows.
+# Lookup sides (regions, their tiles and edges) are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 # Overlap pieces smaller than this fraction of the feature's own area are
 # numerical residue of shapes that only touch.

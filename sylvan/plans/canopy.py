@@ -2,11 +2,11 @@
 
 Two entry styles:
 
-* ``*_from_tables(spark, data_dir)`` read the ``area_cells`` and
+* functions of ``(spark, data_dir)`` read the ``area_cells`` and
   ``canopy_lines`` Parquet tables below ``data_dir``;
 * :func:`rank_from_files` (and :func:`main`) take the cells JSON path and the
   feature text path, as delivered by the statistics office and the canopy
-  survey: JSON records one per line or pretty-printed, and headerless
+  mapping: JSON records one per line or pretty-printed, and headerless
   space-separated text quoted with double quotes.
 """
 

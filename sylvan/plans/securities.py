@@ -11,7 +11,7 @@ from sylvan.operators import securities as S
 from sylvan.session import scratch_path
 from sylvan.sources import catalog, files
 
-# Reference instant of the recent-row flag in reproducible runs.
+# As-of instant of the recent-row flag in reproducible runs.
 AS_OF = dt.datetime(2026, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 SUMMARY_TABLE = "prefix_product_issue_year"
 

@@ -68,7 +68,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
 
-    Used for reference-data sides (zones, cells, their edges).  The count is
+    Used for lookup sides (zones, cells, their edges).  The count is
     one job over that side, pruned to the columns needed to produce its
     rows; beyond the bound the caller gets the plain DataFrame back and
     Spark plans a shuffle join instead.
