@@ -101,6 +101,16 @@ def ellipsoid_factor(lat_deg: Column) -> Column:
     return F.lit(k) * F.cos(phi) / F.pow(1.0 - WGS84_E2 * F.pow(F.sin(phi), 2), 2)
 
 
+def area_factor(lat_deg: Column, unit: str = "lonlat") -> Column:
+    """Square metres per square coordinate unit: the WGS 84 factor for
+    ``lonlat`` coordinates, 1 for ``planar`` coordinates already in metres."""
+    if unit == "planar":
+        return F.lit(1.0)
+    if unit != "lonlat":
+        raise ValueError(f"unknown unit {unit!r}; use 'lonlat' or 'planar'")
+    return ellipsoid_factor(lat_deg)
+
+
 def polygon_area_m2(rings: Column) -> Column:
     """Area in m^2 of a polygon, using the latitude of its first point."""
     return polygon_planar_area(rings) * ellipsoid_factor(_y(rings.getItem(0).getItem(0)))

@@ -47,14 +47,15 @@ def split_quoted_fields(line: Column) -> Column:
     return F.from_csv(stripped, "declared STRING, polygon STRING", QUOTED_TEXT_OPTIONS)
 
 
-def parse_features(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_features(lines: DataFrame, line_col: str = "line", unit: str = "lonlat") -> DataFrame:
     """Parse feature lines into polygons.
 
     Adds ``declared`` (first quoted field, text), ``polygon`` (second field),
     ``rings`` (null when malformed), ``problem`` (why it is malformed),
     ``declared_m2`` (declared area as a number or null), ``n_rings``,
     ``n_points``, ``area_deg2`` (planar shell minus holes), ``lat`` (latitude
-    of the first point) and ``area_m2``.
+    of the first point) and ``area_m2`` (``unit`` ``lonlat`` applies the
+    WGS 84 factor at that latitude; ``planar`` takes coordinates as metres).
     """
     fields = split_quoted_fields(F.col(line_col))
     df = lines.withColumn("_f", fields).select(
@@ -73,7 +74,7 @@ def parse_features(lines: DataFrame, line_col: str = "line") -> DataFrame:
                                             lambda acc, r: acc + F.size(r)))
         .withColumn("area_deg2", area)
         .withColumn("lat", lat)
-        .withColumn("area_m2", F.col("area_deg2") * G.ellipsoid_factor(F.col("lat")))
+        .withColumn("area_m2", F.col("area_deg2") * G.area_factor(F.col("lat"), unit))
     )
 
 
@@ -272,7 +273,8 @@ def cell_regions(cells: DataFrame, region: str = "sa1_main16") -> tuple[DataFram
 
 def feature_cell_overlay(features: DataFrame, cells: DataFrame,
                          id_cols: Sequence[str] = ("source_file", "line_no"),
-                         tile: float | None = None, slab: float | None = None) -> DataFrame:
+                         tile: float | None = None, slab: float | None = None,
+                         unit: str = "lonlat") -> DataFrame:
     """Overlap of every well-formed feature with every cell it truly overlaps.
 
     ``features`` comes from :func:`parse_features`.  Returns ``id_cols``,
@@ -287,7 +289,7 @@ def feature_cell_overlay(features: DataFrame, cells: DataFrame,
     fb = feature_boxes(features).select(*keys, "rings", "xmin", "ymin", "xmax", "ymax")
     cand = box_candidates(fb, boxes, ["sa1_main16"], tile)
     areas = overlay_areas(cand, keys, edges, "sa1_main16", slab)
-    factor = G.ellipsoid_factor(F.col("lat"))
+    factor = G.area_factor(F.col("lat"), unit)
     return (areas
             .where(F.col("overlap_deg2") > RELATIVE_AREA_EPSILON * F.abs(F.col("area_deg2")))
             .select(*id_cols, "sa1_main16",

@@ -240,3 +240,13 @@ def _factor(lat):
     phi = math.radians(lat)
     return ((G.WGS84_A * math.pi / 180) ** 2 * (1 - G.WGS84_E2) * math.cos(phi)
             / (1 - G.WGS84_E2 * math.sin(phi) ** 2) ** 2)
+
+
+def test_planar_unit(spark):
+    feats = geo.parse_features(feature_lines(spark, [[box(0, 0, 30, 20)]]), unit="planar")
+    assert feats.first().area_m2 == pytest.approx(600.0)
+    cells = spark.createDataFrame(
+        [("c0", "z0", "", "", "", "", 0.001, {"type": "MultiPolygon", "coordinates": [[box(10, 0, 100, 100)]]})],
+        CELL_DDL)
+    piece = geo.feature_cell_overlay(feats, cells, unit="planar").first()
+    assert piece.area_m2 == pytest.approx(400.0) and piece.feature_area_m2 == pytest.approx(600.0)
