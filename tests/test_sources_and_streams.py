@@ -146,3 +146,41 @@ def test_readings_json_fields(spark, scratch):
     good = sorted((r.offset, r.id, r.name) for r in spark.table(name).collect())
     assert good == [(0, "1", "test-name"), (1, "7", " Ünï "), (2, "2", None)]
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/bad").collect()) == [3, 4, 5, 6]
+
+
+def test_line_numbers_across_file_splits(spark, scratch):
+    folder = f"{scratch}/big"
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(3000)]
+    spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(folder)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = files.read_numbered_lines(spark, folder)
+        assert df.rdd.getNumPartitions() > 5
+        got = sorted((r.line_no, r.value) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == list(enumerate(lines, start=1))
+
+
+def test_late_records_blocked_scan(spark):
+    import random
+
+    from sylvan.operators.broker import late_records
+
+    rng = random.Random(3)
+    rows, expected = [], []
+    for part in range(3):
+        latest = None
+        for off in range(0, 400, 2):
+            minute = off * 0.5 + (-rng.choice([0, 0, 0, 12, 40]) if off else 0)
+            rec = _rec(part, off, "v", minute)
+            rows.append(rec)
+            if rng.random() < 0.05:
+                rows.append(rec)
+            ts = rec[5]
+            if latest is not None and (latest - ts).total_seconds() > 600:
+                expected.append((part, off, int((latest - ts).total_seconds() * 1_000_000)))
+            latest = ts if latest is None or ts > latest else latest
+    got = late_records(_records(spark, rows), block=16).collect()
+    assert sorted((r.partition, r.offset, r.lag_us) for r in got) == sorted(expected)
