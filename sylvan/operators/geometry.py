@@ -168,9 +168,16 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
     overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
                & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
     span = (fl("r_xmax") - fl("r_xmin") + 1) * (fl("r_ymax") - fl("r_ymin") + 1)
-    big, few_big = broadcast_if_small(r.where(span > MAX_TILES_PER_REGION), MAX_BROADCAST_ROWS // 100)
+    # One aggregate sizes both lookup sides: regions too large to tile, and
+    # the tile rows of the others (their sum of spans, without exploding).
+    is_big = span > MAX_TILES_PER_REGION
+    n_big, n_tiles, n_all_tiles = r.agg(
+        F.count_if(is_big), F.sum(F.when(~is_big, span)), F.sum(span)).first()
+    few_big = (n_big or 0) <= MAX_BROADCAST_ROWS // 100
+    big = F.broadcast(r.where(is_big))
     if few_big:
-        r = r.where(span <= MAX_TILES_PER_REGION)
+        r = r.where(~is_big)
+    tile_rows = (n_tiles if few_big else n_all_tiles) or 0
 
     if stats[0] is None:
         extent = (0, -1, 0, -1)
@@ -178,7 +185,8 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
         extent = tuple(int(math.floor(v / tile)) for v in stats[:4])
     r_tiles = (r.withColumn("tx", F.explode(_range(fl("r_xmin"), fl("r_xmax"))))
                .withColumn("ty", F.explode(_range(fl("r_ymin"), fl("r_ymax")))))
-    r_tiles, _ = broadcast_if_small(r_tiles, MAX_BROADCAST_ROWS)
+    if tile_rows <= MAX_BROADCAST_ROWS:
+        r_tiles = F.broadcast(r_tiles)
     tx = _range(F.greatest(fl("xmin"), F.lit(extent[0])), F.least(fl("xmax"), F.lit(extent[1])))
     ty = _range(F.greatest(fl("ymin"), F.lit(extent[2])), F.least(fl("ymax"), F.lit(extent[3])))
     ref_x = F.floor(F.greatest(F.col("xmin"), F.col("r_xmin")) / tile)
