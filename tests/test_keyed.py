@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from sylvan.operators import scan, sequences, sets
 
@@ -115,3 +116,27 @@ def test_segment_overlap(spark):
            sets.segment_overlap(spark.createDataFrame(rows, "segment string, member long")).collect()}
     assert got[("even", "not5")] == (8, 12, 6, 14, 8)
     assert got[("empty", "even")] == (0, 8, 0, 8, 8)
+
+
+def test_integer_profile_cases(spark):
+    from sylvan.operators.broker import integer_profile
+
+    values = ["-7", "+1", "2147483648", " 12", "1.5", "-", "", None, "00012", "-2147483648", "١٢"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    row = integer_profile(df, ["t"]).first()
+    assert (row.n_rows, row.n_null) == (11, 1)
+    # 32-bit: -7, +1, 00012, -2147483648; digits: -7, 2147483648, 00012, -2147483648
+    assert (row.n_int32, row.n_digits) == (4, 4)
+
+
+def test_segment_sizes_within_bound(spark):
+    from tests.support import data_root
+
+    for folder in ("sf0.01", "odd"):
+        members = spark.read.parquet(str(data_root() / folder / "segment_members.parquet"))
+        exact = {r.segment: r.n for r in members.where("segment is not null").groupBy("segment")
+                 .agg(F.countDistinct("member").alias("n")).collect()}
+        est = {r.segment: r.est_members for r in sets.approx_segment_sizes(members).collect()}
+        assert est.keys() == exact.keys()
+        for seg, n in exact.items():
+            assert abs(est[seg] - n) <= 0.05 * n
