@@ -250,3 +250,29 @@ def test_planar_unit(spark):
         CELL_DDL)
     piece = geo.feature_cell_overlay(feats, cells, unit="planar").first()
     assert piece.area_m2 == pytest.approx(400.0) and piece.feature_area_m2 == pytest.approx(600.0)
+
+
+def test_zone_candidates_match_all_pairs(spark):
+    from sylvan.plans import canopy
+    from tests.support import data_root
+
+    for folder in ("sf0.01", "odd"):
+        d = str(data_root() / folder)
+        got = {(r.source_file, r.line_no, r.sa2_main16) for r in canopy.zone_candidates(spark, d).collect()}
+        zones = {}
+        for r in canopy.cells_table(spark, d).select("sa2_main16", "geometry.coordinates").collect():
+            pts = [p for part in r.coordinates for ring in part for p in ring]
+            xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+            box_ = (min(xs), min(ys), max(xs), max(ys))
+            old = zones.get(r.sa2_main16, box_)
+            zones[r.sa2_main16] = (min(old[0], box_[0]), min(old[1], box_[1]),
+                                   max(old[2], box_[2]), max(old[3], box_[3]))
+        expected = set()
+        for f in geo.well_formed(canopy.features_table(spark, d)).select("source_file", "line_no", "rings").collect():
+            pts = [p for ring in f.rings for p in ring]
+            fx0, fy0 = min(p[0] for p in pts), min(p[1] for p in pts)
+            fx1, fy1 = max(p[0] for p in pts), max(p[1] for p in pts)
+            for z, (x0, y0, x1, y1) in zones.items():
+                if fx0 <= x1 and x0 <= fx1 and fy0 <= y1 and y0 <= fy1:
+                    expected.add((f.source_file, f.line_no, z))
+        assert got == expected
