@@ -7,6 +7,7 @@ import datetime as dt
 import json
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from sylvan.operators.broker import RECORD_SCHEMA
@@ -184,3 +185,40 @@ def test_late_records_blocked_scan(spark):
             latest = ts if latest is None or ts > latest else latest
     got = late_records(_records(spark, rows), block=16).collect()
     assert sorted((r.partition, r.offset, r.lag_us) for r in got) == sorted(expected)
+
+
+def test_canopy_stream_restart(spark, scratch):
+    from sylvan.operators import canopy as C
+    from sylvan.operators import geometry as geo
+    from sylvan.streaming.canopy import coverage_stream
+
+    def square(x, y, w):
+        pts = [(x, y), (x + w, y), (x + w, y + w), (x, y + w), (x, y)]
+        return " ".join(f"{144 + a * 1e-4} {-37 + b * 1e-4}" for a, b in pts)
+
+    cell = [[[144 + a * 1e-4, -37 + b * 1e-4] for a, b in [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]]]
+    cells = spark.createDataFrame(
+        [("c0", "z0", "", "", "", "", 1.0, {"type": "MultiPolygon", "coordinates": [cell]})],
+        "sa1_main16 string, sa2_main16 string, sa2_5dig16 string, sa2_name16 string, sa3_code16 string, "
+        "sa3_name16 string, areasqkm16 double, geometry struct<type:string,coordinates:array<array<array<array<double>>>>>")
+    folder, root = f"{scratch}/incoming", f"{scratch}/cover"
+    first = ['"1" "POLYGON ((' + square(1, 1, 2) + '))"', "not a polygon"]
+    second = ['"1" "POLYGON ((' + square(8, 8, 4) + '))"', '"1" "POLYGON ((' + square(1, 1, 2) + '))"']
+
+    def add(lines):
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.mode("append").text(folder)
+
+    def run():
+        coverage_stream(cells, folder, f"{root}/result", f"{root}/work", f"{root}/ckpt", NOW).awaitTermination()
+        return spark.read.parquet(f"{root}/result").first().green_area
+
+    add(first)
+    after_one = run()
+    add(second)
+    after_two = run()
+    all_lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(first + second)],
+                                      "source_file string, line_no long, line string")
+    batch = C.zone_coverage(cells, geo.parse_features(all_lines)).first().green_area
+    assert after_two == pytest.approx(batch, rel=1e-9)
+    assert after_two == pytest.approx(after_one * (4 + 4 + 4) / 4, rel=1e-5)
+    assert spark.read.parquet(f"{root}/work/quarantine").count() == 1
