@@ -1,12 +1,13 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Labels start as the node itself; every round each node takes the smallest
-label among itself and its neighbours, then jumps to its label's label
-(pointer jumping), which shortens long chains geometrically.  Each round is
-a join and a grouped minimum, so a node with many neighbours is
-pre-aggregated like any other key, and the label table is checkpointed to
-the shared checkpoint folder every few rounds so lineage stays short and a
-lost executor recomputes a few rounds, not all of them.
+Alternates two steps on the edge list until it no longer changes.  The large
+star step points every larger neighbour of a node at the node's smallest
+neighbour; the small star step does the same for the node and its smaller
+neighbours.  Each pair of steps shortens paths geometrically, so the number of
+rounds grows with the logarithm of the longest chain, and what remains is one
+star per component around its smallest node.  Minima are pre-aggregated
+before the shuffle, and every round is written to the shared checkpoint
+folder, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -16,11 +17,8 @@ from pyspark.sql import functions as F
 
 from sylvan.session import cut_lineage
 
-# Rounds between writes of the label table to the checkpoint folder.
-CHECKPOINT_EVERY = 4
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has a column ``id`` and ``edges`` columns ``src, dst`` (of the
@@ -28,27 +26,32 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``id, component``.  Only nodes with an edge take part in the rounds;
     every other node is a component of its own.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both)
-    linked = both.select(F.col("src").alias("id")).distinct()
-    labels = cut_lineage(linked.select("id", F.col("id").alias("label")))
-    for round_no in range(1, max_rounds + 1):
-        offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(F.col("dst").alias("id"), "label")
-        best = (labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label")))
-        hop = best.select(F.col("id").alias("label"), F.col("label").alias("next"))
-        jumped = (best.join(hop, "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("next"), F.col("label"))).alias("label")))
-        # Every few rounds the labels are written to the checkpoint folder;
-        # in between they are cached, which keeps lineage short without a
-        # write per round.
-        jumped = cut_lineage(jumped) if round_no % CHECKPOINT_EVERY == 0 else jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
-    return (nodes.select("id").join(labels, "id", "left")
-            .select("id", F.coalesce("label", "id").alias("component")))
+    links = cut_lineage(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("root"))
+                        .distinct())
+    before, now = None, _state(links)
+    while now != before and now[0]:
+        links = cut_lineage(_small_star(_large_star(links)))
+        before, now = now, _state(links)
+    return (nodes.select("id").join(links.withColumnRenamed("node", "id"), "id", "left")
+            .select("id", F.coalesce("root", "id").alias("component")))
+
+
+def _state(links: DataFrame) -> tuple[int, int | None]:
+    """The number of links and a sum that changes with any of them."""
+    row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
+    return row[0], row[1]
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
+    smallest = both.groupBy("node").agg(F.min(F.least("node", "root")).alias("smallest"))
+    return (both.join(smallest, "node").where(F.col("root") > F.col("node"))
+            .select(F.col("root").alias("node"), F.col("smallest").alias("root")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
+    moved = (links.join(smallest, "node").where(F.col("root") != F.col("smallest"))
+             .select(F.col("root").alias("node"), F.col("smallest").alias("root")))
+    return moved.unionByName(smallest.withColumnRenamed("smallest", "root")).distinct()
