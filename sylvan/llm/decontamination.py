@@ -261,3 +261,16 @@ class _Shard:
             "doc_id": pa.concat_arrays(self.ids), "n_words": np.concatenate([*self.counts, np.zeros(0, np.int64)]),
             "n_hit": hit, "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))),
             "items": pa.array([sorted(x) for x in items], pa.list_(pa.string()))})
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 13, share: float = 0.05) -> DataFrame:
+    """The rows of ``docs`` that are not contaminated, unchanged.
+
+    Texts are named by a hash for the search, so rows without ``doc_id`` and
+    repeated rows are judged by their own text.
+    """
+    name = F.xxhash64("text", F.length("text"))
+    found = find_contamination(docs.select(name.alias("doc_id"), "text"), benchmark, size, share)
+    gone = found.where("contaminated").select(F.col("doc_id").alias("gone")).distinct()
+    return (docs.select(F.struct("*").alias("row"), name.alias("name")).join(gone, F.col("name") == F.col("gone"), "left_anti")
+            .select("row.*"))

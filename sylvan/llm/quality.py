@@ -152,3 +152,15 @@ def score(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, "doc_id long, score double")
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
+
+
+def keep_good(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` whose score reaches ``threshold``, unchanged."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [shared.value.score(*x) >= threshold for x in features(batch.column("text"))]
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return docs.mapInArrow(rows, docs.schema)

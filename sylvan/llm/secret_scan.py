@@ -61,12 +61,16 @@ def find_secrets(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
 
 def redact_secrets(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES,
                    mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mark``; all other
-    columns, and texts without secrets, stay as they are."""
+    """``docs`` with each secret in ``text`` replaced by ``mark``.
+
+    ``n_chars``, where there is such a column, follows the new text.  All other
+    columns, and rows without secrets, stay as they are.
+    """
     scanned = scan(docs, ledger_path, rules).where(F.size("findings") > 0)
     held = docs.select(F.struct("*").alias("row"), _blob(F.col("text")).alias("blob")).join(scanned, "blob", "left")
-    text = F.when(F.col("findings").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("findings"), mark))
-    return held.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
+    held = held.withColumn("new", F.when(F.col("findings").isNotNull(), _without(F.col("row.text"), F.col("findings"), mark)))
+    new = {"text": F.col("new"), "n_chars": F.length("new").cast("long")}
+    return held.select(*(F.coalesce(*([new[c]] if c in new else []), F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def scan(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -93,3 +93,16 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
                    .select("src", "dst"))
         found = matched if found is None else found.unionByName(matched)
     return found
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``docs`` with one document, that of the smallest ``doc_id``, left of each
+    group of near-duplicates.
+
+    Repeated rows of that ``doc_id`` are reduced to one.  Rows without
+    ``doc_id`` stay, since nothing tells which of them to keep.
+    """
+    kept = near_duplicates(docs, shingle, max_bits).select(F.col("component_id").alias("kept_id")).distinct()
+    named = docs.where(F.col("doc_id").isNotNull())
+    return (named.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where(F.col("doc_id").isNull())))
