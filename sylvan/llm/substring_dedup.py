@@ -8,7 +8,7 @@ the first document keeps the passage.
    a two-row sketch, and the partition sketches are merged block by block.
    A merged count is never below the true number of documents, so a window
    with a count of one is in one document only and needs no further work.
-2. *Exact pass.*  Windows estimated to repeat are grouped by a 128-bit hash.
+2. *Exact pass.*  Windows estimated to repeat are grouped by a 96-bit hash.
    Inside a task, every document but the first of a group is settled at once;
    only the task's first document goes into the shuffle, so a passage that
    stands in a third of all documents sends one row per task.
@@ -52,31 +52,37 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50, max_cells: int = 1
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     named = docs.where(F.col("doc_id").isNotNull())
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(named, size, max_cells))
-    first = named.mapInArrow(_candidates(sketch, size, settled=False), "h1 long, h2 long, doc_id long, start long")
-    across = (first.withColumn("first", F.min("doc_id").over(Window.partitionBy("h1", "h2")))
-              .where(F.col("doc_id") > F.col("first"))
-              .select("doc_id", (F.shiftleft("start", 32) + F.col("start") + 1).alias("run")))
+    first = named.mapInArrow(_candidates(sketch, size, settled=False), "hash long, rest long, doc_id long")
+    # The upper half of ``rest`` belongs to the hash, the lower is the position.
+    same, start = Window.partitionBy("hash", F.shiftright("rest", 32)), F.col("rest").bitwiseAND(0xFFFFFFFF)
+    across = (first.withColumn("first", F.min("doc_id").over(same)).where(F.col("doc_id") > F.col("first"))
+              .select("doc_id", (F.shiftleft(start, 32) + start + 1).alias("run")))
     within = named.mapInArrow(_candidates(sketch, size, settled=True), "doc_id long, run long")
     runs = across.unionByName(within).groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
     return (docs.join(runs.hint("shuffle_hash"), "doc_id", "left")
             .mapInArrow(_cut(size), "doc_id long, n_words long, n_removed long, kept string"))
 
 
-def repeated_cells(docs: DataFrame, size: int, max_cells: int) -> np.ndarray:
-    """The merged sketch, as one bit per cell that counts two documents or more.
+def repeated_cells(docs: DataFrame, size: int, max_cells: int) -> tuple[int, dict[int, bytes]]:
+    """The merged sketch: its number of cells, and by block of cells the
+    compressed bits of those that count two documents or more.
 
-    The first half of the bits is the first row, the second half the second.
+    The first half of the cells is the first row, the second half the second.
     """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     cells = min(max(2 * BLOCK, 1 << int(chars).bit_length()), max_cells)
     merged = (docs.mapInArrow(_partition_sketch(cells, size), "block int, once binary, more binary")
               .repartition("block").sortWithinPartitions("block")
               .mapInArrow(_merge_sketches, "block int, more binary"))
-    bits = np.zeros(cells // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        at = row.block * BLOCK // 8
-        bits[at:at + BLOCK // 8] = np.frombuffer(zlib.decompress(row.more), np.uint8)
-    return bits
+    return cells, {row.block: bytes(row.more) for row in merged.toLocalIterator()}
+
+
+def _unpacked(sketch: tuple[int, dict[int, bytes]]) -> np.ndarray:
+    cells, blocks = sketch
+    bits = np.zeros((cells // BLOCK, BLOCK // 8), np.uint8)
+    for block, packed in blocks.items():
+        bits[block] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return bits.ravel()
 
 
 def _windows(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -91,7 +97,7 @@ def _windows(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, ...
 
 def _cells(hashes: tuple[np.ndarray, ...], cells: int) -> list[np.ndarray]:
     shift = np.uint64(65 - cells.bit_length() + 1)
-    return [(h >> shift).astype(np.int64) + row * (cells // 2) for row, h in enumerate(hashes)]
+    return [(h >> shift).astype(np.uint32) + np.uint32(row * (cells // 2)) for row, h in enumerate(hashes)]
 
 
 def _partition_sketch(cells: int, size: int) -> Callable:
@@ -115,18 +121,28 @@ def _partition_sketch(cells: int, size: int) -> Callable:
         for block, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if a == b:
                 continue
-            part = found[a:b] - block * BLOCK
+            part = found[a:b].astype(np.int64) - block * BLOCK
             yield pa.RecordBatch.from_pydict({
                 "block": pa.array([block], pa.int32()),
-                "once": [_packed(part)], "more": [_packed(part[1:][part[1:] == part[:-1]])]})
+                "once": [_gaps(np.unique(part))], "more": [_gaps(np.unique(part[1:][part[1:] == part[:-1]]))]})
 
     return sketch
 
 
-def _packed(cells: np.ndarray) -> bytes:
+def _gaps(cells: np.ndarray) -> bytes:
+    """Ascending cells as the gaps between them, a byte for each 255 or less."""
+    long, short = np.divmod(np.diff(cells, prepend=0), 255)
+    coded = np.full(len(cells) + long.sum(), 255, np.uint8)
+    coded[np.arange(len(cells)) + np.cumsum(long)] = short
+    return coded.tobytes()
+
+
+def _flags(gaps: bytes) -> np.ndarray:
+    """The bits of the cells coded by :func:`_gaps`."""
+    coded = np.frombuffer(gaps, np.uint8)
     flags = np.zeros(BLOCK, bool)
-    flags[cells] = True
-    return zlib.compress(np.packbits(flags), 1)
+    flags[np.cumsum(coded, dtype=np.int64)[coded < 255]] = True
+    return np.packbits(flags)
 
 
 def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,11 +154,11 @@ def _merge_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for batch in batches:
         for number, *packed in zip(*(batch.column(i) for i in range(3)), strict=True):
-            new_once, new_more = (np.frombuffer(zlib.decompress(x.as_buffer()), np.uint8) for x in packed)
+            new_once, new_more = (_flags(x.as_buffer()) for x in packed)
             if number.as_py() != block:
                 if block is not None:
                     yield merged()
-                block, once, more = number.as_py(), new_once.copy(), new_more.copy()
+                block, once, more = number.as_py(), new_once, new_more
             else:
                 more |= new_more | (once & new_once)
                 once |= new_once
@@ -158,7 +174,7 @@ def _candidates(sketch, size: int, settled: bool) -> Callable:
     other tasks may have earlier.
     """
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = sketch.value
+        bits = _unpacked(sketch.value)
         held, n = [], 0
         for batch in batches:
             for ids, starts, *hashes in _windows(batch, size):
@@ -181,9 +197,11 @@ def _candidates(sketch, size: int, settled: bool) -> Callable:
         new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
         later = ids != ids[new][np.cumsum(new) - 1]
         if not settled:
+            # In the order of the texts, where neighbours compress well.
+            rest = (h2 >> np.uint64(32) << np.uint64(32)).view(np.int64) + starts
+            back = np.argsort(order[~later])
             return pa.RecordBatch.from_pydict({
-                "h1": h1[~later].view(np.int64), "h2": h2[~later].view(np.int64),
-                "doc_id": ids[~later], "start": starts[~later]})
+                name: x[~later][back] for name, x in (("hash", h1.view(np.int64)), ("rest", rest), ("doc_id", ids))})
         ids, starts = ids[later], starts[later]
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
