@@ -19,7 +19,7 @@ def words(line: Column) -> Column:
     give an empty word between them and a leading space a leading empty
     word.  Case, punctuation, tabs and accents stay part of words.
     """
-    trimmed = F.regexp_replace(line, " +$", "")
+    trimmed = F.rtrim(line)
     return (F.when(line == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ", -1)))

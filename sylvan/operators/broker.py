@@ -50,11 +50,13 @@ def parse_readings(records: DataFrame, schema: str | None = None) -> DataFrame:
     schema = schema or reading_schema()
     inner = schema[len("STRUCT<"):-1] if schema.upper().startswith("STRUCT<") else schema
     text = utf8(F.col("value"))
-    parsed = F.from_json(text, f"STRUCT<{inner}, _corrupt: STRING>",
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt",
-                          "allowUnquotedFieldNames": "false"})
+    # Read as the only element of an array, so that anything after the object,
+    # a second one included, makes the message bad.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{inner}>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     object_like = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
-    bad = text.isNull() | parsed.isNull() | parsed["_corrupt"].isNotNull() | ~object_like
+    bad = text.isNull() | parsed.isNull() | ~object_like
     fields = [f.split(":")[0].split()[0].strip("`") for f in inner.split(",")]
     return records.select("*", *[parsed[f].alias(f) for f in fields], bad.alias("bad"))
 

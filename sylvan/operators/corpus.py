@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from sylvan.functions.text import normalize_spacing, words
 
 # Lines made of lower-case ASCII words separated by single spaces.
-LOWER_WORDS = r"\A[a-z]+( [a-z]+)*\z"
+# The group is possessive: it never needs to give words back, and so a line of
+# any length is matched without recursion.
+LOWER_WORDS = r"\A[a-z]+(?: [a-z]+)*+\z"
 
 
 def word_rows(lines: DataFrame, text_col: str = "value") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import canopy as C
 from sylvan.operators import geometry as geo
-from sylvan.session import spread
+from sylvan.session import scratch_path, spread
 from sylvan.sources import files
 
 
@@ -116,21 +116,23 @@ def area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.area_quantiles(cells_table(spark, data_dir), features_table(spark, data_dir))
 
 
-def polygon_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.polygon_areas(features_table(spark, data_dir))
+def polygon_areas(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Areas of all polygons; malformed lines go to ``quarantine_path`` (by
+    default a new folder below the checkpoint folder)."""
+    features = features_table(spark, data_dir)
+    quarantine(features, quarantine_path or scratch_path(spark, "malformed-polygons"))
+    return C.polygon_areas(features)
 
 
 def polygon_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None,
                    quarantine_path: str | None = None) -> DataFrame:
-    """Geometry table of the feature lines, written as Parquet when
-    ``out_path`` is given (and read back from there)."""
+    """Geometry table of the feature lines, written as Parquet to ``out_path``
+    and read back from there.  Malformed lines go to ``quarantine_path``.
+    Without a path, a new folder below the checkpoint folder is used."""
     features = features_table(spark, data_dir)
-    if quarantine_path:
-        quarantine(features, quarantine_path)
-    geometry = C.polygon_geometry(features)
-    if out_path is None:
-        return geometry
-    files.write_parquet(geometry, out_path)
+    quarantine(features, quarantine_path or scratch_path(spark, "malformed-polygons"))
+    out_path = out_path or scratch_path(spark, "polygon-geometry")
+    files.write_parquet(C.polygon_geometry(features), out_path)
     return spark.read.parquet(out_path)
 
 

@@ -33,10 +33,10 @@ def recent_flags(spark: SparkSession, data_dir: str, as_of: dt.datetime | None =
 
 def date_quality(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = AS_OF,
                  quarantine_path: str | None = None) -> DataFrame:
-    """Stamp counts per feed; unreadable rows go to ``quarantine_path``."""
+    """Stamp counts per feed; unreadable rows go to ``quarantine_path`` (by
+    default a new folder below the checkpoint folder)."""
     raw = raw_table(spark, data_dir)
-    if quarantine_path:
-        files.write_parquet(S.unreadable_stamps(raw, as_of), quarantine_path)
+    files.write_parquet(S.unreadable_stamps(raw, as_of), quarantine_path or scratch_path(spark, "unreadable-stamps"))
     return S.stamp_quality(raw, as_of)
 
 

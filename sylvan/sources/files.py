@@ -83,49 +83,65 @@ def read_quoted_pairs(spark: SparkSession, path: str | Sequence[str]) -> DataFra
         F.col("_f.declared").alias("_c0"), F.col("_f.polygon").alias("_c1"))
 
 
-def read_json_records(spark: SparkSession, path: str | Sequence[str],
-                      schema: T.StructType | None = None) -> DataFrame:
-    """JSON records from files holding either one record per line or
-    pretty-printed records spanning many lines (one record, several records
-    one after another, or an array of records).
-
-    Files are first read line by line; a file with any line that is not a
-    complete record is pretty-printed and is read again whole (as Spark reads
-    any multi-line JSON file: one task per file) and parsed as an array of
-    records.  Only the names of such files reach the driver.  Without a
-    ``schema``, pretty files fall back to Spark's multi-line reader, which
-    takes one record (or one array) per file.
+def read_json_records(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """JSON records with ``schema`` from files holding either one record per
+    line or pretty-printed records (one, several one after another, or an
+    array).  What cannot be read costs only that line or record; see
+    :func:`broken_json_records`."""
+    return _json_texts(spark, path, schema).where(~F.col("broken")).select("record.*")
+
+
+def broken_json_records(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """The lines or records that :func:`read_json_records` leaves out, as
+    ``source_file`` (the full path) and ``text``."""
+    return _json_texts(spark, path, schema).where("broken").select("source_file", "text")
+
+
+def _json_texts(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
+    """Every record's text, parsed: ``source_file, text, record, broken``.
+
+    A file is pretty-printed if none of its lines that begin with a brace is a
+    record.  Such files are read whole, one task per file, so their names are
+    given to Spark; all others are read line by line.
     """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())]))
-    by_line = (reader.option("columnNameOfCorruptRecord", "_corrupt_record").json(path)
-               .withColumn("_path", F.col("_metadata.file_path")))
-    if "_corrupt_record" not in by_line.columns:
-        return by_line.drop("_path")
-    # Spark refuses a query that reads only the corrupt-record column of a raw
-    # JSON scan, so a data column is read along with it.
-    first_field = by_line.columns[0]
-    whole_files = [r[0] for r in by_line.where(F.col("_corrupt_record").isNotNull())
-                   .groupBy("_path").agg(F.count(first_field)).collect()]
-    good = by_line.where(~F.col("_path").isin(whole_files)) if whole_files else by_line
-    good = good.drop("_path", "_corrupt_record")
-    if not whole_files:
-        return good
-    if schema is None:
-        return good.unionByName(spark.read.option("multiLine", True).json(whole_files), allowMissingColumns=True)
-    text = F.trim(F.col("value"))
-    as_array = (F.when(text.startswith("["), text)
-                .otherwise(F.concat(F.lit("["), F.regexp_replace(text, r"\}\s*\{", "},{"), F.lit("]"))))
-    pretty = (spark.read.text(whole_files, wholetext=True)
-              .select(F.explode(F.from_json(as_array, T.ArrayType(schema))).alias("r"))
-              .select("r.*"))
-    return good.unionByName(pretty.select(*good.columns))
+    kind = T.StructType([*schema.fields, T.StructField("_broken", T.StringType())])
+    options = {"columnNameOfCorruptRecord": "_broken"}
+
+    def parsed(texts: DataFrame) -> DataFrame:
+        record = F.from_json("text", kind, options)
+        return (texts.withColumn("parsed", record)
+                .select("source_file", "text", F.struct(*(F.col("parsed")[f].alias(f) for f in schema.names)).alias("record"),
+                        (F.col("parsed").isNull() | F.col("parsed._broken").isNotNull()).alias("broken")))
+
+    source = F.col("_metadata.file_path").alias("source_file")
+    lines = parsed(spark.read.text(path).select(source, F.col("value").alias("text"))
+                   # Blank lines and the brackets and commas of an array hold no record.
+                   .where(~F.regexp_like("text", F.lit(r"\A[\s\[\],]*\z"))))
+    pretty = (lines.groupBy("source_file").agg(F.max(F.col("text").startswith("{") & ~F.col("broken")).alias("by_line"))
+              .where("not by_line").select("source_file"))
+    names = [row[0] for row in pretty.collect()]
+    if not names:
+        return lines
+    text = F.trim("value")
+    # A line break never stands inside a JSON value, so a line that begins
+    # with a brace begins a record, unless the file is one array.
+    records = F.when(text.startswith("["), F.from_json(text, "array<string>")).otherwise(
+        F.split(text, r"[\r\n]+(?=\{)"))
+    whole = (spark.read.text(names, wholetext=True)
+             .select(source, F.explode(F.coalesce(records, F.array(text))).alias("text")))
+    return lines.join(F.broadcast(spark.createDataFrame([(n,) for n in names], "source_file string")), "source_file",
+                      "left_anti").unionByName(parsed(whole))
 
 
 def read_csv_inferred(spark: SparkSession, path: str | Sequence[str], sep: str = "|") -> DataFrame:
-    """Headerless delimited text with column types inferred from the values."""
-    return spark.read.csv(path, sep=sep, header=False, inferSchema=True)
+    """Headerless delimited text with column types inferred from the values:
+    whole numbers, other numbers, and text, which dates and truth values stay."""
+    inferred = spark.read.csv(path, sep=sep, header=False, inferSchema=True).schema
+    numbers = (T.IntegerType, T.LongType, T.DoubleType)
+    schema = T.StructType([T.StructField(f.name, f.dataType if isinstance(f.dataType, numbers) else
+                                         T.DoubleType() if isinstance(f.dataType, T.DecimalType) else T.StringType())
+                           for f in inferred])
+    return spark.read.csv(path, sep=sep, header=False, schema=schema)
 
 
 def read_csv_header(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:

@@ -40,7 +40,9 @@ def coverage_stream(cells: DataFrame, folder: str, result_path: str, work_path:
                 .groupBy("sa2_main16").agg(F.sum("area_km2").alias("green_area")))
         _overwrite_batch_partition(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                                    sums_path, ["batch_id"])
-        green = spark.read.parquet(sums_path).groupBy("sa2_main16").agg(F.sum("green_area").alias("green_area"))
+        # The first files may cover no zone and so leave no sums.
+        stored = spark.read.schema("sa2_main16 string, green_area double, batch_id long").parquet(sums_path)
+        green = stored.groupBy("sa2_main16").agg(F.sum("green_area").alias("green_area"))
         result = (zones.join(green, "sa2_main16").where(F.col("green_area") > 0)
                   .select("sa2_main16", "areasqkm16", "green_area",
                           F.try_divide("green_area", "areasqkm16").alias("green_area_ratio")))

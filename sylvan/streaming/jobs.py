@@ -63,12 +63,19 @@ def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
 # --- decoding and relaying ----------------------------------------------------
 
 def decode_to_console(records: DataFrame, name: str = "broker_decoded",
-                      trigger: dict | None = None, sink: str = "console",
-                      checkpoint: str | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, checkpoint: str | None = None,
+                      path: str | None = None) -> StreamingQuery:
     """Print every record with key and value decoded as UTF-8, untruncated,
-    as a named append-only query."""
+    as a named append-only query; with ``path``, write Parquet there instead."""
     w = _writer(B.decode(records), name, checkpoint, trigger)
-    return w.format(sink).option("truncate", "false").option("numRows", 1 << 20).start()
+    return _shown(w, path)
+
+
+def _shown(writer, path: str | None) -> StreamingQuery:
+    """Start a query that prints all rows of each batch, or writes to ``path``."""
+    if path:
+        return writer.format("parquet").option("path", path).start()
+    return writer.format("console").option("truncate", "false").option("numRows", (1 << 31) - 1).start()
 
 
 def relay(records: DataFrame, checkpoint: str, servers: str | None = None, topic: str | None = None,
@@ -90,14 +97,14 @@ def reading_fields(records: DataFrame) -> DataFrame:
 
 def readings_to_console(records: DataFrame, quarantine_path: str, checkpoint: str,
                         name: str = "broker_readings", trigger: dict | None = None,
-                        sink: str = "console") -> tuple[StreamingQuery, StreamingQuery]:
+                        path: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Print parsed readings (partition, offset, id, name) under their own
-    query name, and append bad messages with partition and offset to
+    query name (with ``path``, write them there as Parquet instead), and append bad messages with partition and offset to
     ``quarantine_path``.  Returns both query handles."""
     parsed = reading_fields(records)
     good = parsed.where(~F.col("bad")).select("partition", "offset", "id", "name")
     bad = parsed.where(F.col("bad")).select("partition", "offset", utf8(F.col("value")).alias("value"))
-    shown = _writer(good, name, f"{checkpoint}/good", trigger).format(sink).option("truncate", "false").start()
+    shown = _shown(_writer(good, name, f"{checkpoint}/good", trigger), path)
     kept = _writer(bad, None, f"{checkpoint}/bad", trigger).format("parquet").option("path", quarantine_path).start()
     return shown, kept
 
@@ -243,31 +250,10 @@ def sql_partitioned_append(records: DataFrame, path: str, checkpoint: str,
 
 # --- deduplication ---------------------------------------------------------------
 
-DEDUP_SCHEMA = "topic string, partition int, offset long, key string, value string, timestamp timestamp"
-
-
 def dedup_records(records: DataFrame, path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Pass each record (topic, partition, offset) once.
-
-    A broker delivers a partition's records in offset order and a replay
-    re-delivers offsets already seen, so the state is one high-water offset
-    per topic partition rather than the set of every identity seen.
-    """
-    def pass_new_offsets(group_key, batches, state):
-        # Keep records above the highest offset already passed, once each,
-        # and remember the new highest offset.  Defined here so that it is
-        # shipped to the Python workers by value.
-        import pandas as pd
-
-        high = state.get[0] if state.exists else -1
-        frame = pd.concat(list(batches), ignore_index=True)
-        fresh = frame[frame["offset"] > high].drop_duplicates("offset").sort_values("offset")
-        if len(fresh):
-            state.update((int(fresh["offset"].max()),))
-        yield fresh[["topic", "partition", "offset", "key", "value", "timestamp"]]
-
-    decoded = decoded_records(records)
-    passed = decoded.groupBy("topic", "partition").applyInPandasWithState(
-        pass_new_offsets, DEDUP_SCHEMA, "high long", "append", "NoTimeout")
+    """Pass each record (topic, partition, offset) once, in whatever order
+    offsets arrive.  The identities seen are kept in the stream's state."""
+    passed = (decoded_records(records).dropDuplicates(["topic", "partition", "offset"])
+              .select("topic", "partition", "offset", "key", "value", "timestamp"))
     return _writer(passed, None, checkpoint, trigger).format("parquet").option("path", path).start()

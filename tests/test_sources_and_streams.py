@@ -141,10 +141,10 @@ def test_readings_json_fields(spark, scratch):
     _append_file(spark, folder, rows)
     name = "readings_test"
     shown, kept = jobs.readings_to_console(replay_stream(spark, folder), f"{scratch}/bad", f"{scratch}/ck",
-                                           name, NOW, "memory")
+                                           name, NOW, f"{scratch}/good")
     shown.awaitTermination()
     kept.awaitTermination()
-    good = sorted((r.offset, r.id, r.name) for r in spark.table(name).collect())
+    good = sorted((r.offset, r.id, r.name) for r in spark.read.parquet(f"{scratch}/good").collect())
     assert good == [(0, "1", "test-name"), (1, "7", " Ünï "), (2, "2", None)]
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/bad").collect()) == [3, 4, 5, 6]
 
