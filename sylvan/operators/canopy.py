@@ -100,6 +100,19 @@ def sa3_coverage(cells: DataFrame, features: DataFrame) -> DataFrame:
             .withColumn("green_area_ratio", F.try_divide("green_area", "areasqkm16")))
 
 
+def region_coverage(cells: DataFrame, features: DataFrame) -> DataFrame:
+    """Covered area and share on two levels: ``sa4`` areas and city areas
+    (``gcc``), one row for each ``level, code, name``."""
+    regions = F.array(*(F.struct(F.lit(level).alias("level"), F.col(f"{level}_code16").alias("code"),
+                                 F.col(f"{level}_name16").alias("name")) for level in ("sa4", "gcc")))
+    covered = cell_coverage(cells, features).select("sa1_main16", "green_area")
+    return (cells.join(covered, "sa1_main16").select("sa2_main16", "areasqkm16", "green_area", F.inline(regions))
+            .groupBy("level", "code", "name")
+            .agg(F.countDistinct("sa2_main16").alias("n_zones"), F.sum("areasqkm16").alias("areasqkm16"),
+                 F.sum("green_area").alias("green_area"))
+            .withColumn("green_area_ratio", F.try_divide("green_area", "areasqkm16")))
+
+
 def cell_coverage(cells: DataFrame, features: DataFrame) -> DataFrame:
     """Covered area, share and number of overlapping features per cell."""
     pieces = feature_cell_pieces(cells, features)

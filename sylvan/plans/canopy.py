@@ -99,6 +99,10 @@ def by_sa3(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.sa3_coverage(cells_table(spark, data_dir), features_table(spark, data_dir))
 
 
+def by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.region_coverage(cells_table(spark, data_dir), features_table(spark, data_dir))
+
+
 def per_cell(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.cell_coverage(cells_table(spark, data_dir), features_table(spark, data_dir))
 
