@@ -7,12 +7,12 @@ where noted, on a streaming DataFrame with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylvan.functions.text import utf8
-from sylvan.operators.scan import running_max_before
+from sylvan.operators.scan import running_max_before, running_sum
 
 RECORD_ID = ["topic", "partition", "offset"]
 # Layout of broker records (the columns a Kafka source delivers).
@@ -116,3 +116,66 @@ def integer_profile(df: DataFrame, columns: list[str]) -> DataFrame:
                      F.col(f"{c}__null").alias("n_null"), F.col(f"{c}__int32").alias("n_int32"),
                      F.col(f"{c}__digits").alias("n_digits")) for c in columns]
     return wide.select(F.inline(F.array(*rows)))
+
+
+# Lags are summed up in blocks of about 17 seconds.
+LAG_BLOCK_US = 1 << 24
+
+
+def partition_health(records: DataFrame, block: int | None = None) -> DataFrame:
+    """Offset gaps and exact quantiles of record lag per topic partition.
+
+    A record's lag is how far its time lies behind the latest time at smaller
+    offsets, at least 0.  Copies of a record count once.  Neighbours and
+    quantiles come from blocked scans, so one busy partition is split over many
+    tasks; the p-th percentile is the first lag that p % of the records reach.
+    """
+    keys = ["topic", "partition"]
+    scanned = records.select(*RECORD_ID, F.unix_micros("timestamp").alias("us")).dropDuplicates(RECORD_ID)
+    scanned = running_max_before(scanned, keys, "offset", F.col("us"), "latest", block)
+    scanned = running_max_before(scanned, keys, "offset", F.col("offset"), "neighbour", block)
+    missing = F.coalesce(F.col("offset") - F.col("neighbour") - 1, F.lit(0))
+    lags = (scanned.select(*keys, "offset", missing.alias("missing"),
+                           F.greatest(F.col("latest") - F.col("us"), F.lit(0)).alias("lag"))
+            .groupBy(*keys, "lag")
+            .agg(F.count("*").alias("n"), F.min("offset").alias("first"), F.max("offset").alias("last"),
+                 F.count_if(F.col("missing") > 0).alias("gaps"), F.sum("missing").alias("missing"),
+                 F.max("missing").alias("largest")))
+    lags = running_sum(lags, keys, "lag", F.col("n"), "reached", LAG_BLOCK_US, total="total")
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("reached") * 100 >= F.col("total") * p, F.col("lag"))).alias(f"p{p}_lag_us")
+
+    return lags.groupBy(*keys).agg(
+        F.sum("n").alias("n_records"), F.min("first").alias("first_offset"), F.max("last").alias("last_offset"),
+        F.sum("gaps").alias("n_gaps"), F.sum("missing").alias("n_missing"), F.max("largest").alias("largest_gap"),
+        *map(percentile, (50, 90, 99)), F.max("lag").alias("max_lag_us"))
+
+
+QUIET_US = 10 * 60 * 1_000_000
+
+
+def activity_spans(records: DataFrame, quiet_us: int = QUIET_US) -> DataFrame:
+    """First time, last time and number of each device's records in fixed
+    intervals of ``quiet_us``, in which no pause can end a session."""
+    interval = F.floor(F.unix_micros("timestamp") / quiet_us)
+    return (records.where(F.col("key").isNotNull()).groupBy(utf8(F.col("key")).alias("device"), interval.alias("interval"))
+            .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count("*").alias("n"))
+            .drop("interval"))
+
+
+def joined_sessions(spans: DataFrame, quiet_us: int = QUIET_US) -> DataFrame:
+    """Join spans of a device that lie at most ``quiet_us`` apart.
+
+    A device has at most one span for each interval and batch, however many
+    records it sends, so its window stays small.
+    """
+    in_order = Window.partitionBy("device").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = before.isNull() | (F.unix_micros("session_start") - F.unix_micros(before) > quiet_us)
+    return (spans.withColumn("opens", opens.cast("int"))
+            .withColumn("session", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("device", "session")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("n").alias("n"))
+            .drop("session"))

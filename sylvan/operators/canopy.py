@@ -57,6 +57,16 @@ def feature_zone_overlay(cells: DataFrame, features: DataFrame,
                  F.first("feature_area_m2").alias("feature_area_m2")))
 
 
+def feature_zone_share(cells: DataFrame, features: DataFrame,
+                       id_cols: Sequence[str] = FEATURE_ID) -> DataFrame:
+    """The share of each feature's measured area inside each zone that it
+    overlaps, and the number of those zones."""
+    pairs = feature_zone_overlay(cells, features, id_cols)
+    share = F.least(F.col("area_km2") * M2_PER_KM2 / F.col("feature_area_m2"), F.lit(1.0))
+    return pairs.select(*id_cols, "sa2_main16", share.alias("share"),
+                        F.count("*").over(Window.partitionBy(*id_cols)).alias("n_zones"))
+
+
 def zone_coverage(cells: DataFrame, features: DataFrame) -> DataFrame:
     """Every zone with its declared area, covered area (km^2) and covered share.
 

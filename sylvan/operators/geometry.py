@@ -233,7 +233,7 @@ def overlay_areas(items: DataFrame, item_cols: Sequence[str], region_edges: Data
     lo_x = F.least("x1", "x2")
     hi_x = F.greatest("x1", "x2")
     # Slabs only where the region has edges: clip to the region's x-range.
-    fe = fe.select(
+    fe = fe.where((lo_x <= F.col("r_xmax")) & (hi_x >= F.col("r_xmin"))).select(
         *item_cols, region_col,
         F.explode(F.sequence(F.floor(F.greatest(lo_x, F.col("r_xmin")) / slab),
                              F.floor(F.least(hi_x, F.col("r_xmax")) / slab))).alias("slab"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sylvan.functions import dates as D
@@ -85,3 +85,47 @@ def issue_summary(df: DataFrame) -> DataFrame:
 def corrections(raw: DataFrame) -> DataFrame:
     """Rows that re-issue an earlier record with a corrected amount."""
     return raw.where(F.col("UpdSrc") == "CORRECTION")
+
+
+def correction_audit(raw: DataFrame) -> DataFrame:
+    """Original and corrected ``issamt`` of every ``PrefixId`` with a correction.
+
+    ``n_original`` and ``n_corrected`` count different amounts; an amount is
+    null where there is none or where they disagree.  Repeated rows fold in the
+    first grouping, before any row moves.
+    """
+    corrected = F.coalesce(F.col("UpdSrc") == "CORRECTION", F.lit(False))
+    amounts = raw.groupBy("PrefixId", corrected.alias("corrected"), "issamt").agg(F.lit(1).alias("one"))
+
+    def side(is_corrected: Column, name: str) -> list[Column]:
+        amount = F.when(is_corrected, F.col("issamt"))
+        return [F.count(amount).alias(f"n_{name}"), F.max(amount).alias(name)]
+
+    audit = (amounts.groupBy("PrefixId")
+             .agg(F.bool_or("corrected").alias("any"), *side(~F.col("corrected"), "original"),
+                  *side(F.col("corrected"), "corrected"))
+             .where("any"))
+    original, new = (F.when(F.col(f"n_{x}") == 1, F.col(x)) for x in ("original", "corrected"))
+    return audit.select("PrefixId", original.alias("original_issamt"), new.alias("corrected_issamt"),
+                        (new - original).alias("difference"), "n_original", "n_corrected")
+
+
+def summary_restatement(raw: DataFrame) -> DataFrame:
+    """The published total of each group of :func:`issue_summary` next to the
+    total without repeated rows and superseded amounts.
+
+    Rows equal in all columns count once, and where a ``PrefixId`` has
+    corrections, only those of its rows stay.
+    """
+    is_correction = F.coalesce(F.col("UpdSrc") == "CORRECTION", F.lit(False))
+    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"), F.sum("issamt").alias("published"))
+    reissued = corrections(raw).select("PrefixId").distinct().withColumn("reissued", F.lit(True))
+    current = F.col("reissued").isNull() | is_correction
+    money = "decimal(28,2)"
+    none = F.lit(0).cast(money)
+    return (rows.join(reissued, "PrefixId", "left").withColumn("issueYear", F.substring("issdt", 1, 4))
+            .groupBy(*SUMMARY_KEYS)
+            .agg(F.sum("copies").alias("n_rows"), F.count_if(current).alias("n_current"),
+                 F.sum("published").cast(money).alias("published_sum"),
+                 F.sum(F.when(current, F.col("issamt"))).cast(money).alias("restated_sum"))
+            .withColumn("difference", F.coalesce("restated_sum", none) - F.coalesce("published_sum", none)))

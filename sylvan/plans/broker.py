@@ -25,3 +25,7 @@ def integer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = records_table(spark, data_dir).select(utf8(F.col("key")).alias("key"),
                                                     utf8(F.col("value")).alias("value"))
     return B.integer_profile(decoded, ["key", "value"])
+
+
+def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.partition_health(records_table(spark, data_dir))

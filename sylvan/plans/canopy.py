@@ -112,6 +112,10 @@ def zone_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
         "source_file", "line_no", "sa2_main16", "area_km2")
 
 
+def zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.feature_zone_share(cells_table(spark, data_dir), features_table(spark, data_dir))
+
+
 def zone_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.zone_candidates(cells_table(spark, data_dir), features_table(spark, data_dir))
 
@@ -160,8 +164,6 @@ def geometry_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.distinct_values(cells_table(spark, data_dir), "geometry.type", "geometry_type")
 
 
-
-
 def patches(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.patch_components(features_table(spark, data_dir))
 

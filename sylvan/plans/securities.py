@@ -112,3 +112,11 @@ def csv_append(spark: SparkSession, path: str, table: str, location: str | None
     ``table``, partitioned by ``prefix``; returns the table read back."""
     rows = files.read_csv_header(spark, path)
     return catalog.append_partitioned(rows, table, ["prefix"], location)
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.correction_audit(raw_table(spark, data_dir))
+
+
+def summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.summary_restatement(raw_table(spark, data_dir))

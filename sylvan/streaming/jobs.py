@@ -257,3 +257,62 @@ def dedup_records(records: DataFrame, path: str, checkpoint: str,
     passed = (decoded_records(records).dropDuplicates(["topic", "partition", "offset"])
               .select("topic", "partition", "offset", "key", "value", "timestamp"))
     return _writer(passed, None, checkpoint, trigger).format("parquet").option("path", path).start()
+
+
+# --- landing, newest messages and sessions --------------------------------------
+
+def land_readings(records: DataFrame, table: str, path: str, quarantine_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Append every good reading once to ``table`` at ``path``, partitioned by
+    the UTC date of its time, and every bad one to ``quarantine_path``.
+
+    Copies of a record are equal, so each side drops its own.  Both sides use
+    the file sink, which commits a batch once.  Returns both query handles.
+    """
+    parsed = reading_fields(records)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(["topic", "partition", "offset"])
+
+    good = once(parsed.where(~F.col("bad"))).select(
+        "partition", "offset", utf8(F.col("key")).alias("device"), "id", "name", "timestamp", day.alias("event_date"))
+    bad = once(parsed.where(F.col("bad"))).select("partition", "offset", "value")
+    landed = (_writer(good, None, f"{checkpoint}/good", trigger).format("parquet").partitionBy("event_date")
+              .option("path", path).toTable(table))
+    kept = _writer(bad, None, f"{checkpoint}/bad", trigger).format("parquet").option("path", quarantine_path).start()
+    return landed, kept
+
+
+def newest_messages(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the message with the highest offset of every topic, partition and
+    key.  Read the table with :func:`compacted_messages`.
+
+    Deleted keys stay in the state, so an older message that arrives later
+    does not bring them back.
+    """
+    newest = (records.where(F.col("key").isNotNull())
+              .groupBy("topic", "partition", utf8(F.col("key")).alias("key"))
+              .agg(F.max_by(F.struct(utf8(F.col("value")).alias("value"), "timestamp"), "offset").alias("message"),
+                   F.max("offset").alias("offset"))
+              .select("topic", "partition", "key", "message.value", "offset", "message.timestamp"))
+    return (_writer(newest, None, checkpoint, trigger, "update")
+            .foreachBatch(batch_partitioned_sink(path)).start())
+
+
+def compacted_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The newest message of every key; a key whose newest message has no value
+    is deleted."""
+    return latest_state(spark, path, ["topic", "partition", "key"]).where(F.col("value").isNotNull())
+
+
+def device_activity(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Store each batch's spans of activity by device.  Read the sessions with
+    :func:`device_sessions`; a late record extends or joins them."""
+    return (_writer(records, None, checkpoint, trigger)
+            .foreachBatch(batch_partitioned_sink(path, B.activity_spans)).start())
+
+
+def device_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Sessions of all devices over the batches stored so far."""
+    return B.joined_sessions(spark.read.parquet(path).drop("batch_id"))
