@@ -195,7 +195,7 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
                  .join(r_tiles, ["tx", "ty"])
                  .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
                  .drop("tx", "ty"))
-    if not few_big:
+    if not few_big or not n_big:
         return via_tiles
     return via_tiles.unionByName(items.join(big, overlap))
 

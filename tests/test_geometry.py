@@ -161,6 +161,28 @@ def test_patches_and_union_hand_case(spark):
     assert union / green == pytest.approx((28 + 4 + 1) / (16 * 3 + 4 + 1), rel=1e-6)
 
 
+def union_area(spark, polygons):
+    """Union cover of a cell of 10 x 10 units of 1e-4 degrees at latitude -37."""
+    def placed(ring):
+        return [[144.0 + x * 1e-4, -37.0 + y * 1e-4] for x, y in ring]
+
+    cells = spark.createDataFrame(
+        [("c0", "z0", "", "", "", "", 100.0, {"type": "MultiPolygon", "coordinates": [[placed(box(0, 0, 10, 10))]]})], CELL_DDL)
+    features = geo.parse_features(feature_lines(spark, [[placed(ring)] for ring in polygons]))
+    return C.union_coverage(cells, features).first().union_area
+
+
+def test_union_of_a_dense_pile(spark):
+    pile = [box(1 + 0.01 * k, 2, 3, 2) for k in range(200)]
+    assert union_area(spark, pile) == pytest.approx(union_area(spark, [box(1, 2, 4.99, 2)]), rel=1e-6)
+
+
+def test_a_far_end_of_a_patch_does_not_change_the_cover_here(spark):
+    # One shape reaches five degrees north of the cell.
+    near, far = ([box(1, 1, 4, 4), box(3, 3, 1, height)] for height in (8, 50_000))
+    assert union_area(spark, far) == pytest.approx(union_area(spark, near), rel=1e-6)
+
+
 def _clip_area(subject, clip):
     """Area of a simple polygon clipped by a convex counter-clockwise polygon
     (Sutherland-Hodgman), computed with plain Python for comparison."""

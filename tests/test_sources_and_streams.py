@@ -14,7 +14,7 @@ from sylvan.operators.broker import RECORD_SCHEMA
 from sylvan.plans import books
 from sylvan.sources import files
 from sylvan.streaming import jobs
-from sylvan.streaming.sources import replay_stream
+from sylvan.streaming.sources import replay_stream, topic_stream
 
 NOW = {"availableNow": True}
 
@@ -222,3 +222,58 @@ def test_canopy_stream_restart(spark, scratch):
     assert after_two == pytest.approx(batch, rel=1e-9)
     assert after_two == pytest.approx(after_one * (4 + 4 + 4) / 4, rel=1e-5)
     assert spark.read.parquet(f"{root}/work/quarantine").count() == 1
+
+
+class RecordingReader:
+    """Stands in for a session's stream reader and keeps the options given."""
+
+    def __init__(self):
+        self.readStream, self.options = self, {}
+
+    def format(self, name):
+        self.options["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self
+
+
+def test_topic_stream_options():
+    earliest = topic_stream(RecordingReader(), "host:9092", ["readings"]).options
+    assert earliest == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "readings",
+                        "startingOffsets": "earliest"}
+    group = topic_stream(RecordingReader(), "host:9092", ["lines", "readings"], "latest", "watchers", 1000).options
+    assert group == {"format": "kafka", "kafka.bootstrap.servers": "host:9092", "subscribe": "lines,readings",
+                     "startingOffsets": "latest", "kafka.group.id": "watchers", "maxOffsetsPerTrigger": "1000"}
+
+
+def test_sessions_newest_messages_and_landing_survive_restart(spark, scratch):
+    folder = f"{scratch}/replay"
+    good = '{"id":"1","name":"x"}'
+
+    def run():
+        stream = replay_stream(spark, folder)
+        queries = [jobs.device_activity(stream, f"{scratch}/s", f"{scratch}/s-ck", NOW),
+                   jobs.newest_messages(stream, f"{scratch}/m", f"{scratch}/m-ck", NOW),
+                   *jobs.land_readings(stream, "landed_test", f"{scratch}/g", f"{scratch}/b", f"{scratch}/l-ck", NOW)]
+        for q in queries:
+            q.awaitTermination()
+
+    _append_file(spark, folder, [_rec(0, 5, good, 0, "readings"), _rec(0, 6, None, 10, "readings"),
+                                 _rec(0, 7, "x", 31, "readings", b"2"), _rec(0, 7, "x", 31, "readings", b"2")])
+    run()
+    # An older message does not bring back a deleted key, and a record between
+    # two sessions joins them.
+    _append_file(spark, folder, [_rec(0, 4, good, 20, "readings"), _rec(0, 5, good, 0, "readings"),
+                                 _rec(0, 8, good, 30, "readings"), _rec(0, 3, good, 41, "readings")])
+    run()
+    sessions = sorted((r.device, (r.session_end - r.session_start).seconds // 60, r.n)
+                      for r in jobs.device_sessions(spark, f"{scratch}/s").collect())
+    assert sessions == [("1", 0, 1), ("1", 30, 5), ("2", 0, 2)]
+    assert sorted((r.key, r.offset) for r in jobs.compacted_messages(spark, f"{scratch}/m").collect()) == [("1", 8), ("2", 7)]
+    assert sorted(r.offset for r in spark.table("landed_test").collect()) == [3, 4, 5, 8]
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/b").collect()) == [6, 7]
