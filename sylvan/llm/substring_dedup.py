@@ -35,6 +35,8 @@ from sylvan.llm.words import SPACED, WORD_STEPS, mixed, span_hashes, window_star
 BLOCK = 1 << 20
 # Windows held by a task before they are grouped and sent on.
 FLUSH = 1 << 20
+# Texts cut at a time.
+CUT_ROWS = 256
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 50, max_cells: int = 1 << 30) -> DataFrame:
@@ -111,12 +113,14 @@ def _partition_sketch(cells: int, size: int) -> Callable:
                 n += len(one)
             if n > 4 * FLUSH:
                 yield from blocks(held)
-                held, n = [], 0
+                n = 0
         if n:
             yield from blocks(held)
 
     def blocks(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found = np.sort(np.concatenate(held))
+        found = np.concatenate(held)
+        held.clear()
+        found.sort()
         edges = np.searchsorted(found, np.arange(0, cells + 1, BLOCK))
         for block, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
             if a == b:
@@ -185,14 +189,18 @@ def _candidates(sketch, size: int, settled: bool) -> Callable:
                 n += int(maybe.sum())
                 if n > FLUSH:
                     yield grouped(held)
-                    held, n = [], 0
+                    n = 0
         if n:
             yield grouped(held)
 
     def grouped(held: list) -> pa.RecordBatch:
         h1, h2, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
+        held.clear()
         order = np.lexsort((starts, ids, h2, h1))
-        h1, h2, ids, starts = h1[order], h2[order], ids[order], starts[order]
+        h1 = h1[order]
+        h2 = h2[order]
+        ids = ids[order]
+        starts = starts[order]
         new = np.ones(len(h1), bool)
         new[1:] = (h1[1:] != h1[:-1]) | (h2[1:] != h2[:-1])
         later = ids != ids[new][np.cumsum(new) - 1]
@@ -216,7 +224,7 @@ def _candidates(sketch, size: int, settled: bool) -> Callable:
 def _cut(size: int) -> Callable:
     """Drop the words covered by the runs of window starts beside each text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, CUT_ROWS) for whole in batches for at in range(0, whole.num_rows, CUT_ROWS)):
             counts, removed, kept = [], [], []
             for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
                 words = (text.as_py() or "").encode().split()
