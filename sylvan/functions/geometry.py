@@ -156,3 +156,43 @@ def points_bbox(points: Column) -> Column:
     ys = F.transform(points, _y)
     return F.struct(F.array_min(xs).alias("xmin"), F.array_min(ys).alias("ymin"),
                     F.array_max(xs).alias("xmax"), F.array_max(ys).alias("ymax"))
+
+
+def metres_per_degree(lat_deg: Column) -> tuple[Column, Column]:
+    """Metres in one degree of longitude and of latitude at ``lat_deg`` on WGS 84."""
+    phi = F.radians(lat_deg)
+    bend = 1.0 - WGS84_E2 * F.pow(F.sin(phi), 2)
+    k = math.pi / 180.0 * WGS84_A
+    return k * F.cos(phi) / F.sqrt(bend), k * (1.0 - WGS84_E2) / F.pow(bend, 1.5)
+
+
+def distance_to_polygon(rings: Column, x: Column, y: Column, x_unit: Column, y_unit: Column) -> Column:
+    """Shortest straight distance from the point (``x``, ``y``) to a polygon: 0
+    inside its shell and outside its holes, else that to the nearest edge.
+
+    ``x_unit`` and ``y_unit`` are the lengths of one coordinate unit.
+    """
+    def edges(ring: Column) -> Column:
+        """Each edge from the point's view: its start and its direction."""
+        seen = F.transform(ring, lambda p: F.struct(((_x(p) - x) * x_unit).alias("x"), ((_y(p) - y) * y_unit).alias("y")))
+        return F.zip_with(seen, _next_points(seen), lambda a, b: F.struct(
+            a["x"].alias("x"), a["y"].alias("y"), (b["x"] - a["x"]).alias("dx"), (b["y"] - a["y"]).alias("dy")))
+
+    def squared(e: Column) -> Column:
+        length = e["dx"] * e["dx"] + e["dy"] * e["dy"]
+        along = F.when(length > 0, -(e["x"] * e["dx"] + e["y"] * e["dy"]) / length).otherwise(0.0)
+        along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+        return F.pow(e["x"] + along * e["dx"], 2) + F.pow(e["y"] + along * e["dy"], 2)
+
+    def around(ring: Column) -> Column:
+        """Whether the ring runs around the point: it crosses the ray to the
+        right an odd number of times."""
+        crossings = F.filter(ring, lambda e: ((e["y"] > 0) != (e["y"] + e["dy"] > 0))
+                             & (e["x"] - e["y"] * e["dx"] / e["dy"] > 0))
+        return F.size(crossings) % 2 == 1
+
+    seen = F.transform(rings, lambda ring: F.transform(F.array(edges(ring)), lambda e: F.struct(
+        F.array_min(F.transform(e, squared)).alias("squared"), around(e).alias("around")))[0])
+    holes = F.slice(seen, 2, F.greatest(F.size(seen) - 1, F.lit(0)))
+    inside = seen[0]["around"] & ~F.exists(holes, lambda r: r["around"])
+    return F.when(inside, 0.0).otherwise(F.sqrt(F.array_min(F.transform(seen, lambda r: r["squared"]))))

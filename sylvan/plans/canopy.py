@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sylvan.operators import canopy as C
 from sylvan.operators import geometry as geo
+from sylvan.operators import proximity
 from sylvan.session import scratch_path, spread
 from sylvan.sources import files
 
@@ -144,6 +145,10 @@ def polygon_ingest(spark: SparkSession, data_dir: str, out_path: str | None = No
     return spark.read.parquet(out_path)
 
 
+def cell_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proximity.cell_canopy_distance(cells_table(spark, data_dir), features_table(spark, data_dir))
+
+
 def declared_area_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.declared_area_check(features_table(spark, data_dir))
 

@@ -90,6 +90,17 @@ def relay(records: DataFrame, checkpoint: str, servers: str | None = None, topic
     return w.format("parquet").option("path", path).start()
 
 
+def follow_messages(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the text of every record to Parquet files at ``path``.
+
+    For a consumer group that starts at the latest offsets; the checkpoint
+    resumes after the last record stored, so records that arrive while the job
+    is stopped are included.  A null value keeps its row.
+    """
+    texts = records.select("topic", "partition", "offset", utf8(F.col("value")).alias("value"))
+    return _writer(texts, None, checkpoint, trigger).format("parquet").option("path", path).start()
+
+
 def reading_fields(records: DataFrame) -> DataFrame:
     """Reading records parsed as JSON (see :func:`broker.parse_readings`)."""
     return B.parse_readings(records.where(F.col("topic") == "readings"))

@@ -47,6 +47,31 @@ def replay_stream(spark: SparkSession, path: str, topics: Sequence[str] | None =
     return stream
 
 
+def replay_new_stream(spark: SparkSession, path: str, topics: Sequence[str], start_path: str,
+                      files_per_trigger: int = 1) -> DataFrame:
+    """Replayed records newer than those that ``path`` held at the first call.
+
+    This is what a consumer group sees that subscribes from the latest offsets
+    (:func:`topic_stream` with ``latest``).  The first call saves the highest
+    offset of every topic partition in ``start_path``; later calls, after a
+    restart, keep to it.  A partition that appears later is read whole.
+    """
+    schema = "topic string, partition int, start long"
+    # One file appears at once or not at all.  Its row without a topic tells an
+    # empty folder from a first call that was interrupted.
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(start_path)
+    saved = spark.read.schema(schema).parquet(start_path)
+    if saved.isEmpty():
+        (spark.read.schema(RECORD_SCHEMA).parquet(path).groupBy("topic", "partition").agg(F.max("offset").alias("start"))
+         .unionByName(spark.createDataFrame([(None, None, None)], schema))
+         .coalesce(1).write.mode("append").parquet(start_path))
+        saved = spark.read.schema(schema).parquet(start_path)
+    # One row for each topic partition.
+    return (replay_stream(spark, path, topics, files_per_trigger)
+            .join(F.broadcast(saved), ["topic", "partition"], "left")
+            .where(F.col("start").isNull() | (F.col("offset") > F.col("start"))).drop("start"))
+
+
 def text_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """New text files arriving in ``folder``, one row per line with the
     file name and the split coordinates used to number lines."""

@@ -14,7 +14,7 @@ from sylvan.operators.broker import RECORD_SCHEMA
 from sylvan.plans import books
 from sylvan.sources import files
 from sylvan.streaming import jobs
-from sylvan.streaming.sources import replay_stream, topic_stream
+from sylvan.streaming.sources import replay_new_stream, replay_stream, topic_stream
 
 NOW = {"availableNow": True}
 
@@ -277,3 +277,22 @@ def test_sessions_newest_messages_and_landing_survive_restart(spark, scratch):
     assert sorted((r.key, r.offset) for r in jobs.compacted_messages(spark, f"{scratch}/m").collect()) == [("1", 8), ("2", 7)]
     assert sorted(r.offset for r in spark.table("landed_test").collect()) == [3, 4, 5, 8]
     assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/b").collect()) == [6, 7]
+
+
+def test_a_group_follows_only_new_messages(spark, scratch):
+    folder = f"{scratch}/replay"
+
+    def run():
+        stream = replay_new_stream(spark, folder, ["lines"], f"{scratch}/start")
+        jobs.follow_messages(stream, f"{scratch}/out", f"{scratch}/ck", NOW).awaitTermination()
+        return sorted((r.partition, r.offset, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    _append_file(spark, folder, [_rec(0, 5, "old", 0), _rec(0, 3, "old", 0)])
+    assert run() == []
+    # A late copy of an old record, a copied new one, one without a value, a new
+    # partition and another topic.
+    _append_file(spark, folder, [_rec(0, 5, "old", 0), _rec(0, 6, "a", 1), _rec(0, 6, "a", 1), _rec(1, 0, "b", 1),
+                                 _rec(0, 9, "{}", 1, "readings")])
+    assert run() == [(0, 6, "a"), (0, 6, "a"), (1, 0, "b")]
+    _append_file(spark, folder, [_rec(0, 7, None, 2)])
+    assert run() == [(0, 6, "a"), (0, 6, "a"), (0, 7, None), (1, 0, "b")]
