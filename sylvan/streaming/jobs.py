@@ -15,12 +15,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sylvan.functions.text import utf8, words
 from sylvan.operators import broker as B
 
 TEN_SECONDS = {"processingTime": "10 seconds"}
+WINDOW = ["window_start", "window_end"]
+MESSAGE_KEY = ["topic", "partition", "key"]
 
 
 def _writer(df: DataFrame, name: str | None, checkpoint: str | None, trigger: dict | None,
@@ -51,13 +54,63 @@ def batch_partitioned_sink(path: str, transform: Callable[[DataFrame], DataFrame
     return write
 
 
-def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of an update-mode stream stored by :func:`batch_partitioned_sink`:
-    per key, the row from the latest batch that updated it."""
+# Batches after which a stream's stored state is folded.
+FOLD_EVERY = 50
+# Stands for all earlier batches among a generation's batches.
+FOLDED = -1
+
+
+def state_sink(path: str, fold: Callable[[DataFrame], DataFrame], every: int | None = None,
+               transform: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps a stream's state at ``path``.
+
+    Each batch stores its own rows.  Every ``every`` batches a new generation
+    begins with what ``fold`` makes of the last one, so neither readers nor the
+    next fold go further back.  Read it with :func:`current_rows`.  Partitions
+    are replaced if a batch runs again.
+    """
+    every = every or FOLD_EVERY
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = transform(batch) if transform else batch
+        generation = batch_id // every
+
+        def store(rows: DataFrame, number: int) -> None:
+            _overwrite_batch_partition(rows.withColumn("generation", F.lit(generation))
+                                       .withColumn("batch_id", F.lit(number).cast("bigint")), path, ["generation", "batch_id"])
+
+        if generation and batch_id % every == 0:
+            schema = T.StructType([*out.schema.fields, T.StructField("generation", T.IntegerType()),
+                                   T.StructField("batch_id", T.LongType())])
+            last = batch.sparkSession.read.schema(schema).parquet(path).where(F.col("generation") == generation - 1)
+            store(fold(last.drop("generation")), FOLDED)
+        store(out, batch_id)
+    return write
+
+
+def current_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows and ``batch_id`` of the newest generation stored by :func:`state_sink`.
+
+    A generation counts once it holds a batch, since its folded rows are then
+    complete.
+    """
     rows = spark.read.parquet(path)
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    newest = rows.where(F.col("batch_id") > FOLDED).agg(F.max("generation")).first()[0]
+    return rows.where(F.col("generation") == newest).drop("generation")
+
+
+def _latest(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Per key, the row from the latest batch that updated it."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        latest = F.max_by(F.struct(*values), F.col("batch_id"))
+        return rows.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return fold
+
+
+def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current rows of an update-mode stream whose state is kept by ``keys``."""
+    return _latest(keys)(current_rows(spark, path))
 
 
 # --- decoding and relaying ----------------------------------------------------
@@ -145,7 +198,7 @@ def running_word_count(records: DataFrame, path: str, checkpoint: str,
     :func:`latest_state` keyed by ``word``."""
     counts = line_words(records).groupBy("word").agg(F.count("*").alias("n"))
     return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(batch_partitioned_sink(path)).start())
+            .foreachBatch(state_sink(path, _latest(["word"]))).start())
 
 
 def sliding_window_counts(events: DataFrame, column: str, size: str = "10 minutes",
@@ -164,7 +217,7 @@ def sliding_word_count(records: DataFrame, path: str, checkpoint: str,
     dropped for lateness (update mode, state kept per window)."""
     counts = sliding_window_counts(line_words(records), "word")
     return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(batch_partitioned_sink(path)).start())
+            .foreachBatch(state_sink(path, _latest([*WINDOW, "word"]))).start())
 
 
 def watermarked_word_count(records: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
@@ -178,8 +231,7 @@ def watermarked_word_count(records: DataFrame, path: str, checkpoint: str, delay
 
 def vocabulary_size(spark: SparkSession, running_counts_path: str) -> DataFrame:
     """Distinct words seen so far, from the running word count's output."""
-    return spark.read.parquet(running_counts_path).agg(
-        F.countDistinct("word").alias("vocabulary_size"))
+    return current_rows(spark, running_counts_path).agg(F.countDistinct("word").alias("vocabulary_size"))
 
 
 # --- readings by name -----------------------------------------------------------
@@ -195,7 +247,7 @@ def running_name_count(records: DataFrame, path: str, checkpoint: str,
     counts = _named_readings(records).groupBy("name").agg(
         F.count("*").alias("n"), F.max("timestamp").alias("last_ts"))
     return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(batch_partitioned_sink(path)).start())
+            .foreachBatch(state_sink(path, _latest(["name"]))).start())
 
 
 def sliding_name_count(records: DataFrame, path: str, checkpoint: str,
@@ -204,7 +256,7 @@ def sliding_name_count(records: DataFrame, path: str, checkpoint: str,
     named = _named_readings(records).where(F.col("name").isNotNull())
     counts = sliding_window_counts(named, "name")
     return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(batch_partitioned_sink(path)).start())
+            .foreachBatch(state_sink(path, _latest([*WINDOW, "name"]))).start())
 
 
 # --- sinks ---------------------------------------------------------------------
@@ -308,22 +360,22 @@ def newest_messages(records: DataFrame, path: str, checkpoint: str, trigger: dic
                    F.max("offset").alias("offset"))
               .select("topic", "partition", "key", "message.value", "offset", "message.timestamp"))
     return (_writer(newest, None, checkpoint, trigger, "update")
-            .foreachBatch(batch_partitioned_sink(path)).start())
+            .foreachBatch(state_sink(path, _latest(MESSAGE_KEY))).start())
 
 
 def compacted_messages(spark: SparkSession, path: str) -> DataFrame:
     """The newest message of every key; a key whose newest message has no value
     is deleted."""
-    return latest_state(spark, path, ["topic", "partition", "key"]).where(F.col("value").isNotNull())
+    return latest_state(spark, path, MESSAGE_KEY).where(F.col("value").isNotNull())
 
 
 def device_activity(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Store each batch's spans of activity by device.  Read the sessions with
+    """Keep spans of activity by device.  Read the sessions with
     :func:`device_sessions`; a late record extends or joins them."""
     return (_writer(records, None, checkpoint, trigger)
-            .foreachBatch(batch_partitioned_sink(path, B.activity_spans)).start())
+            .foreachBatch(state_sink(path, lambda spans: B.joined_sessions(spans.drop("batch_id")), transform=B.activity_spans)).start())
 
 
 def device_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """Sessions of all devices over the batches stored so far."""
-    return B.joined_sessions(spark.read.parquet(path).drop("batch_id"))
+    """Sessions of all devices so far."""
+    return B.joined_sessions(current_rows(spark, path).drop("batch_id"))

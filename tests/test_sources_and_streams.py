@@ -296,3 +296,36 @@ def test_a_group_follows_only_new_messages(spark, scratch):
     assert run() == [(0, 6, "a"), (0, 6, "a"), (1, 0, "b")]
     _append_file(spark, folder, [_rec(0, 7, None, 2)])
     assert run() == [(0, 6, "a"), (0, 6, "a"), (0, 7, None), (1, 0, "b")]
+
+
+def test_folded_state_equals_all_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    folder, out = f"{scratch}/replay", f"{scratch}/out"
+    values = ["a b", "a", None, "c", "a c", "b", "d"]
+    for k, value in enumerate(values):
+        _append_file(spark, folder, [_rec(0, k, value, 7 * k, key=b"%d" % (k % 3))])
+        stream = replay_stream(spark, folder)
+        for q in (jobs.running_word_count(stream, f"{out}/words", f"{out}/words-ck", NOW),
+                  jobs.newest_messages(stream, f"{out}/newest", f"{out}/newest-ck", NOW),
+                  jobs.device_activity(stream, f"{out}/active", f"{out}/active-ck", NOW)):
+            q.awaitTermination()
+    assert {r.word: r.n for r in jobs.latest_state(spark, f"{out}/words", ["word"]).collect()} == {"a": 3, "b": 2, "c": 2, "d": 1}
+    assert jobs.vocabulary_size(spark, f"{out}/words").first()[0] == 4
+    assert sorted((r.key, r.value) for r in jobs.compacted_messages(spark, f"{out}/newest").collect()) == [
+        ("0", "d"), ("1", "a c"), ("2", "b")]
+    assert sorted((r.device, r.n) for r in jobs.device_sessions(spark, f"{out}/active").collect()) == [
+        ("0", 1), ("0", 1), ("0", 1), ("1", 1), ("1", 1), ("2", 1), ("2", 1)]
+    # Only the last generation is read.
+    assert {r.batch_id for r in jobs.current_rows(spark, f"{out}/newest").collect()} <= {jobs.FOLDED, 6}
+
+
+def test_state_of_a_repeated_batch(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, "word string, n long")
+
+    write = jobs.state_sink(scratch, jobs._latest(["word"]), every=2)
+    empty = rows(("x", 0)).where("n > 0")
+    for batch_id, batch in [(0, empty), (1, rows(("a", 1), ("b", 1))), (2, empty), (3, rows(("a", 2))),
+                            (4, rows(("c", 1))), (4, rows(("c", 1)))]:
+        write(batch, batch_id)
+    assert sorted(map(tuple, jobs.latest_state(spark, scratch, ["word"]).collect())) == [("a", 2), ("b", 1), ("c", 1)]
