@@ -16,7 +16,6 @@ like any other join.  Concave rings and holes need no special handling.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +31,10 @@ QUOTED_TEXT_OPTIONS = {"sep": " ", "quote": '"', "escape": '"', "mode": "PERMISS
 # Tiles bucket bounding boxes for the candidate join and slabs bucket edges
 # by x for the overlay join.  Both are sized from the data by default and
 # only change how work is spread, never the result.
-# Regions spanning more tiles than this are matched without tiles.
-MAX_TILES_PER_REGION = 4096
+# Each grid's tiles are this many times as wide as those of the grid before.
+GRID_STEP = 16
+# A box goes into the first grid where it is at most this many tiles wide and high.
+TILES_ACROSS = 8
 # Lookup sides (regions, their tiles and edges) are broadcast up to this many rows.
 MAX_BROADCAST_ROWS = 2_000_000
 # Overlap pieces smaller than this fraction of the feature's own area are
@@ -143,61 +144,66 @@ def box_candidates(items: DataFrame, regions: DataFrame, region_cols: Sequence[s
     Boxes are bucketed into grid tiles and equi-joined on the tile (a
     partition-based spatial merge join).  A pair is kept only in the tile
     holding the lower-left corner of the boxes' intersection, so no pair is
-    emitted twice and no ``distinct`` is needed.  The tile defaults to twice
-    the median size of the region boxes (one small aggregate, together with
-    the regions' extent), so a region spans a few tiles and a tile holds a
-    few items whatever the units.  An item's tiles are clipped to the
-    regions' extent, which keeps a huge or stray box from exploding and
-    loses nothing: the lower-left corner of any true intersection lies in a
-    region tile.  Regions spanning more than ``MAX_TILES_PER_REGION`` tiles
-    are matched against items directly, broadcast when few enough.  The
-    tile table is broadcast when within ``MAX_BROADCAST_ROWS``; otherwise
-    Spark shuffles both sides on the tile.
+    emitted twice and no ``distinct`` is needed.  The finest grid's tile
+    defaults to twice the median size of the region boxes (one small aggregate,
+    together with the regions' extent), so a region spans a few tiles and a
+    tile holds a few items whatever the units.
+
+    Larger boxes belong to coarser grids, so no box ever spans more than
+    ``(TILES_ACROSS + 1) ** 2`` tiles of its own grid.  A pair meets in the
+    coarser of its two grids; there the other box spans a few tiles at most.
+    An item's tiles are clipped to the regions' extent, which loses nothing:
+    the lower-left corner of any true intersection lies in a region.  The
+    regions' tile table is broadcast when within ``MAX_BROADCAST_ROWS``;
+    otherwise Spark shuffles both sides on the tile.
     """
     r = regions.select(*region_cols, *[F.col(c).alias(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")])
     size = F.greatest(F.col("r_xmax") - F.col("r_xmin"), F.col("r_ymax") - F.col("r_ymin"))
-    stats = r.agg(F.min("r_xmin"), F.max("r_xmax"), F.min("r_ymin"), F.max("r_ymax"),
-                  F.percentile_approx(size, 0.5, 1000)).first()
+    left, right, low, high, typical = r.agg(F.min("r_xmin"), F.max("r_xmax"), F.min("r_ymin"), F.max("r_ymax"),
+                                            F.percentile_approx(size, 0.5, 1000)).first()
+    if left is None:  # no regions: nothing lies within this extent
+        left, right, low, high = 0.0, -1.0, 0.0, -1.0
     if tile is None:
-        typical = stats[4] or 0.0
-        tile = 2.0 * typical if typical > 0 else 1.0
-
-    def fl(c: str) -> Column:
-        return F.floor(F.col(c) / tile)
+        tile = 2.0 * typical if typical else 1.0
+    widths = [tile]
+    while max(right - left, high - low) > TILES_ACROSS * widths[-1]:
+        widths.append(widths[-1] * GRID_STEP)
+
+    all_widths = F.array(*map(F.lit, widths))
+
+    def own_grid(size: Column) -> Column:
+        finer = F.filter(all_widths, lambda w: w * TILES_ACROSS < size)
+        return F.least(F.size(finer), F.lit(len(widths) - 1))
+
+    def tiled(boxes: DataFrame, grids: Column, box: Sequence[Column]) -> DataFrame:
+        x1, y1, x2, y2 = (F.floor(c / F.col("width")) for c in box)
+        return (boxes.withColumn("grid", F.explode(grids)).withColumn("width", all_widths[F.col("grid")])
+                .withColumn("tx", F.explode(_range(x1, x2))).withColumn("ty", F.explode(_range(y1, y2))))
+
+    r = r.withColumn("r_grid", own_grid(size))
+    width = all_widths[F.col("r_grid")]
+    across, up = (F.floor(F.col(f"r_{c}max") / width) - F.floor(F.col(f"r_{c}min") / width) + 1 for c in "xy")
+    # At most one row for each grid: the regions' own tiles, and four in each
+    # coarser grid.
+    used = r.groupBy("r_grid").agg(F.sum(across * up + 4 * (len(widths) - 1 - F.col("r_grid")))).collect()
+    r_tiles = tiled(r, F.sequence("r_grid", F.lit(len(widths) - 1)),
+                    [F.col(f"r_{c}") for c in ("xmin", "ymin", "xmax", "ymax")]).drop("width")
+    if sum(rows or 0 for _, rows in used) <= MAX_BROADCAST_ROWS:
+        r_tiles = F.broadcast(r_tiles)
 
+    box = [F.greatest("xmin", F.lit(left)), F.greatest("ymin", F.lit(low)),
+           F.least("xmax", F.lit(right)), F.least("ymax", F.lit(high))]
+    items = items.withColumn("i_grid", own_grid(F.greatest(box[2] - box[0], box[3] - box[1])))
+    # Its own grid, and coarser ones that are some region's own.
+    coarser = F.filter(F.array(*(F.lit(grid) for grid, _ in used)).cast("array<int>"), lambda g: g > F.col("i_grid"))
+    i_tiles = tiled(items, F.concat(F.array("i_grid"), coarser), box)
     overlap = ((F.col("xmin") <= F.col("r_xmax")) & (F.col("r_xmin") <= F.col("xmax"))
                & (F.col("ymin") <= F.col("r_ymax")) & (F.col("r_ymin") <= F.col("ymax")))
-    span = (fl("r_xmax") - fl("r_xmin") + 1) * (fl("r_ymax") - fl("r_ymin") + 1)
-    # One aggregate sizes both lookup sides: regions too large to tile, and
-    # the tile rows of the others (their sum of spans, without exploding).
-    is_big = span > MAX_TILES_PER_REGION
-    n_big, n_tiles, n_all_tiles = r.agg(
-        F.count_if(is_big), F.sum(F.when(~is_big, span)), F.sum(span)).first()
-    few_big = (n_big or 0) <= MAX_BROADCAST_ROWS // 100
-    big = F.broadcast(r.where(is_big))
-    if few_big:
-        r = r.where(~is_big)
-    tile_rows = (n_tiles if few_big else n_all_tiles) or 0
-
-    if stats[0] is None:
-        extent = (0, -1, 0, -1)
-    else:
-        extent = tuple(int(math.floor(v / tile)) for v in stats[:4])
-    r_tiles = (r.withColumn("tx", F.explode(_range(fl("r_xmin"), fl("r_xmax"))))
-               .withColumn("ty", F.explode(_range(fl("r_ymin"), fl("r_ymax")))))
-    if tile_rows <= MAX_BROADCAST_ROWS:
-        r_tiles = F.broadcast(r_tiles)
-    tx = _range(F.greatest(fl("xmin"), F.lit(extent[0])), F.least(fl("xmax"), F.lit(extent[1])))
-    ty = _range(F.greatest(fl("ymin"), F.lit(extent[2])), F.least(fl("ymax"), F.lit(extent[3])))
-    ref_x = F.floor(F.greatest(F.col("xmin"), F.col("r_xmin")) / tile)
-    ref_y = F.floor(F.greatest(F.col("ymin"), F.col("r_ymin")) / tile)
-    via_tiles = (items.withColumn("tx", F.explode(tx)).withColumn("ty", F.explode(ty))
-                 .join(r_tiles, ["tx", "ty"])
-                 .where(overlap & (F.col("tx") == ref_x) & (F.col("ty") == ref_y))
-                 .drop("tx", "ty"))
-    if not few_big or not n_big:
-        return via_tiles
-    return via_tiles.unionByName(items.join(big, overlap))
+    corner = ((F.col("tx") == F.floor(F.greatest("xmin", "r_xmin") / F.col("width")))
+              & (F.col("ty") == F.floor(F.greatest("ymin", "r_ymin") / F.col("width"))))
+    return (i_tiles.join(r_tiles, ["grid", "tx", "ty"])
+            .where(overlap & corner & (F.col("grid") == F.greatest("i_grid", "r_grid")))
+            .drop("grid", "width", "tx", "ty", "i_grid", "r_grid"))
 
 
 def edge_slab_width(edges: DataFrame, factor: float = 2.0) -> float:

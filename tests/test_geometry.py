@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -298,3 +299,21 @@ def test_zone_candidates_match_all_pairs(spark):
                 if fx0 <= x1 and x0 <= fx1 and fy0 <= y1 and y0 <= fy1:
                     expected.add((f.source_file, f.line_no, z))
         assert got == expected
+
+
+def test_boxes_of_all_sizes_meet_once(spark):
+    rng = random.Random(5)
+
+    def boxes(n):
+        for k in range(n):
+            x, y, w, h = (rng.uniform(-900, 900), rng.uniform(-900, 900), *(10 ** rng.uniform(-3, 3.3) for _ in "wh"))
+            yield k, x, y, x + w, y + h
+        yield from ((n, 0.0, 0.0, 0.0, 0.0), (n + 1, -1e7, -1e7, 1e7, 1e7), (n + 2, 5.0, -1e6, 5.0, 1e6))
+
+    items, regions = list(boxes(150)), list(boxes(150))
+    box = "xmin double, ymin double, xmax double, ymax double"
+    found = geo.box_candidates(spark.createDataFrame(items, f"i long, {box}"),
+                               spark.createDataFrame(regions, f"r long, {box}"), ["r"], tile=0.5)
+    expected = [(a[0], b[0]) for a in items for b in regions
+                if a[1] <= b[3] and b[1] <= a[3] and a[2] <= b[4] and b[2] <= a[4]]
+    assert sorted((row.i, row.r) for row in found.select("i", "r").collect()) == sorted(expected)
