@@ -32,11 +32,19 @@ class Rule(NamedTuple):
         return f"{self.kind}/{self.version}"
 
 
+# A private key goes on to its end line, if that is the next marker.
+_TO_KEY_END = r"(?:[^-]++|-(?!----))*+-{5,}+END [A-Z ]{0,40}PRIVATE KEY-----"
+# Without one, header fields and long runs of base64 belong to it, and the run
+# after them, which may be a short last line.  Line ends may be escaped.
+_BREAK = r"(?:[\s\"'`>|,;#*+-]|\\++[nrt]?+)++"
+_KEY_LINES = (rf"(?:{_BREAK}[A-Z][A-Za-z0-9-]{{2,40}}+:[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{16,}}+)++"
+              rf"(?:{_BREAK}[A-Za-z0-9+/=]++)?+")
+
 RULES = (
     Rule("assign", 1, r"((?i)password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}", 0, 20),
     Rule("hex", 1, r"[0-9a-f]{24,}+", 0, 24),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----", 0, 1),
+    Rule("private_key", 2, rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{_TO_KEY_END}|{_KEY_LINES})?+", 0, 1),
     Rule("hosting_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
 )
 
