@@ -98,6 +98,6 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents and tokens by source and language, copies counted once."""
+    """Documents and tokens by source and language, with and without copies."""
     return token_counts.corpus_totals(_table(spark, data_dir, "documents"), default_tokenizer(), "word_bpe_49k",
-                                      scratch_path(spark, "token-ledger"))
+                                      scratch_path(spark, "token-ledger"), scratch_path(spark, "copies-ledger"))

@@ -74,14 +74,18 @@ def _count(shared) -> Callable:
     return count
 
 
-def corpus_totals(docs: DataFrame, tokenizer_path: str, tokenizer: str, ledger_path: str) -> DataFrame:
-    """Register a corpus (``doc_id, text, lang, source``) in three batches and
-    return the totals.
-
-    ``arrival`` inserts every document with an estimate of a token for four
-    characters, ``counting`` revises the estimates to exact counts, and
-    ``copies`` deletes all but one of the documents with the same text.
+def corpus_totals(docs: DataFrame, tokenizer_path: str, tokenizer: str, ledger_path: str, copies_path: str) -> DataFrame:
+    """Register a corpus (``doc_id, text, lang, source``) and return the totals
+    of all its documents, with ``unique_documents`` and ``unique_tokens``, the
+    same with each text counted once, for the smallest ``doc_id`` that has it.
+
+    Two batches go to the ledger: ``arrival`` inserts every document with an
+    estimate of a token for four characters, and ``counting`` revises the
+    estimates to exact counts.  A ledger of its own at ``copies_path`` takes the
+    deletes of all further documents with the same text, so the first one stays
+    whole.
     """
+    spark = docs.sparkSession
     counted = cut_lineage(count_tokens(docs, tokenizer_path)).withColumn("tokenizer", F.lit(tokenizer))
     estimate, none = F.ceil(F.coalesce("chars", F.lit(0)) / 4), F.lit(None).cast("long")
     commit(counted.select(*KEYS, none.alias("before"), estimate.alias("after")), ledger_path, "arrival")
@@ -92,5 +96,8 @@ def corpus_totals(docs: DataFrame, tokenizer_path: str, tokenizer: str, ledger_p
     place = F.row_number().over(Window.partitionBy("content").orderBy(F.col("first").asc_nulls_last(), "source", "lang"))
     gone = groups.withColumn("gone", F.col("copies") - (place == 1).cast("long")).where("gone > 0")
     commit(gone.select(*KEYS, F.col("tokens").alias("before"), none.alias("after"), F.explode(F.sequence(F.lit(1), "gone"))),
-           ledger_path, "copies")
-    return totals(docs.sparkSession, ledger_path)
+           copies_path, "copies")
+    sums = ["documents", "tokens", "unique_documents", "unique_tokens"]
+    whole = totals(spark, ledger_path).select(*KEYS, *sums[:2], *sums[:2])
+    less = totals(spark, copies_path).select(*KEYS, F.lit(0), F.lit(0), *sums[:2])
+    return whole.union(less).toDF(*KEYS, *sums).groupBy(*KEYS).agg(*(F.sum(x).alias(x) for x in sums))

@@ -57,10 +57,14 @@ def test_token_totals_follow_deltas_once(spark, scratch):
     assert totals() == [("a", "en", "t1", 2, 17)]
 
 
-def test_corpus_totals_count_copies_once(spark, scratch):
+def test_corpus_totals_hold_all_documents(spark, scratch):
     rows = [(1, "one two", "en", "a"), (2, "one two", "en", "b"), (3, "one two", "en", "b"), (4, None, None, None)]
-    found = token_counts.corpus_totals(spark.createDataFrame(rows, DOCS), default_tokenizer(), "t", scratch).collect()
-    assert {tuple(r) for r in found} == {("a", "en", "t", 1, 2), (None, None, "t", 1, 0)}
+    found = token_counts.corpus_totals(spark.createDataFrame(rows, DOCS), default_tokenizer(), "t", f"{scratch}/all",
+                                       f"{scratch}/copies")
+    assert found.columns == [*token_counts.KEYS, "documents", "tokens", "unique_documents", "unique_tokens"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "en", "t", 1, 2, 1, 2), ("b", "en", "t", 2, 4, 0, 0), (None, None, "t", 1, 0, 1, 0)}
+    assert {(r.source, r.documents) for r in token_counts.totals(spark, f"{scratch}/all").collect()} == {("a", 1), ("b", 2), (None, 1)}
 
 
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
