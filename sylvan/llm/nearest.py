@@ -5,7 +5,8 @@ leaf.  A query walks the tree best bin first: a priority queue holds the open
 nodes by the inner product with their centres, and leaves are visited in the
 order in which they come out.  How many to visit is calibrated: for a sample
 of queries, the true neighbours are found by comparing with all vectors, and
-the visits are widened until the wanted share of them is reached.
+the visits are widened until the wanted share of them is reached.  Queries for
+which these leaves hold too few near vectors are compared with all leaves.
 
 Vectors and queries meet leaf by leaf, in blocks of bounded size on either
 side, so neither a crowded leaf nor a popular one grows a task.
@@ -124,18 +125,29 @@ def search(vectors: DataFrame, is_query, k: int = 20, recall: float = 0.95) -> D
     placed = cut_lineage(rows.mapInArrow(_assign(shared), "vec_id long, embedding array<double>, is_query boolean, leaf int"))
     sizes = dict(placed.groupBy("leaf").count().collect())
     width = calibrated_visits(placed, tree, sizes, k, recall)
-    # A query's k-th best in the sample bounds what can be among its k nearest.
-    probe = _probes(spark.sparkContext.broadcast((tree, sizes, width, sampled[:BLOCK_ROWS])), k)
-    probes = cut_lineage(placed.where("is_query").select("vec_id", "embedding")
-                         .mapInArrow(probe, "vec_id long, embedding array<double>, least double, leaf int"))
-    asked = dict(probes.groupBy("leaf").count().collect())
-    blocks = {leaf: (-(-sizes.get(leaf, 0) // BLOCK_ROWS), -(-asked[leaf] // BLOCK_ROWS)) for leaf in asked}
-    left, right = (_in_blocks(x, blocks, side) for side, x in enumerate((placed.drop("is_query"), probes)))
-    found = (left.groupBy("leaf", "row_block", "query_block").cogroup(right.groupBy("leaf", "row_block", "query_block"))
-             .applyInArrow(_compare(k), "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    queries = placed.where("is_query").select("vec_id", "embedding")
+
+    def nearest(queries: DataFrame, width: int) -> DataFrame:
+        # A query's k-th best in the sample bounds what can be among its k nearest.
+        probe = _probes(spark.sparkContext.broadcast((tree, sizes, width, sampled[:BLOCK_ROWS])), k)
+        probes = cut_lineage(queries.mapInArrow(probe, "vec_id long, embedding array<double>, least double, leaf int"))
+        asked = dict(probes.groupBy("leaf").count().collect())
+        blocks = {leaf: (-(-sizes.get(leaf, 0) // BLOCK_ROWS), -(-asked[leaf] // BLOCK_ROWS)) for leaf in asked}
+        left, right = (_in_blocks(x, blocks, side) for side, x in enumerate((placed.drop("is_query"), probes)))
+        found = (left.groupBy("leaf", "row_block", "query_block").cogroup(right.groupBy("leaf", "row_block", "query_block"))
+                 .applyInArrow(_compare(k), "query_id long, vec_id long, score double"))
+        best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = cut_lineage(nearest(queries, width))
+    # The leaves visited may hold too few rows above the bound; all leaves never do.
+    full = found.where(F.col("rank") == min(k, n - 1)).select(F.col("query_id").alias("vec_id"))
+    short = cut_lineage(queries.join(full, "vec_id", "left_anti"))
+    if n == 1 or short.isEmpty():
+        return found
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(found.columns).union(
+        nearest(short, tree.leaves))
 
 
 def _valid(vectors: DataFrame) -> DataFrame:
@@ -227,8 +239,10 @@ def _probes(shared, k: int) -> Callable:
                     if sizes.get(leaf, 0):
                         row.append(q)
                         leaves.append(leaf)
-            # The sample may hold the query itself, hence one more.
-            least = (np.partition(queries @ sampled.T, -k - 1)[:, -k - 1] - ROUNDING if len(sampled) > k
+            # The sample may hold the query itself, hence one more.  Long vectors
+            # have larger rounding errors.
+            slack = ROUNDING * np.maximum(1, np.linalg.norm(queries, axis=1) * np.linalg.norm(sampled, axis=1).max())
+            least = (np.partition(queries @ sampled.T, -k - 1)[:, -k - 1] - slack if len(sampled) > k
                      else np.full(len(queries), -np.inf))
             yield pa.RecordBatch.from_pydict({
                 "vec_id": batch.column("vec_id").take(pa.array(row)), "embedding": batch.column("embedding").take(pa.array(row)),

@@ -91,6 +91,20 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert nearest.search(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_every_query_finds_enough_vectors(spark, monkeypatch):
+    """Clusters of varied length, a third of the rows in one of them: what the
+    sample promises a query can lie outside the leaves it visits first."""
+    monkeypatch.setattr(nearest, "LEAF_ROWS", 60)
+    random = np.random.default_rng(6)
+    centres = random.normal(size=(40, 16))
+    cluster = np.where(random.random(6000) < 1 / 3, 0, random.integers(0, 40, 6000))
+    matrix = (centres[cluster] + random.normal(0, 0.3, (6000, 16))) * random.lognormal(0, 0.7, (6000, 1))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(matrix)], "vec_id long, embedding array<double>")
+    found = nearest.search(vectors, F.col("vec_id") % 10 == 0).toPandas()
+    assert set(found.query_id) == set(range(0, 6000, 10))
+    assert all(sorted(own) == list(range(1, 21)) for _, own in found.groupby("query_id")["rank"])
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = {"https://A.example.com/en/1?x#y": "example.com/en/", "http://www.example.com/en/": "www.example.com/en/",
             "http://example.com/english": "com/", "http://example.com": None, "http://b.net/fr/?q=://": "net/fr/",
