@@ -1,17 +1,19 @@
 """Score texts with a log-bilinear language model.
 
-The model predicts the next word's class from the vectors of the words before
-it: their weighted sum is compared with every class's output vector by a
-matrix product, and a softmax gives normalised probabilities.  The classes are
-the most frequent words, the end of a text, and one class for all other words,
-whose probability is shared out by smoothed counts.  So each text's
-probability is a proper one over all words, known or not.
+The model predicts the next word from the vectors of the words before it in
+two steps: their weighted sum is compared with every class's output vector by a
+matrix product, and then with those of the words in the class; a softmax each
+gives normalised probabilities.  The most frequent words are classes of their
+own, further words share classes with words about as frequent, and one class is
+for rare words, whose probability is shared out by smoothed counts.  So each
+text's probability is a proper one over all words, known or not.
 
 Training uses noise-contrastive estimation in numpy on every training text:
 each task trains from the same start on its own texts, and the parameters are
 averaged, weighted by words, in each round.  Word counts cover all training
-texts.  Only words that make up a fixed share of all words are broadcast, which
-bounds their number; the rest are looked up by a join.
+texts.  Words that make up a fixed share of all words are broadcast, which
+bounds their number, and have vectors of their own; the rest are the rare ones,
+whose counts are looked up by a join.
 """
 
 from __future__ import annotations
@@ -34,49 +36,81 @@ CONTEXT = 4
 END = np.uint64(0)
 # Words held by a task before they are counted or trained on.
 HELD_WORDS = 1 << 21
+# Words drawn from a word's class to learn it by.
+CLASS_NOISE = 3
+# Where Adagrad's sums start for words within classes: lower than for classes,
+# so that the few changes of a less frequent word count for more.
+WORD_START = 1e-6
+# Parameters in a row of the shuffle that averages them.
+BLOCK = 1 << 14
 
 
 @dataclass
 class Lexicon:
-    """Frequent words, ordered by hash, with their counts and classes; the
-    number of words and of different words in all training texts."""
+    """Frequent words, ordered by hash, with their counts and numbers; the
+    number of words and of different words in all training texts.
+
+    Words are numbered by frequency, and the number after the last stands for
+    all rare words.  Class ``c`` has the numbers from ``starts[c]`` to
+    ``starts[c + 1]``; ``number_counts`` are the occurrences of each number.
+    """
 
     words: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    numbers: np.ndarray
     total: int
     different: int
-    class_counts: np.ndarray
+    starts: np.ndarray
+    number_counts: np.ndarray
+
+    def __post_init__(self):
+        self.sizes = np.diff(self.starts)
+        self.class_of = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.class_counts = np.add.reduceat(self.number_counts, self.starts[:-1])
+        self.sums = np.concatenate([[0], np.cumsum(self.number_counts + 1)])
 
     def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts (0: not a frequent word) and classes."""
-        other = len(self.class_counts) - 1
-        if not len(self.words):
-            return np.zeros(len(words), np.int64), np.full(len(words), other)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        """Counts (0: not a frequent word) and numbers."""
+        other = len(self.words)
+        if not other:
+            return np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        at = np.minimum(np.searchsorted(self.words, words), other - 1)
         known = self.words[at] == words
-        return np.where(known, self.counts[at], 0), np.where(known, self.classes[at], other)
+        return np.where(known, self.counts[at], 0), np.where(known, self.numbers[at], other)
+
+    def shares(self) -> np.ndarray:
+        """The share of each number in its class."""
+        return (self.number_counts + 1) / (self.class_counts + self.sizes)[self.class_of]
+
+    def draw(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Numbers from each of the ``classes``, by their shares."""
+        low, high = self.sums[self.starts[classes]], self.sums[self.starts[classes + 1]]
+        return np.searchsorted(self.sums, random.integers(low[:, None], high[:, None], (len(classes), CLASS_NOISE)), "right") - 1
 
 
 @dataclass
 class Model:
-    """Input vectors (one more for the start of a text), the weights of each
-    place before the word, output vectors and biases of the classes."""
+    """Input vectors of the words (one more for the start of a text), the weights
+    of each place before the word, output vectors and biases of the classes and
+    of the words within them."""
 
     inputs: np.ndarray
     places: np.ndarray
     outputs: np.ndarray
     biases: np.ndarray
+    word_outputs: np.ndarray
+    word_biases: np.ndarray
 
     @classmethod
     def fresh(cls, lexicon: Lexicon, size: int) -> Model:
-        random, classes = np.random.default_rng(11), len(lexicon.class_counts)
-        inputs, outputs = (random.normal(0, 0.1, (n, size)).astype(np.float32) for n in (classes + 1, classes))
+        random, numbers = np.random.default_rng(11), len(lexicon.number_counts)
+        inputs, outputs = (random.normal(0, 0.1, (n, size)).astype(np.float32) for n in (numbers + 1, len(lexicon.sizes)))
         return cls(inputs, np.full((CONTEXT, size), 1 / CONTEXT, np.float32), outputs,
-                   np.log(noise_shares(lexicon)).astype(np.float32))
+                   np.log(noise_shares(lexicon)).astype(np.float32),
+                   np.zeros((numbers, size), np.float32), np.log(lexicon.shares()).astype(np.float32))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.inputs, self.places, self.outputs, self.biases]
+        return [self.inputs, self.places, self.outputs, self.biases, self.word_outputs, self.word_biases]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.parts()])
@@ -89,19 +123,31 @@ class Model:
     def predicted(self, before: np.ndarray) -> np.ndarray:
         return sum(self.inputs[before[:, k]] * self.places[k] for k in range(CONTEXT))
 
-    def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Natural logarithms of the probability of each next class."""
-        found = np.empty(len(classes))
+    def log_probabilities(self, before: np.ndarray, numbers: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+        """Natural logarithms of the probability of each next number."""
+        found, classes = np.empty(len(numbers)), lexicon.class_of[numbers]
         # Batches whose scores stay in the processor's cache.
-        for at in range(0, len(classes), 256):
-            scores = self.predicted(before[at:at + 256]) @ self.outputs.T
-            scores += self.biases
-            scores -= scores.max(axis=1, keepdims=True)
-            chosen = scores[np.arange(len(scores)), classes[at:at + 256]].astype(float)
-            found[at:at + 256] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+        for at in range(0, len(numbers), 256):
+            found[at:at + 256] = _log_softmax(self.predicted(before[at:at + 256]), self.outputs, self.biases, classes[at:at + 256])
+        shared = np.flatnonzero(lexicon.sizes[classes] > 1)
+        shared = shared[np.argsort(classes[shared], kind="stable")]
+        for own in np.split(shared, np.flatnonzero(np.diff(classes[shared])) + 1) if len(shared) else ():
+            start, end = lexicon.starts[classes[own[0]]:][:2]
+            for at in range(0, len(own), 256):
+                part = own[at:at + 256]
+                found[part] += _log_softmax(self.predicted(before[part]), self.word_outputs[start:end],
+                                            self.word_biases[start:end], numbers[part] - start)
         return found
 
 
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    scores = predicted @ outputs.T
+    scores += biases
+    scores -= scores.max(axis=1, keepdims=True)
+    found = scores[np.arange(len(scores)), chosen].astype(float)
+    return found - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+
 def noise_shares(lexicon: Lexicon) -> np.ndarray:
     return (lexicon.class_counts + 1) / (lexicon.class_counts + 1).sum()
 
@@ -113,10 +159,10 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield words.first, words.bounds + np.arange(len(words.bounds)), np.insert(words.hashes, words.bounds[1:], END)
 
 
-def _before(classes: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
-    """The classes before each token, nearest first; ``start`` before a text."""
-    place = np.arange(len(classes)) - np.repeat(bounds[:-1], np.diff(bounds))
-    return np.stack([np.where(place >= k, np.roll(classes, k), start) for k in range(1, CONTEXT + 1)], axis=1)
+def _before(numbers: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The numbers before each token, nearest first; ``start`` before a text."""
+    place = np.arange(len(numbers)) - np.repeat(bounds[:-1], np.diff(bounds))
+    return np.stack([np.where(place >= k, np.roll(numbers, k), start) for k in range(1, CONTEXT + 1)], axis=1)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -142,30 +188,34 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def lexicon_of(counts: DataFrame, classes: int) -> Lexicon:
-    """The words that are broadcast; the ``classes`` most frequent of them and
-    the end have a class of their own."""
+    """The words that are broadcast; the ``classes`` most frequent of them have a
+    class of their own, and the others form classes as large as their number."""
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= total / BROADCAST_WORDS).toArrow()
     words, n = frequent["word"].to_numpy().astype(np.int64).view(np.uint64), frequent["n"].to_numpy().astype(np.int64)
     order = np.argsort(words)
     words, n = words[order], n[order]
-    top = np.lexsort((words, -n))[:classes]
-    numbers = np.full(len(words), len(top))
-    numbers[top] = np.arange(len(top))
-    return Lexicon(words, n, numbers, total, different, np.append(n[top], total - n[top].sum()))
+    ranked = np.lexsort((words, -n))
+    numbers = np.empty(len(words), np.int64)
+    numbers[ranked] = np.arange(len(words))
+    single = min(classes, len(words))
+    step = max(1, int(np.ceil(np.sqrt(len(words) - single))))
+    starts = np.concatenate([np.arange(single), np.arange(single, len(words), step), [len(words), len(words) + 1]])
+    return Lexicon(words, n, numbers, total, different, starts, np.append(n[ranked], total - n.sum()))
 
 
 def train(docs: DataFrame, lexicon: Lexicon, size: int = 24, rounds: int = 1) -> Model:
     """Train on all ``docs``, averaging the tasks' parameters after each round."""
-    spark, model = docs.sparkSession, Model.fresh(lexicon, size)
+    context, model = docs.sparkSession.sparkContext, Model.fresh(lexicon, size)
+    # Tasks so large that their parameters take less room than their texts.
+    tasks = max(context.defaultParallelism, lexicon.total // (64 * len(lexicon.number_counts)))
     for number in range(rounds):
-        shared = spark.sparkContext.broadcast((lexicon, model))
-        trained = (docs.select("text").mapInArrow(_train_task(shared, 0.1 / (1 + number)), "place int, value double, words double")
-                   .groupBy("place").agg((F.sum("value") / F.sum("words")).alias("value")).toArrow())
+        shared = context.broadcast((lexicon, model))
+        trained = (docs.select("text").coalesce(tasks)
+                   .mapInArrow(_train_task(shared, 0.1 / (1 + number)), "block int, value binary, words double")
+                   .repartition("block").mapInArrow(_average, "block int, value binary").toArrow().sort_by("block"))
         if trained.num_rows:
-            flat = np.empty(trained.num_rows)
-            flat[trained["place"].to_numpy()] = trained["value"].to_numpy()
-            model = model.with_values(flat)
+            model = model.with_values(np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in trained["value"]]))
     return model
 
 
@@ -173,66 +223,86 @@ def _train_task(shared, rate: float) -> Callable:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, model = shared.value
         model = model.with_values(model.flat())
-        learner, words = Learner(model, noise_shares(lexicon), rate, TaskContext.get().partitionId()), 0
+        learner, words = Learner(model, lexicon, rate, TaskContext.get().partitionId()), 0
         for batch in batches:
             for _, bounds, tokens in _tokens(batch.column(0)):
-                _, classes = lexicon.find(tokens)
-                learner.learn(_before(classes, bounds, len(lexicon.class_counts)), classes)
+                _, numbers = lexicon.find(tokens)
+                learner.learn(_before(numbers, bounds, len(lexicon.number_counts)), numbers)
                 words += len(tokens)
         if words:
-            flat = model.flat().astype(float)
-            yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(flat)), pa.int32()),
-                                              "value": flat * words, "words": np.full(len(flat), float(words))})
+            flat = model.flat()
+            blocks = [flat[at:at + BLOCK].tobytes() for at in range(0, len(flat), BLOCK)]
+            yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "value": blocks,
+                                              "words": np.full(len(blocks), float(words))})
 
     return task
 
 
-class Learner:
-    """Noise-contrastive estimation with Adagrad: the model learns to tell each
-    next class from noise drawn by the classes' shares."""
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each block of parameters, weighted by words."""
+    sums, words = {}, {}
+    for batch in batches:
+        for block, value, n in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            sums[block] = sums.get(block, 0) + n * np.frombuffer(value, np.float32).astype(float)
+            words[block] = words.get(block, 0) + n
+    if sums:
+        yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int32()),
+                                          "value": [(x / words[k]).astype(np.float32).tobytes() for k, x in sums.items()]})
 
-    def __init__(self, model: Model, shares: np.ndarray, rate: float, seed: int, noise: int = 64):
-        self.model, self.shares, self.rate, self.noise = model, shares, rate, noise
-        self.random = np.random.default_rng(seed)
-        self.seen = [np.full(x.shape, 1e-4, np.float32) for x in model.parts()]
-        self.offsets = np.log(noise * shares).astype(np.float32)
 
-    def learn(self, before: np.ndarray, classes: np.ndarray, batch: int = 2048) -> None:
-        order = self.random.permutation(len(classes))
+class Learner:
+    """Noise-contrastive estimation with Adagrad: the model learns to tell each
+    next class from noise drawn by the classes' shares, and each word from
+    others of its class."""
+
+    def __init__(self, model: Model, lexicon: Lexicon, rate: float, seed: int, noise: int = 64):
+        self.model, self.lexicon, self.rate, self.noise = model, lexicon, rate, noise
+        self.random, self.shares = np.random.default_rng(seed), noise_shares(lexicon)
+        self.seen = [np.full(x.shape, start, np.float32)
+                     for x, start in zip(model.parts(), (1e-4, 1e-4, 1e-4, 1e-4, WORD_START, WORD_START), strict=True)]
+        self.offsets = np.log(noise * self.shares).astype(np.float32)
+        self.word_offsets = np.log(CLASS_NOISE * lexicon.shares()).astype(np.float32)
+
+    def learn(self, before: np.ndarray, numbers: np.ndarray, batch: int = 2048) -> None:
+        order = self.random.permutation(len(numbers))
         for at in range(0, len(order), batch):
-            self._step(before[order[at:at + batch]], classes[order[at:at + batch]])
+            self._step(before[order[at:at + batch]], numbers[order[at:at + batch]])
 
-    def _step(self, before: np.ndarray, classes: np.ndarray) -> None:
-        model, n = self.model, len(classes)
+    def _step(self, before: np.ndarray, numbers: np.ndarray) -> None:
+        model, n, classes = self.model, len(numbers), self.lexicon.class_of[numbers]
         noise = self.random.choice(len(self.shares), self.noise, p=self.shares)
         predicted = model.predicted(before)
         real = (predicted * model.outputs[classes]).sum(axis=1) + model.biases[classes] - self.offsets[classes]
         false = predicted @ model.outputs[noise].T + model.biases[noise] - self.offsets[noise]
         real, false = 1 / (1 + np.exp(-real)) - 1, 1 / (1 + np.exp(-false))
         towards = real[:, None] * model.outputs[classes] + false @ model.outputs[noise]
-        outputs, biases = np.zeros_like(model.outputs), np.zeros_like(model.biases)
-        inputs, places = np.zeros_like(model.inputs), np.zeros_like(model.places)
-        _add_rows(outputs, classes, real[:, None] * predicted)
-        np.add.at(outputs, noise, false.T @ predicted)
-        biases += np.bincount(classes, real, len(biases))
-        np.add.at(biases, noise, false.sum(axis=0))
-        for k in range(CONTEXT):
-            sums = np.zeros_like(inputs)
-            _add_rows(sums, before[:, k], towards)
-            inputs += sums * model.places[k]
-            places[k] = (sums * model.inputs).sum(axis=0)
-        for value, seen, change in zip(model.parts(), self.seen, (inputs, places, outputs, biases), strict=True):
-            change /= n
-            seen += change ** 2
-            value -= self.rate * change / np.sqrt(seen)
-
-
-def _add_rows(to: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """``to[at] += rows``, with the sums of repeated places."""
-    order = np.argsort(at.astype(np.int16), kind="stable") if len(to) < 2**15 else np.argsort(at, kind="stable")
-    at = at[order]
-    firsts = np.flatnonzero(np.diff(at, prepend=-1))
-    to[at[firsts]] += np.add.reduceat(rows[order], firsts, axis=0)
+        # The word itself and others of its class.
+        inner = np.flatnonzero(self.lexicon.sizes[classes] > 1)
+        words = np.column_stack([numbers[inner], self.lexicon.draw(classes[inner], self.random)])
+        vectors, own = model.word_outputs[words], predicted[inner]
+        errors = 1 / (1 + np.exp(self.word_offsets[words] - model.word_biases[words] - (vectors @ own[:, :, None])[:, :, 0]))
+        errors[:, 0] -= 1
+        towards[inner] += (errors[:, None] @ vectors)[:, 0]
+        places = np.stack([(towards * model.inputs[before[:, k]]).sum(axis=0) for k in range(CONTEXT)])
+        inputs = np.concatenate([towards * model.places[k] for k in range(CONTEXT)])
+        self._descend([0], before.T.ravel(), [inputs], n)
+        self._descend([1], np.arange(CONTEXT), [places], n)
+        self._descend([2, 3], np.append(classes, noise), [np.concatenate([real[:, None] * predicted, false.T @ predicted]),
+                                                          np.append(real, false.sum(axis=0))], n)
+        if len(inner):
+            self._descend([4, 5], words.ravel(), [(errors[:, :, None] * own[:, None]).reshape(-1, own.shape[1]), errors.ravel()], n)
+
+    def _descend(self, parts: list[int], at: np.ndarray, changes: list[np.ndarray], n: int) -> None:
+        """Change the rows ``at`` of some parts of the model; repeated rows add up."""
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        firsts = np.flatnonzero(np.diff(at, prepend=-1))
+        at = at[firsts]
+        for part, change in zip(parts, changes, strict=True):
+            change = np.add.reduceat(change[order], firsts, axis=0) / n
+            seen = self.seen[part][at] + change ** 2
+            self.seen[part][at] = seen
+            self.model.parts()[part][at] -= self.rate * change / np.sqrt(seen)
 
 
 def score(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, model: Model) -> DataFrame:
@@ -267,16 +337,16 @@ def score(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, model: Model) ->
 def _score_task(shared) -> Callable:
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon, model = shared.value
-        other = len(lexicon.class_counts) - 1
+        other = len(lexicon.words)
         # Counts and different words of the last class, and one for the unknown.
-        rest = np.log10(lexicon.class_counts[other] + lexicon.different - other + 1)
+        rest = np.log10(lexicon.number_counts[other] + lexicon.different - other + 1)
         for batch in batches:
             columns = [[], [], [], []]
             for _, bounds, tokens in _tokens(batch.column("text")):
-                counts, classes = lexicon.find(tokens)
+                counts, numbers = lexicon.find(tokens)
                 logs = np.log10(counts + 1)
-                chances = model.log_probabilities(_before(classes, bounds, other + 1), classes) / np.log(10)
-                chances += np.where(classes == other, logs - rest, 0)
+                chances = model.log_probabilities(_before(numbers, bounds, other + 1), numbers, lexicon) / np.log(10)
+                chances += np.where(numbers == other, logs - rest, 0)
                 starts = bounds[:-1]
                 for column, values in zip(columns, (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64), logs, chances), strict=True):
                     column.append(np.add.reduceat(values, starts))
