@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sylvan.llm import (decontamination, language_model, nearest, packing, quality, secret_scan, simhash, substring_dedup,
-                        token_counts, url_filter)
+from sylvan.llm import (byte_dedup, collocations, decontamination, filter_audit, language_model, nearest, packing, quality,
+                        secret_scan, simhash, substring_dedup, token_counts, url_filter)
 from sylvan.llm.tokens import default_tokenizer
 from sylvan.session import scratch_path
 
@@ -101,3 +101,19 @@ def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents and tokens by source and language, with and without copies."""
     return token_counts.corpus_totals(_table(spark, data_dir, "documents"), default_tokenizer(), "word_bpe_49k",
                                       scratch_path(spark, "token-ledger"), scratch_path(spark, "copies-ledger"))
+
+
+def collocated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in all 120 orders."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 100-byte strings that start earlier."""
+    return (byte_dedup.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

@@ -124,3 +124,13 @@ def window_starts(bounds: np.ndarray, size: int) -> np.ndarray:
     counts = np.maximum(np.diff(bounds) - size + 1, 0)
     firsts = np.repeat(bounds[:-1] - (np.cumsum(counts) - counts), counts)
     return firsts + np.arange(counts.sum())
+
+
+def row_chunks(offsets: np.ndarray, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and end of runs of rows with at most ``size`` bytes, or of one
+    longer row; ``offsets`` are those of :func:`text_buffer`."""
+    row = 0
+    while row < len(offsets) - 1:
+        stop = max(int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1, row + 1)
+        yield row, stop
+        row = stop
