@@ -24,6 +24,7 @@ Hashes only decide what is compared; windows count as equal by their bytes.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -47,7 +48,7 @@ HELD_SLICES = 1 << 16
 CUT_ROWS = 256
 
 _VALUES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
-SLICE = "key long, doc_id long, start int, windows int, text binary"
+SLICE = "key long, doc_id long, start int, version long, windows int, text binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -59,10 +60,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text is empty.  A row without ``doc_id`` has no place in the order: it
     keeps all its bytes and removes none elsewhere.  Repeated rows of one
-    ``doc_id`` do not remove each other, while each loses what starts earlier in any
-    of them.  Other columns are ignored.
+    ``doc_id`` do not remove each other; if their texts differ, each loses what starts
+    earlier in any of them, and one keeps what starts at the same byte.  Other columns
+    are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
     named = docs.where(F.col("doc_id").isNotNull())
     owners = named.mapInArrow(_owners(length), "gram long, doc_id long, place long")
     often = owners.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
@@ -70,9 +72,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
               .select("doc_id", F.when(F.col("n") > CROWD, -F.col("place")).otherwise(F.col("place")).alias("place"))
               .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
     runs = (named.join(places.hint("shuffle_hash"), "doc_id").mapInArrow(_slices(length), SLICE)
-            .repartition("key").sortWithinPartitions("key").mapInArrow(_repeats(length), "doc_id long, run long")
-            .groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
-    none = F.lit(None).cast("array<long>").alias("runs")
+            .repartition("key").sortWithinPartitions("key").mapInArrow(_repeats(length), "doc_id long, version long, run long")
+            .groupBy("doc_id").agg(F.collect_list(F.struct("version", "run")).alias("runs")))
+    none = F.lit(None).cast("array<struct<version: long, run: long>>")
     return (named.join(runs.hint("shuffle_hash"), "doc_id", "left")
             .unionByName(docs.where(F.col("doc_id").isNull()).withColumn("runs", none))
             .mapInArrow(_cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
@@ -143,17 +145,18 @@ def _slices(length: int) -> Callable:
         for batch in batches:
             for doc, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("places"), strict=True):
                 raw = text.as_py().encode()
+                version = zlib.crc32(raw)
                 for key, start, windows in keyed(raw, np.sort(places.values.to_numpy()).tolist()):
                     windows = min(windows, len(raw) - length + 1 - start)
                     if windows < 1:
                         continue
                     piece = raw[start:start + windows + length - 1]
-                    before = earliest.setdefault(piece, (doc, start, key))
-                    if (doc, start) < before[:2]:
-                        earliest[piece] = (doc, start, key)
-                        later.append((*before[:2], windows))
-                    elif (doc, start) > before[:2]:
-                        later.append((doc, start, windows))
+                    place = doc, start, version
+                    before, _ = earliest.setdefault(piece, (place, key))
+                    if place < before:
+                        earliest[piece] = place, key
+                    if place != before:
+                        later.append((*max(place, before), windows))
                 if len(earliest) + len(later) > HELD_SLICES:
                     yield rows(earliest, later)
         yield rows(earliest, later)
@@ -169,14 +172,14 @@ def _slices(length: int) -> Callable:
                     yield xxhash.xxh64_intdigest(raw[last:last - CROWDED_WINDOWS + 1 + length]), first, n
 
     def rows(earliest: dict, later: list) -> pa.RecordBatch:
-        docs, starts, keys = zip(*earliest.values(), strict=True) if earliest else ((), (), ())
-        more, at, windows = zip(*later, strict=True) if later else ((), (), ())
-        texts = list(earliest)
-        batch = pa.RecordBatch.from_pydict({
-            "key": np.array([*keys, *(x * BYTE_STEP % 2**64 for x in more)], np.uint64).view(np.int64),
-            "doc_id": pa.array([*docs, *more], pa.int64()), "start": pa.array([*starts, *at], pa.int32()),
-            "windows": pa.array([*(len(x) - length + 1 for x in texts), *windows], pa.int32()),
-            "text": pa.array([*texts, *[None] * len(later)], pa.binary())})
+        # Rows without text have nothing to meet: any key will do.
+        found = [(key, *place, len(piece) - length + 1, piece) for piece, (place, key) in earliest.items()]
+        found += [(place[1] * BYTE_STEP % 2**64, *place, None) for place in later]
+        columns = list(zip(*found, strict=True)) or [()] * 6
+        batch = pa.RecordBatch.from_arrays(
+            [pa.array(np.array(columns[0], np.uint64).view(np.int64)),
+             *(pa.array(x, kind) for x, kind in zip(columns[1:], (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary()), strict=True))],
+            names=["key", "doc_id", "start", "version", "windows", "text"])
         earliest.clear()
         later.clear()
         return batch
@@ -203,58 +206,66 @@ def _repeats(length: int) -> Callable:
             yield found(pa.Table.from_batches(held))
 
     def found(rows: pa.Table) -> pa.RecordBatch:
-        docs, starts, windows = (rows[x].to_numpy().astype(np.int64) for x in ("doc_id", "start", "windows"))
-        texts = rows["text"].to_pylist()
-        order = np.lexsort((starts, docs)).tolist()
-        places, earliest, later = list(zip(docs.tolist(), starts.tolist(), strict=True)), {}, []
-        for i in order:
-            if texts[i] is None or places[earliest.setdefault(texts[i], i)] < places[i]:
+        places = np.stack([rows[x].to_numpy().astype(np.int64) for x in ("doc_id", "version", "start")])
+        windows, texts = rows["windows"].to_numpy().astype(np.int64), rows["text"].to_pylist()
+        # By document, start and version.
+        number = np.empty(len(texts), np.int64)
+        order = np.lexsort(places[[1, 2, 0]])
+        number[order] = np.cumsum(np.append(False, np.diff(places[:, order]).any(axis=0)))[:len(texts)]
+        earliest, later = {}, []
+        for i, n in zip(order.tolist(), number[order].tolist(), strict=True):
+            if texts[i] is None or number[earliest.setdefault(texts[i], i)] < n:
                 later.append(i)
         later = np.array(later, np.int64)
-        repeated = [(docs[later], starts[later], windows[later])]
+        repeated = [(places[:, later], windows[later])]
         # Only a key with different slices needs sorting.
         slices = np.sort(np.fromiter(earliest.values(), np.int64, len(earliest)))
         keys = rows["key"].to_numpy()[slices]
         same = keys[1:] == keys[:-1]
-        slices = slices[np.append(same, False) | np.append(False, same)] if len(slices) else slices
+        slices = slices[(np.append(same, False) | np.append(False, same))[:len(slices)]]
         if len(slices):
-            repeated.append(compared([texts[i] for i in slices], docs[slices], starts[slices], windows[slices]))
-        return _runs(*map(np.concatenate, zip(*repeated, strict=True)))
+            repeated.append(compared([texts[i] for i in slices], places[:, slices], windows[slices]))
+        places, windows = zip(*repeated, strict=True)
+        return _runs(np.concatenate(places, axis=1), np.concatenate(windows))
 
-    def compared(texts: list[bytes], docs: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
+    def compared(texts: list[bytes], places: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Single windows that an earlier slice has as well."""
         own = np.repeat(np.arange(len(texts)), windows)
         step = np.arange(len(own)) - np.repeat(np.cumsum(windows) - windows, windows)
         at = np.cumsum(windows + length - 1) - (windows + length - 1)
         order, new = sort_suffixes(np.frombuffer(b"".join(texts), np.uint8), at[own] + step, length)
-        doc, start, group = docs[own][order], (starts[own] + step)[order], np.cumsum(new)
-        order = np.lexsort((start, doc, group))
-        doc, start = doc[order], start[order]
-        first = np.flatnonzero(new)[group - 1]
-        later = (doc != doc[first]) | (start != start[first])
-        return doc[later], start[later], np.ones(int(later.sum()), np.int64)
+        places = places[:, own]
+        places[2] += step
+        places, group = places[:, order], np.cumsum(new)
+        places = places[:, np.lexsort((*places[[1, 2, 0]], group))]
+        later = (places != places[:, np.flatnonzero(new)[group - 1]]).any(axis=0)
+        return places[:, later], np.ones(int(later.sum()), np.int64)
 
     return repeats
 
 
-def _runs(docs: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
+def _runs(places: np.ndarray, windows: np.ndarray) -> pa.RecordBatch:
     """Join what touches; a run has its start above its end's 32 bits."""
-    order = np.lexsort((starts, docs))
-    docs, starts, ends = docs[order], starts[order], (starts + windows)[order]
-    new = np.append(True, (docs[1:] != docs[:-1]) | (starts[1:] > ends[:-1]))[:len(docs)]
+    order = np.lexsort(places[::-1])
+    (docs, versions, starts), ends = places[:, order], (places[2] + windows)[order]
+    new = np.append(True, (docs[1:] != docs[:-1]) | (versions[1:] != versions[:-1]) | (starts[1:] > ends[:-1]))[:len(docs)]
     first = np.flatnonzero(new)
     ends = np.maximum.reduceat(ends, first) if len(first) else ends
-    return pa.RecordBatch.from_pydict({"doc_id": docs[first], "run": (starts[first] << 32) + ends})
+    return pa.RecordBatch.from_pydict({"doc_id": docs[first], "version": versions[first], "run": (starts[first] << 32) + ends})
 
 
 def _cut(length: int) -> Callable:
     """Drop the bytes covered by the runs of window starts beside each text."""
+    def own_runs(raw: bytes, runs: pa.StructArray) -> list[int]:
+        versions, found = (x.to_numpy() for x in runs.flatten())
+        return np.sort(found[versions == zlib.crc32(raw)]).tolist()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(at, CUT_ROWS) for whole in batches for at in range(0, whole.num_rows, CUT_ROWS)):
             columns = [[], [], [], []]
             for text, runs in zip(batch.column("text"), batch.column("runs"), strict=True):
                 raw, kept, spans, end = (text.as_py() or "").encode(), [], 0, 0
-                for run in np.sort(runs.values.to_numpy()).tolist() if runs.is_valid else ():
+                for run in own_runs(raw, runs.values) if runs.is_valid else ():
                     start, stop = run >> 32, min((run & 0xFFFFFFFF) + length - 1, len(raw))
                     if start > end or not spans:
                         kept.append(raw[end:start])

@@ -44,7 +44,8 @@ _MARK = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _APART = _MARK | (_BYTES == 32) | (_BYTES == 9)
 _LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
-RELATION = "block long, places array<int>, numbers array<int>, groups array<struct<{}, n: long>>"
+# Places are held as the gaps between them, which are short and compress well.
+RELATION = "block long, gaps array<int>, numbers array<int>, groups array<struct<{}, n: int>>"
 WORD_KEYS, PHRASE_KEYS = ["lang", "word"], ["first", "second"]
 
 
@@ -64,16 +65,16 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     bytes, and an empty table gives no rows.  Other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = _persisted(texts.mapInArrow(_word_places, RELATION.format("lang: string, word: string")))
-    totals = _groups(relation).groupBy("lang").agg(F.sum("n").alias("n"))
+    relation = _persisted(texts.mapInArrow(_word_places, RELATION.format("lang: string, word: string")), "places")
+    totals = cut_lineage(_groups(relation).groupBy("lang").agg(F.sum("n").alias("n")))
     frequent = _frequent(relation, WORD_KEYS, least)
     phrases = [_first_places(frequent).select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"),
                                               F.array("a").alias("heads"), F.array("a").alias("tails"))]
     found = []
     for _ in range(longest - 1):
-        relation = _persisted(relation.select("block", "places", "numbers").groupBy("block")
+        relation = _persisted(relation.select("block", "gaps", "numbers").groupBy("block")
                               .cogroup(frequent.select("block", "number", "id").groupBy("block"))
-                              .applyInArrow(_longer_places, RELATION.format("first: long, second: long")))
+                              .applyInArrow(_longer_places, RELATION.format("first: long, second: long")), "places")
         frequent = _frequent(relation, PHRASE_KEYS, least)
         longer = _first_places(frequent).select("id", "a", *PHRASE_KEYS)
         if len(phrases) > 1:
@@ -82,8 +83,8 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     return _ranked(reduce(DataFrame.unionByName, [*found, phrases[-1]]), totals, top)
 
 
-def _persisted(relation: DataFrame) -> DataFrame:
-    path = scratch_path(relation.sparkSession, "occurrences")
+def _persisted(relation: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(relation.sparkSession, name)
     relation.write.parquet(path)
     return relation.sparkSession.read.parquet(path)
 
@@ -99,8 +100,10 @@ def _frequent(relation: DataFrame, keys: list[str], least: int) -> DataFrame:
     same = Window.partitionBy(*keys)
     groups = _groups(relation).select((F.shiftleft("block", NUMBER_BITS) + F.col("number")).alias("place"), *keys, "n")
     counted = (groups.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("place").over(same))
-               .where(F.col("a") >= least).drop("n"))
-    return cut_lineage(counted).withColumns({
+               .where(F.col("a") >= least))
+    # Only a phrase's first row needs to say which one it is.
+    slim = counted.select("place", "id", "a", *(F.when(F.col("place") == F.col("id"), F.col(x)).alias(x) for x in keys))
+    return _persisted(slim, "phrases").withColumns({
         "block": F.shiftright("place", NUMBER_BITS), "number": F.col("place").bitwiseAND((1 << NUMBER_BITS) - 1).cast("int")})
 
 
@@ -156,8 +159,8 @@ def _row(block: int, places: np.ndarray, numbers: np.ndarray, groups: dict[str,
         return pa.ListArray.from_arrays([0, len(values)], values)
 
     return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), one(pa.array(places, pa.int32())), one(pa.array(numbers, pa.int32())),
-         one(pa.StructArray.from_arrays(list(groups.values()), names=list(groups)))], names=["block", "places", "numbers", "groups"])
+        [pa.array([block], pa.int64()), one(pa.array(np.diff(places, prepend=0), pa.int32())), one(pa.array(numbers, pa.int32())),
+         one(pa.StructArray.from_arrays(list(groups.values()), names=list(groups)))], names=["block", "gaps", "numbers", "groups"])
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -190,7 +193,7 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, numbers, counts = np.unique(lang * different + words.indices.to_numpy(), return_inverse=True, return_counts=True)
         return _row(block, np.concatenate(places), numbers, {
             "lang": pa.array(list(langs)).take(pa.array(groups // different)),
-            "word": words.dictionary.take(pa.array(groups % different)), "n": pa.array(counts, pa.int64())})
+            "word": words.dictionary.take(pa.array(groups % different)), "n": pa.array(counts, pa.int32())})
 
     for batch in batches:
         lang = np.array([langs.setdefault(x, len(langs)) for x in batch.column("lang").to_pylist()], np.int64)
@@ -214,7 +217,8 @@ def _longer_places(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     block = -1
     if relation.num_rows and frequent.num_rows:
         block = relation["block"][0].as_py()
-        places, numbers = (relation[x].chunk(0).flatten().to_numpy() for x in ("places", "numbers"))
+        gaps, numbers = (relation[x].chunk(0).flatten().to_numpy() for x in ("gaps", "numbers"))
+        places = np.cumsum(gaps)
         ids = np.full(numbers.max(initial=0) + 1, -1)
         ids[frequent["number"].to_numpy()] = frequent["id"].to_numpy()
         often = ids[numbers] >= 0
@@ -222,5 +226,5 @@ def _longer_places(relation: pa.Table, frequent: pa.Table) -> pa.Table:
     begin = np.flatnonzero(np.diff(places) == 1)
     pairs, own, counts = np.unique((numbers[begin].astype(np.int64) << 32) + numbers[begin + 1], return_inverse=True, return_counts=True)
     row = _row(block, places[begin], own, {
-        "first": pa.array(ids[pairs >> 32]), "second": pa.array(ids[pairs & 0xFFFFFFFF]), "n": pa.array(counts, pa.int64())})
+        "first": pa.array(ids[pairs >> 32]), "second": pa.array(ids[pairs & 0xFFFFFFFF]), "n": pa.array(counts, pa.int32())})
     return pa.Table.from_batches([row.slice(0, int(len(begin) > 0))])
