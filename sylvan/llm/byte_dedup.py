@@ -40,8 +40,9 @@ GRAM = 32
 # Bytes hashed at a time, at most 2**20: a place in them has to fit in 20 bits.
 CHUNK = 1 << 20
 _PLACE = np.uint64(CHUNK - 1)
-# A gram with more places than this has its slices cut into windows at most this far apart.
-CROWD, CROWDED_WINDOWS = 2000, 8
+# A gram with more places than a task should sort at once (about 10 MB of slices)
+# has its slices cut into windows that start at most so far apart.
+CROWD, CROWDED_WINDOWS = 50_000, 8
 # Slices held by a task before they are sent on or sorted.
 HELD_SLICES = 1 << 16
 # Texts cut at a time.
