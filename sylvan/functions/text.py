@@ -40,3 +40,16 @@ def normalize_spacing(text: Column, fill: str = "\t") -> Column:
 def utf8(binary: Column) -> Column:
     """Bytes decoded as UTF-8 text (null stays null)."""
     return binary.cast("string")
+
+
+def plain_number(value: Column) -> Column:
+    """The digits of a double without an exponent: ``5.0E-4`` is ``0.0005``."""
+    text = value.cast("string")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)\z", 1).try_cast("int")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*\z", ""), r"[-.]", "")
+    whole = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), "0")
+    large = F.concat(F.substring(whole, F.lit(1), exponent + 1), F.lit("."),
+                     F.when(F.length(whole) > exponent + 1, F.substring(whole, exponent + 2, F.length(whole))).otherwise("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), F.regexp_replace(digits, r"(?<=.)0\z", ""))
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(exponent.isNull(), text).otherwise(plain)

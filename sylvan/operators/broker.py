@@ -44,21 +44,48 @@ def parse_readings(records: DataFrame, schema: str | None = None) -> DataFrame:
 
     Adds ``id``, ``name`` (JSON values as text, null when missing) and
     ``bad`` (the value is null or not one complete JSON object).  Extra
-    fields are ignored; a numeric ``id`` keeps its digits.  Works on batch
-    and streaming DataFrames.
+    fields are ignored; a number keeps its digits as they are written, those
+    within a nested value too.  Works on batch and streaming DataFrames.
     """
     schema = schema or reading_schema()
     inner = schema[len("STRUCT<"):-1] if schema.upper().startswith("STRUCT<") else schema
     text = utf8(F.col("value"))
-    # Read as the only element of an array, so that anything after the object,
-    # a second one included, makes the message bad.
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{inner}>>",
+    # Read as the first element of an array that ends with a mark of the message's
+    # own.  Anything after the object keeps the mark from being the second element.
+    mark = F.sha2(F.col("value"), 256)
+    listed = F.from_json(F.concat(F.lit("["), _with_quoted_numbers(text), F.lit(f',{{"{END_FIELD}":"'), mark, F.lit('"}]')),
+                         f"ARRAY<STRUCT<{inner}, {END_FIELD}: STRING>>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
+    parsed = F.when((F.size(listed) == 2) & (F.get(listed, F.lit(1))[END_FIELD] == mark), F.get(listed, F.lit(0)))
     object_like = F.regexp_like(text, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
     bad = text.isNull() | parsed.isNull() | ~object_like
     fields = [f.split(":")[0].split()[0].strip("`") for f in inner.split(",")]
-    return records.select("*", *[parsed[f].alias(f) for f in fields], bad.alias("bad"))
+    return records.select("*", *[_with_plain_numbers(parsed[f]).alias(f) for f in fields], bad.alias("bad"))
+
+
+END_FIELD = "_end_of_message"
+# Set before the digits of a number while it is quoted: a code point that is
+# reserved for use inside a program and stands for no character.
+NUMBER_MARK = "\ufdd0"
+NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _with_quoted_numbers(text: Column) -> Column:
+    """JSON text with every number as a marked string, which no parser rounds.
+
+    Each match takes all strings and other characters up to the next number, so
+    digits within strings stay; it begins where the last one ended.  What no value
+    can be, such as ``01`` or a number before a colon, stays broken.
+    """
+    before = r'\G((?:"(?:[^"\\]|\\.)*+"|[^"0-9-])*+)'
+    return F.regexp_replace(text, before + f"({NUMBER})(?![0-9A-Za-z_.+-]|\\s*+:)", f'$1"{NUMBER_MARK}$2"')
+
+
+def _with_plain_numbers(value: Column) -> Column:
+    """A field's value without the marks: the field's own number, or numbers
+    inside a nested value."""
+    nested = F.regexp_replace(value, f'"{NUMBER_MARK}({NUMBER})"', "$1")
+    return F.regexp_replace(nested, rf"\A{NUMBER_MARK}({NUMBER})\z", "$1")
 
 
 def key_activity(records: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sylvan.session import cut_lineage
+
 DEFAULT_BLOCK = 1 << 16
 
 
@@ -79,3 +81,22 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order_col: str, value
     blocks = blocks.withColumn("_prev", F.max("_bmax").over(earlier))
     d = d.join(blocks.drop("_bmax"), [*keys, "_blk"])
     return d.withColumn(out, F.greatest("_prev", "_lmax")).drop("_blk", "_v", "_lmax", "_prev")
+
+
+def dense_ranks(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Each distinct ``value`` of a ``key`` with its ``rank`` from 0 on and the
+    number of ``distinct`` values of the key.
+
+    The distinct pairs are sorted in ranges, so a key with very many values lies
+    in many tasks.  A value's rank is its place within its range plus what the
+    key has in earlier ranges, of which there is one summary row each.
+    """
+    placed = cut_lineage(df.select(key, value).distinct().repartitionByRange(key, value).sortWithinPartitions(key, value)
+                         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    ranges = placed.groupBy(key, "_range").agg(F.min("_row").alias("_first"), F.count("*").alias("_n"))
+    whole = Window.partitionBy(key)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(key, "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+                           F.sum("_n").over(whole).alias("distinct"))
+    return (placed.join(ranges, [key, "_range"])
+            .select(key, value, (F.col("_row") + F.col("_shift")).alias("rank"), "distinct"))

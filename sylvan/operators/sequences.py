@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.operators.scan import running_sum, running_sum_and_min
+from sylvan.operators.scan import dense_ranks, running_sum, running_sum_and_min
 
 
 def frequency_probe(log: DataFrame) -> DataFrame:
@@ -94,36 +94,25 @@ def progression_triples(seqs: DataFrame, ratio: int = 3) -> DataFrame:
             .select("key", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
 
 
-# Order-preserving map of a signed 64-bit value onto an unsigned bit pattern
-# held in a signed long: flip the sign bit.
-_SIGN_BIT = -(1 << 63)
-
-
 def inversion_count(seqs: DataFrame) -> DataFrame:
     """Per key: non-null values, pairs i < j with value_i > value_j, extremes.
 
-    For an inverted pair, look at the highest bit where the two values
-    (order-preservingly mapped to unsigned bit patterns) differ: the earlier
-    value has a 1 there, the later a 0, and both share all higher bits.  So
+    Values are replaced by their ranks among the key's distinct values.  For an
+    inverted pair, look at the highest bit where the two ranks differ: the
+    earlier one has a 1 there, the later a 0, and both share all higher bits.  So
     each row with bit b = 0 adds the number of earlier rows with bit b = 1
-    among rows sharing its bits above b.  Only bits below the highest bit
-    where the key's minimum and maximum differ can vary, so each row is
-    exploded over those bits only, and every count is a blocked running sum.
+    among rows sharing its bits above b.  A row is exploded over as many bits as
+    the largest rank has, the logarithm of the key's distinct values, and every
+    count is a blocked running sum.
     """
     rows = seqs.where(F.col("value").isNotNull()).select("key", "pos", "value")
     stats = rows.groupBy("key").agg(F.count("*").alias("n_values"),
                                     F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-    u = F.col("value").bitwiseXOR(F.lit(_SIGN_BIT))
-    bounds = stats.select("key", F.col("min_value").bitwiseXOR(F.col("max_value")).alias("span"))
-    bits = (rows.join(bounds, "key")
-            .withColumn("_u", u)
-            .withColumn("_hi", _highest_bit(F.col("span")))
-            .where(F.col("_hi") >= 0)
-            .withColumn("b", F.explode(F.sequence(F.lit(0), F.col("_hi")))))
-    bit = F.expr("shiftrightunsigned(_u, b)").bitwiseAND(F.lit(1))
-    # Shifts are taken modulo 64, so the prefix above bit 63 is spelled out.
-    prefix = F.when(F.col("b") == 63, F.lit(0).cast("bigint")).otherwise(F.expr("shiftrightunsigned(_u, b + 1)"))
-    keyed = bits.select("key", "pos", "b", prefix.alias("prefix"), bit.alias("bit"))
+    ranked = rows.join(dense_ranks(rows, "key", "value"), ["key", "value"]).where(F.col("distinct") > 1)
+    highest = F.length(F.bin(F.col("distinct") - 1)) - 1
+    bits = ranked.select("key", "pos", "rank", F.explode(F.sequence(F.lit(0), highest)).alias("b"))
+    keyed = bits.select("key", "pos", "b", F.expr("shiftright(rank, b + 1)").alias("prefix"),
+                        F.expr("shiftright(rank, b)").bitwiseAND(F.lit(1)).alias("bit"))
     ones = running_sum(keyed, ["key", "b", "prefix"], "pos", F.col("bit").cast("bigint"), "ones_upto")
     inv = (ones.where(F.col("bit") == 0)
            .groupBy("key").agg(F.sum("ones_upto").alias("inversions")))
@@ -132,14 +121,3 @@ def inversion_count(seqs: DataFrame) -> DataFrame:
                     F.coalesce("inversions", F.lit(0)).cast("bigint").alias("inversions"),
                     F.col("min_value").cast("bigint").alias("min_value"),
                     F.col("max_value").cast("bigint").alias("max_value")))
-
-
-def _highest_bit(x):
-    """Index of the highest set bit of a long (-1 for zero)."""
-    return F.when(x == 0, F.lit(-1)).otherwise(F.lit(63) - _leading_zeros(x))
-
-
-def _leading_zeros(x):
-    # Spark has no count-leading-zeros; bin() gives the binary digits of a
-    # long (two's complement for negatives), whose length is 64 - clz.
-    return F.lit(64) - F.length(F.bin(x))

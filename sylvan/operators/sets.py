@@ -37,10 +37,10 @@ def segment_overlap(members: DataFrame, segment: str = "segment", member: str =
     every unordered pair of distinct segments (disjoint pairs included).
 
     Each segment's members become 32K-bit bitmaps per bucket; set sizes come
-    from ``bitmap_count``.  A pair's union is the OR of the two bitmaps of
-    each bucket, and the intersection follows as |A| + |B| - |A u B|, which
-    stays right for buckets that only one side holds.  Work per pair is one
-    row per shared or one-sided bucket, never one row per member pair.
+    from ``bitmap_count``.  The buckets are an inverted index: two segments meet
+    only in buckets where both have members, and there the AND of their bitmaps
+    gives the intersection.  Union and difference follow from the sizes.  So a
+    pair without a common bucket costs its one row of the result.
     """
     m = (members.where(F.col(segment).isNotNull() & F.col(member).isNotNull())
          .select(F.col(segment).alias("seg"), F.col(member).alias("m")))
@@ -53,19 +53,19 @@ def segment_overlap(members: DataFrame, segment: str = "segment", member: str =
              .select(F.col("a.seg").alias("segment_a"), F.col("b.seg").alias("segment_b"),
                      F.col("a.size").alias("size_a"), F.col("b.size").alias("size_b")))
     keys = ["segment_a", "segment_b"]
-    side_a = pairs.select(*keys).join(buckets.withColumnRenamed("seg", "segment_a"), "segment_a")
-    side_b = pairs.select(*keys).join(buckets.withColumnRenamed("seg", "segment_b"), "segment_b")
-    union = (side_a.unionByName(side_b)
-             .groupBy(*keys, "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-             .groupBy(*keys).agg(F.sum(F.bitmap_count("bits")).alias("n_union")))
-    union = pairs.join(union, keys, "left").withColumn("n_union", F.coalesce("n_union", F.lit(0)))
-    inter = F.col("size_a") + F.col("size_b") - F.col("n_union")
-    return (union
+    met = (buckets.alias("a").join(buckets.alias("b"), (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.seg") < F.col("b.seg")))
+           .select(F.col("a.seg").alias("segment_a"), F.col("b.seg").alias("segment_b"), F.col("a.bucket").alias("bucket"),
+                   F.explode(F.array("a.bits", "b.bits")).alias("bits")))
+    # Both bitmaps of a pair stand side by side, so they are combined before the shuffle.
+    common = (met.groupBy(*keys, "bucket").agg(F.bitmap_and_agg("bits").alias("bits"))
+              .groupBy(*keys).agg(F.sum(F.bitmap_count("bits")).alias("common")))
+    inter, both = F.coalesce("common", F.lit(0)), F.col("size_a") + F.col("size_b")
+    return (pairs.join(common, keys, "left")
             .select(*keys, F.col("size_a").cast("bigint").alias("size_a"),
                     F.col("size_b").cast("bigint").alias("size_b"),
                     inter.cast("bigint").alias("n_intersection"),
-                    F.col("n_union").cast("bigint").alias("n_union"),
-                    (F.col("n_union") - inter).cast("bigint").alias("n_symmetric_difference")))
+                    (both - inter).cast("bigint").alias("n_union"),
+                    (both - 2 * inter).cast("bigint").alias("n_symmetric_difference")))
 
 
 def approx_segment_sizes(members: DataFrame, rsd: float = 0.01, segment: str = "segment",

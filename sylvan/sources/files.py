@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sylvan.functions.text import plain_number
 from sylvan.operators.geometry import split_quoted_fields
+from sylvan.sources.json_text import cut_lines, cut_records
 
 # Declared layout of statistical cell records: attributes at the top level
 # and a multipolygon geometry of [longitude, latitude] points.
@@ -54,11 +56,13 @@ def read_numbered_lines(spark: SparkSession, path: str | Sequence[str]) -> DataF
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """Number lines that carry ``value``, ``source_file``, ``_path`` (file
-    path) and ``_block`` (start of the file split they were read from).
+    path) and ``_block`` (start of the file split they were read from); other
+    columns are kept.
 
     Rows of one split arrive consecutively, so a row id that increases
     within each task gives each line's position in its split.
     """
+    others = [c for c in lines.columns if c not in ("value", "source_file", "_path", "_block")]
     lines = lines.withColumn("_row", F.monotonically_increasing_id())
     splits = lines.groupBy("_path", "_block").agg(
         F.count("*").alias("_n"), F.min("_row").alias("_first"))
@@ -67,7 +71,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return (lines.join(F.broadcast(splits.drop("_n")), ["_path", "_block"])
             .select("source_file",
                     (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-                    "value"))
+                    "value", *others))
 
 
 def read_quoted_pairs(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -101,8 +105,8 @@ def _json_texts(spark: SparkSession, path: str | Sequence[str], schema: T.Struct
     """Every record's text, parsed: ``source_file, text, record, broken``.
 
     A file is pretty-printed if none of its lines that begin with a brace is a
-    record.  Such files are read whole, one task per file, so their names are
-    given to Spark; all others are read line by line.
+    record.  The records of such files are put together from their lines by
+    :mod:`sylvan.sources.json_text`; all others are read line by line.
     """
     kind = T.StructType([*schema.fields, T.StructField("_broken", T.StringType())])
     options = {"columnNameOfCorruptRecord": "_broken"}
@@ -122,13 +126,8 @@ def _json_texts(spark: SparkSession, path: str | Sequence[str], schema: T.Struct
     names = [row[0] for row in pretty.collect()]
     if not names:
         return lines
-    text = F.trim("value")
-    # A line break never stands inside a JSON value, so a line that begins
-    # with a brace begins a record, unless the file is one array.
-    records = F.when(text.startswith("["), F.from_json(text, "array<string>")).otherwise(
-        F.split(text, r"[\r\n]+(?=\{)"))
-    whole = (spark.read.text(names, wholetext=True)
-             .select(source, F.explode(F.coalesce(records, F.array(text))).alias("text")))
+    whole = cut_records(number_lines(cut_lines(spark.read.text(names).select(
+        "value", source, F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")))))
     return lines.join(F.broadcast(spark.createDataFrame([(n,) for n in names], "source_file string")), "source_file",
                       "left_anti").unionByName(parsed(whole))
 
@@ -157,7 +156,7 @@ def split_fields(lines: DataFrame, fields: Sequence[str], sep: str = ",",
     line one.  Adds the fields, ``n_pieces`` and ``complete`` (at least as
     many pieces as fields); extra pieces are ignored.
     """
-    trimmed = F.regexp_replace(F.col(value_col), f"(?:{_quote_re(sep)})+$", "")
+    trimmed = F.regexp_replace(F.col(value_col), rf"(?:{_quote_re(sep)})+\z", "")
     pieces = F.split(trimmed, _quote_re(sep), -1)
     out = lines.withColumn("_p", pieces).withColumn("n_pieces", F.size("_p"))
     out = out.withColumn("complete", F.col("n_pieces") >= len(fields))
@@ -188,7 +187,8 @@ def read_default(spark: SparkSession, path: str) -> DataFrame:
 def delimited_line(df: DataFrame, sep: str = "|") -> DataFrame:
     """Each row as one text line: columns in order joined by ``sep``, a null
     as an empty field, numbers as their plain decimal text."""
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns]
+    parts = [F.coalesce(plain_number(F.col(c)) if kind in ("double", "float") else F.col(c).cast("string"), F.lit(""))
+             for c, kind in df.dtypes]
     return df.select(F.concat_ws(sep, *parts).alias("value"))
 
 

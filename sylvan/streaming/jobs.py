@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +55,36 @@ def batch_partitioned_sink(path: str, transform: Callable[[DataFrame], DataFrame
     return write
 
 
+# Folder beside stored rows with an empty file that tells their columns.  Readers
+# of the rows skip it, since its name begins with an underscore.
+SCHEMA_FOLDER = "_schema"
+
+
+def _remember_schema(rows: DataFrame, path: str, added: dict[str, str],
+                     transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Store the columns that a query on ``rows`` will write to ``path``."""
+    spark = rows.sparkSession
+    empty = spark.createDataFrame([], rows.schema)
+    stored = transform(empty) if transform else empty
+    stored = stored.select("*", *(F.lit(None).cast(kind).alias(name) for name, kind in added.items()))
+    spark.createDataFrame([], stored.schema).write.mode("ignore").parquet(f"{path}/{SCHEMA_FOLDER}")
+
+
+def stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that a job stored at ``path``, none if no record matched so far.
+
+    A folder from a sink of the caller's own has no stored schema; it is read with
+    the schema of its files.
+    """
+    try:
+        schema = spark.read.parquet(f"{path}/{SCHEMA_FOLDER}").schema
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 # Batches after which a stream's stored state is folded.
 FOLD_EVERY = 50
 # Stands for all earlier batches among a generation's batches.
@@ -88,13 +119,28 @@ def state_sink(path: str, fold: Callable[[DataFrame], DataFrame], every: int | N
     return write
 
 
+def _keep_state(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None, fold: Callable[[DataFrame], DataFrame],
+                mode: str = "update", transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Start a query that keeps its state at ``path`` with :func:`state_sink`."""
+    _remember_schema(rows, path, {"generation": "int", "batch_id": "long"}, transform)
+    return _writer(rows, None, checkpoint, trigger, mode).foreachBatch(state_sink(path, fold, transform=transform)).start()
+
+
+def _keep_batches(rows: DataFrame, path: str, checkpoint: str, trigger: dict | None,
+                  transform: Callable[[DataFrame], DataFrame], by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Start a query that stores each transformed batch at ``path``; read it with
+    :func:`stored_rows`."""
+    _remember_schema(rows, path, {"batch_id": "long"}, transform)
+    return _writer(rows, None, checkpoint, trigger).foreachBatch(batch_partitioned_sink(path, transform, by)).start()
+
+
 def current_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows and ``batch_id`` of the newest generation stored by :func:`state_sink`.
 
     A generation counts once it holds a batch, since its folded rows are then
     complete.
     """
-    rows = spark.read.parquet(path)
+    rows = stored_rows(spark, path)
     newest = rows.where(F.col("batch_id") > FOLDED).agg(F.max("generation")).first()[0]
     return rows.where(F.col("generation") == newest).drop("generation")
 
@@ -184,11 +230,10 @@ def line_words(records: DataFrame) -> DataFrame:
 def micro_batch_word_count(records: DataFrame, path: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Word counts of each micro-batch on its own (nothing carries over),
-    written as ``batch_id, word, n``."""
+    written as ``batch_id, word, n``; read them with :func:`stored_rows`."""
     def count(batch: DataFrame) -> DataFrame:
         return line_words(batch).groupBy("word").agg(F.count("*").alias("n"))
-    sink = batch_partitioned_sink(path, count)
-    return _writer(records, None, checkpoint, trigger).foreachBatch(sink).start()
+    return _keep_batches(records, path, checkpoint, trigger, count)
 
 
 def running_word_count(records: DataFrame, path: str, checkpoint: str,
@@ -197,8 +242,7 @@ def running_word_count(records: DataFrame, path: str, checkpoint: str,
     words whose count changed (update mode); read the current counts with
     :func:`latest_state` keyed by ``word``."""
     counts = line_words(records).groupBy("word").agg(F.count("*").alias("n"))
-    return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(state_sink(path, _latest(["word"]))).start())
+    return _keep_state(counts, path, checkpoint, trigger, _latest(["word"]))
 
 
 def sliding_window_counts(events: DataFrame, column: str, size: str = "10 minutes",
@@ -216,8 +260,7 @@ def sliding_word_count(records: DataFrame, path: str, checkpoint: str,
     """Word counts per 10-minute window sliding by 5 minutes; nothing is
     dropped for lateness (update mode, state kept per window)."""
     counts = sliding_window_counts(line_words(records), "word")
-    return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(state_sink(path, _latest([*WINDOW, "word"]))).start())
+    return _keep_state(counts, path, checkpoint, trigger, _latest([*WINDOW, "word"]))
 
 
 def watermarked_word_count(records: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes",
@@ -246,8 +289,7 @@ def running_name_count(records: DataFrame, path: str, checkpoint: str,
     record time; updated rows are emitted after each batch."""
     counts = _named_readings(records).groupBy("name").agg(
         F.count("*").alias("n"), F.max("timestamp").alias("last_ts"))
-    return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(state_sink(path, _latest(["name"]))).start())
+    return _keep_state(counts, path, checkpoint, trigger, _latest(["name"]))
 
 
 def sliding_name_count(records: DataFrame, path: str, checkpoint: str,
@@ -255,8 +297,7 @@ def sliding_name_count(records: DataFrame, path: str, checkpoint: str,
     """Readings per name in 10-minute windows sliding by 5 minutes."""
     named = _named_readings(records).where(F.col("name").isNotNull())
     counts = sliding_window_counts(named, "name")
-    return (_writer(counts, None, checkpoint, trigger, "update")
-            .foreachBatch(state_sink(path, _latest([*WINDOW, "name"]))).start())
+    return _keep_state(counts, path, checkpoint, trigger, _latest([*WINDOW, "name"]))
 
 
 # --- sinks ---------------------------------------------------------------------
@@ -274,15 +315,25 @@ def to_parquet_table(records: DataFrame, table: str, path: str, checkpoint: str,
     return w.format("parquet").option("path", path).toTable(table)
 
 
+CSV_COLUMNS = "key string, value string, topic string, partition int, offset long"
+# A quote within a value is doubled, and a backslash has no meaning.
+CSV_OPTIONS = {"header": "false", "lineSep": "\n", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def to_csv_folder(records: DataFrame, path: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Append decoded records (key, value, topic, partition, offset) as
-    headerless CSV files; only committed files count when read back."""
+    headerless CSV files; only committed files count when read back, with
+    :func:`csv_records`."""
     out = decoded_records(records).drop("timestamp")
     w = _writer(out, None, checkpoint, trigger)
-    return (w.format("csv").option("header", "false")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("path", path).start())
+    return w.format("csv").options(**CSV_OPTIONS).option("path", path).start()
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records stored by :func:`to_csv_folder`.  A value may hold line breaks,
+    so a file is read by one task."""
+    return spark.read.schema(CSV_COLUMNS).options(**CSV_OPTIONS, multiLine="true").csv(path)
 
 
 # Statement run on every micro-batch of records (exposed as the view
@@ -307,8 +358,7 @@ def sql_partitioned_append(records: DataFrame, path: str, checkpoint: str,
     def run(batch: DataFrame) -> DataFrame:
         batch.createOrReplaceTempView(view)
         return batch.sparkSession.sql(statement)
-    sink = batch_partitioned_sink(path, run, by=("event_date",))
-    return _writer(records, None, checkpoint, trigger).foreachBatch(sink).start()
+    return _keep_batches(records, path, checkpoint, trigger, run, ("event_date",))
 
 
 # --- deduplication ---------------------------------------------------------------
@@ -359,8 +409,7 @@ def newest_messages(records: DataFrame, path: str, checkpoint: str, trigger: dic
               .agg(F.max_by(F.struct(utf8(F.col("value")).alias("value"), "timestamp"), "offset").alias("message"),
                    F.max("offset").alias("offset"))
               .select("topic", "partition", "key", "message.value", "offset", "message.timestamp"))
-    return (_writer(newest, None, checkpoint, trigger, "update")
-            .foreachBatch(state_sink(path, _latest(MESSAGE_KEY))).start())
+    return _keep_state(newest, path, checkpoint, trigger, _latest(MESSAGE_KEY))
 
 
 def compacted_messages(spark: SparkSession, path: str) -> DataFrame:
@@ -372,8 +421,8 @@ def compacted_messages(spark: SparkSession, path: str) -> DataFrame:
 def device_activity(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep spans of activity by device.  Read the sessions with
     :func:`device_sessions`; a late record extends or joins them."""
-    return (_writer(records, None, checkpoint, trigger)
-            .foreachBatch(state_sink(path, lambda spans: B.joined_sessions(spans.drop("batch_id")), transform=B.activity_spans)).start())
+    return _keep_state(records, path, checkpoint, trigger, lambda spans: B.joined_sessions(spans.drop("batch_id")),
+                       "append", B.activity_spans)
 
 
 def device_sessions(spark: SparkSession, path: str) -> DataFrame:
