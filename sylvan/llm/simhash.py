@@ -43,13 +43,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     of a component has one, ``component_id`` is null.  Repeated rows each keep
     their row.  Other columns are ignored.
     """
+    return grouped(docs, shingle, max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, with the ``component`` itself (its
+    smallest fingerprint) and a hash of the text, ``content``."""
     prints = cut_lineage(fingerprints(docs, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(distinct.select(F.col("fingerprint").alias("id")), links(distinct, max_bits))
     groups = groups.select(F.col("id").alias("fingerprint"), "component").join(distinct, "fingerprint")
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (prints.join(groups.join(names, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return (prints.join(groups.join(names, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+            .select("doc_id", "content", "fingerprint", "component", "component_id"))
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -65,14 +71,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of each row."""
+    """``doc_id``, ``fingerprint`` and ``content``, a hash of the text, of each row."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "fingerprint": found.view(np.int64)})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "fingerprint": found.view(np.int64), "content": batch.column(2)})
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(prints, "doc_id long, fingerprint long"))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("content"))
+            .mapInArrow(prints, "doc_id long, fingerprint long, content long"))
 
 
 def links(distinct: DataFrame, max_bits: int) -> DataFrame:
@@ -99,10 +105,13 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Da
     """``docs`` with one document, that of the smallest ``doc_id``, left of each
     group of near-duplicates.
 
-    Repeated rows of that ``doc_id`` are reduced to one.  Rows without
-    ``doc_id`` stay, since nothing tells which of them to keep.
+    Equal rows of that ``doc_id`` and text are reduced to one.  Different texts of
+    one ``doc_id`` are judged apart, so a text leaves only if its like stays.  Rows
+    without ``doc_id`` stay, since nothing tells which of them to keep.
     """
-    kept = near_duplicates(docs, shingle, max_bits).select(F.col("component_id").alias("kept_id")).distinct()
-    named = docs.where(F.col("doc_id").isNotNull())
-    return (named.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    first = (grouped(docs, shingle, max_bits).where(F.col("doc_id") == F.col("component_id"))
+             .groupBy("component", "doc_id").agg(F.min("content").alias("content"))
+             .select(F.col("doc_id").alias("_kept_id"), F.col("content").alias("_kept_text")))
+    named = docs.where(F.col("doc_id").isNotNull()).withColumn("_text_hash", F.xxhash64("text"))
+    kept = named.join(first, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_text")), "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash").unionByName(docs.where(F.col("doc_id").isNull()))

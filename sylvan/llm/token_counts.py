@@ -5,41 +5,43 @@ signed sums per group and is appended to a ledger.  The totals are the sum of
 all batches, so no document is counted again because of another one.
 
 Nothing in the ledger is ever replaced.  Each commit writes under an id of its
-own together with its number of rows; of each batch one complete commit
-counts.  A batch that is committed again, or whose commit broke off, is
-therefore never counted twice or in part.
+own together with its time and number of rows; of each batch the earliest
+complete commit counts.  A batch that is committed again, with other content
+too, or whose commit broke off, is therefore never counted twice or in part.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sylvan.llm.tokens import share_tokenizer, word_ids
 from sylvan.session import cut_lineage
 
 KEYS = ["source", "lang", "tokenizer"]
-LEDGER = "batch string, commit string, rows long, source string, lang string, tokenizer string, documents long, tokens long"
+LEDGER = "batch string, commit string, committed long, rows long, source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def commit(changes: DataFrame, ledger_path: str, batch: str) -> None:
+def commit(changes: DataFrame, ledger_path: str, batch: str, times: Column | None = None) -> None:
     """Add a batch of ``changes``: ``source, lang, tokenizer`` and the
     document's tokens ``before`` (null: it is new) and ``after`` (null: it is
-    deleted).
+    deleted).  Each row stands for ``times`` equal changes, one unless given.
 
     Nulls in the first three columns form groups of their own.  A change with
     neither count has no effect, and so has an empty batch.  Repeated rows are
     separate changes.  Other columns are ignored.
     """
-    zero = F.lit(0)
+    zero, times = F.lit(0), F.lit(1) if times is None else times
     sums = cut_lineage(changes.groupBy(*KEYS).agg(
-        F.sum(F.col("after").isNotNull().cast("long") - F.col("before").isNotNull().cast("long")).alias("documents"),
-        F.sum(F.coalesce("after", zero) - F.coalesce("before", zero)).cast("long").alias("tokens")))
-    (sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("commit"), F.lit(sums.count()).alias("rows"),
+        F.sum(times * (F.col("after").isNotNull().cast("long") - F.col("before").isNotNull().cast("long"))).alias("documents"),
+        F.sum(times * (F.coalesce("after", zero) - F.coalesce("before", zero))).cast("long").alias("tokens")))
+    (sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("commit"),
+                 F.lit(time.time_ns()).alias("committed"), F.lit(sums.count()).alias("rows"),
                  *KEYS, "documents", "tokens")
      .write.mode("append").parquet(ledger_path))
 
@@ -48,8 +50,9 @@ def totals(spark: SparkSession, ledger_path: str) -> DataFrame:
     """``source, lang, tokenizer, documents, tokens`` over all batches; groups
     without documents are left out."""
     rows = spark.read.schema(LEDGER).parquet(ledger_path)
-    whole = (rows.groupBy("batch", "commit").agg(F.count("*").alias("n"), F.first("rows").alias("rows"))
-             .where("n = rows").groupBy("batch").agg(F.min("commit").alias("commit")))
+    whole = (rows.groupBy("batch", "commit").agg(F.count("*").alias("n"), F.first("rows").alias("rows"),
+                                                     F.first("committed").alias("committed"))
+             .where("n = rows").groupBy("batch").agg(F.min_by("commit", F.struct("committed", "commit")).alias("commit")))
     return (rows.join(whole, ["batch", "commit"], "left_semi").groupBy(*KEYS)
             .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0"))
 
@@ -95,8 +98,7 @@ def corpus_totals(docs: DataFrame, tokenizer_path: str, tokenizer: str, ledger_p
                                                    F.max("tokens").alias("tokens"))
     place = F.row_number().over(Window.partitionBy("content").orderBy(F.col("first").asc_nulls_last(), "source", "lang"))
     gone = groups.withColumn("gone", F.col("copies") - (place == 1).cast("long")).where("gone > 0")
-    commit(gone.select(*KEYS, F.col("tokens").alias("before"), none.alias("after"), F.explode(F.sequence(F.lit(1), "gone"))),
-           copies_path, "copies")
+    commit(gone.select(*KEYS, F.col("tokens").alias("before"), none.alias("after"), "gone"), copies_path, "copies", F.col("gone"))
     sums = ["documents", "tokens", "unique_documents", "unique_tokens"]
     whole = totals(spark, ledger_path).select(*KEYS, *sums[:2], *sums[:2])
     less = totals(spark, copies_path).select(*KEYS, F.lit(0), F.lit(0), *sums[:2])

@@ -114,3 +114,14 @@ def test_urls_follow_the_longest_rule(spark):
     assert [found[i].rule for i in range(len(urls))] == list(urls.values())
     assert (found[0].host, found[0].path, found[0].verdict) == ("a.example.com", "/en/1", "block")
     assert (found[7].host, found[7].path, found[7].verdict) == ("", "", "allow")
+
+
+def test_the_first_commit_of_a_batch_counts(spark, scratch):
+    def change(after: int):
+        return spark.createDataFrame([("s", "en", "t", None, after)], "source string, lang string, tokenizer string, before long, after long")
+
+    for path in range(4):
+        for tokens in (10, 99, 5):
+            token_counts.commit(change(tokens), f"{scratch}/{path}", "one")
+        token_counts.commit(change(3), f"{scratch}/{path}", "two", F.lit(10**9))
+        assert [tuple(r) for r in token_counts.totals(spark, f"{scratch}/{path}").collect()] == [("s", "en", "t", 10**9 + 1, 3 * 10**9 + 10)]
