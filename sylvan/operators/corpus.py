@@ -51,55 +51,22 @@ def approx_vocabulary_size(lines: DataFrame, rsd: float = 0.01, text_col: str =
         F.approx_count_distinct("word", rsd).cast("bigint").alias("est_distinct"))
 
 
-def _frequent_items_summary(capacity: int):
-    """Per-task Misra-Gries summary with ``capacity`` counters.
-
-    Each Arrow batch is counted with pandas and merged into the summary; when
-    more than ``capacity`` words are held, the (capacity+1)-th largest count
-    is subtracted from all and non-positive counters are dropped.  A word's
-    counter undercounts its true count in the task by at most
-    (task words) / (capacity + 1).  Emits the counters and, as a row with a
-    null word, the number of words the task saw.
+def frequent_words(lines: DataFrame, support: float = 0.001, buckets: int = 1 << 16, text_col: str = "value") -> DataFrame:
+    """Words making up at least ``support`` of all word occurrences, with their
+    exact counts.
+
+    A first pass counts hash buckets, of which a task holds at most ``buckets``.  A
+    frequent word's bucket is at least as heavy as the word, and no more than
+    ``1 / support`` buckets can be, so the second pass counts only the few words
+    that fall into those.
     """
-    def run(batches):
-        import pandas as pd
-
-        held = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            col = batch["word"]
-            seen += len(col)
-            held = held.add(col.value_counts(), fill_value=0).astype("int64")
-            if len(held) > capacity:
-                cut = held.nlargest(capacity + 1).iloc[-1]
-                held = held[held > cut] - cut
-        out = pd.DataFrame({"word": held.index.astype(object), "n": held.values.astype("int64")})
-        total = pd.DataFrame({"word": [None], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return run
-
-
-def frequent_words(lines: DataFrame, support: float = 0.001, error: float = 0.00025,
-                   text_col: str = "value") -> DataFrame:
-    """Words making up at least ``support`` of all word occurrences, with
-    counts that undercount by at most ``error`` times the total.
-
-    Every task keeps a bounded Misra-Gries summary (1/error counters); the
-    summaries are added word by word, which keeps the undercount bound.
-    Returned words have an estimate of at least (support - error) of the
-    total, so every word at ``support`` is returned and none below
-    ``support - 2 * error``.
-    """
-    capacity = int(1.0 / error)
-    summary = word_rows(lines, text_col).mapInPandas(
-        _frequent_items_summary(capacity), "word string, n long")
-    merged = summary.groupBy("word").agg(F.sum("n").alias("est_n"))
-    total = merged.where(F.col("word").isNull()).select(F.col("est_n").alias("total"), F.lit(1).alias("_k"))
-    return (merged.where(F.col("word").isNotNull()).withColumn("_k", F.lit(1))
-            .join(F.broadcast(total), "_k")
-            .where(F.col("est_n") >= (support - error) * F.col("total"))
-            .select("word", F.col("est_n").cast("bigint").alias("est_n")))
+    bucketed = word_rows(lines, text_col).withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+    loads = bucketed.groupBy("bucket").agg(F.count("*").alias("load"))
+    # At most ``buckets`` rows.
+    total = loads.agg(F.sum("load").alias("total")).withColumn("_k", F.lit(1))
+    heavy = loads.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k").where(F.col("load") >= support * F.col("total")).select("bucket", "total")
+    return (bucketed.join(F.broadcast(heavy), "bucket").groupBy("word", "total").agg(F.count("*").alias("est_n"))
+            .where(F.col("est_n") >= support * F.col("total")).select("word", "est_n"))
 
 
 def pattern_matches(lines: DataFrame, pattern: str, id_col: str = "line_id",
@@ -144,17 +111,26 @@ def anagram_pairs(texts: DataFrame, key_cols: list[str], text_col: str) -> DataF
     """Per text, the number of unordered pairs of substrings (by position)
     made of the same characters.
 
-    Every substring is keyed by its sorted characters; a group of ``c``
-    equal keys holds c(c-1)/2 pairs.  A text of length L has L(L+1)/2
-    substrings, so this suits names and titles rather than documents.
+    Every character has a random value, and a substring's key is the sum of its
+    characters' values: the difference of two prefix sums, however long it is.
+    Only substrings that share length and key with another one are compared by
+    their sorted characters; a group of ``c`` equal ones holds c(c-1)/2 pairs.  A
+    text of length L has L(L+1)/2 substrings, so this suits names and titles
+    rather than documents.
     """
     length = F.length(text_col)
-    starts = F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
-    subs = (texts.select(*key_cols, text_col, F.explode(starts).alias("_s"))
-            .select(*key_cols, text_col, "_s",
-                    F.explode(F.sequence(F.lit(1), length - F.col("_s") + 1)).alias("_len")))
-    sig = F.concat_ws("", F.array_sort(F.split(F.col(text_col).substr(F.col("_s"), F.col("_len")), "")))
-    groups = (subs.groupBy(*key_cols, F.col("_len"), sig.alias("_sig")).agg(F.count("*").alias("c"))
+    # 40 bits, so that sums do not overflow.
+    values = F.transform(F.split(text_col, ""), lambda x: F.shiftrightunsigned(F.xxhash64(x), 24))
+    sums = F.transform(F.sequence(F.lit(0), length), lambda i: F.aggregate(F.slice("_values", 1, i), F.lit(0).cast("long"), lambda x, y: x + y))
+    subs = (texts.select(*key_cols, text_col, values.alias("_values")).withColumn("_sums", sums)
+            .select(*key_cols, text_col, "_sums", F.explode(F.sequence(F.lit(1), F.greatest(length, F.lit(1)))).alias("_len"))
+            .select(*key_cols, text_col, "_sums", "_len", F.explode(F.sequence(F.lit(1), F.greatest(length - F.col("_len") + 1, F.lit(1)))).alias("_s"))
+            .where(length > 0)
+            .select(*key_cols, text_col, "_s", "_len", (F.get("_sums", F.col("_s") + F.col("_len") - 1) - F.get("_sums", F.col("_s") - 1)).alias("_key")))
+    alike = Window.partitionBy(*key_cols, "_len", "_key")
+    letters = F.array_sort(F.split(F.col(text_col).substr(F.col("_s"), F.col("_len")), ""))
+    groups = (subs.withColumn("_alike", F.count("*").over(alike)).where(F.col("_alike") > 1)
+              .groupBy(*key_cols, "_len", letters.alias("_letters")).agg(F.count("*").alias("c"))
               .groupBy(*key_cols).agg(F.sum(F.col("c") * (F.col("c") - 1) / 2).cast("bigint").alias("n")))
     return (texts.select(*key_cols, text_col).join(groups, key_cols, "left")
             .select(*key_cols, text_col, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
