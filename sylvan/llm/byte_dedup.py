@@ -6,7 +6,7 @@ or before it in the same one.
 
 Equal windows are found by sorting suffixes, but not those of all bytes at once:
 
-1. *Anchors.*  Each window is owned by the smallest hash among its 32-byte grams,
+1. *Anchors.*  Each window is owned by the smallest hash among its 20-byte grams,
    so equal windows are owned by equal grams at the same distance.  Windows
    whose gram occurs only once in the corpus are unique and need no sorting.
 2. *Slices.*  Neighbouring windows with one owner form a slice of text.  Slices
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from sylvan.llm.suffixes import sort_suffixes
 from sylvan.llm.words import BYTE_STEP, row_chunks, span_hashes, text_buffer
 
-GRAM = 32
+GRAM = 20
 # Bytes hashed at a time, at most 2**20: a place in them has to fit in 20 bits.
 CHUNK = 1 << 20
 _PLACE = np.uint64(CHUNK - 1)
@@ -67,8 +67,10 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     named = docs.where(F.col("doc_id").isNotNull())
-    owners = named.mapInArrow(_owners(length), "gram long, doc_id long, place long")
-    often = owners.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    # Counted and looked up from one shuffle: both sides need the same rows of it.
+    owners = (named.mapInArrow(_owners(length), "gram long, doc_id long, place long")
+              .where("gram is not null and doc_id is not null and place is not null").repartition("gram"))
+    often = owners.groupBy("gram").agg(F.count_if(F.col("doc_id").isNotNull() | (F.col("place") > 0)).alias("n")).where("n > 1")
     places = (owners.join(often.hint("shuffle_hash"), "gram")
               .select("doc_id", F.when(F.col("n") > CROWD, -F.col("place")).otherwise(F.col("place")).alias("place"))
               .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
