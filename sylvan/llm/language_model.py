@@ -9,8 +9,8 @@ for rare words, whose probability is shared out by smoothed counts.  So each
 text's probability is a proper one over all words, known or not.
 
 Training uses noise-contrastive estimation in numpy on every training text:
-each task trains from the same start on its own texts, and the parameters are
-averaged, weighted by words, in each round.  Word counts cover all training
+each task trains from the same start on its own texts, and what the tasks
+changed is averaged, each vector weighted by how much a task learned of it.  Word counts cover all training
 texts.  Words that make up a fixed share of all words are broadcast, which
 bounds their number, and have vectors of their own; the rest are the rare ones,
 whose counts are looked up by a join.
@@ -18,6 +18,7 @@ whose counts are looked up by a join.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -41,8 +42,17 @@ CLASS_NOISE = 3
 # Where Adagrad's sums start for words within classes: lower than for classes,
 # so that the few changes of a less frequent word count for more.
 WORD_START = 1e-6
-# Parameters in a row of the shuffle that averages them.
-BLOCK = 1 << 14
+# Where they start for each part of the model.
+SEEN = (1e-4, 1e-4, 1e-4, 1e-4, WORD_START, WORD_START)
+# Rows of parameters in a row of the shuffle that joins them.
+BLOCK_ROWS = 1 << 10
+CHANGES = "part int, row int, change binary, learned binary"
+# Words that a task learns from at least: with fewer, tasks learn little before they are joined.
+TASK_WORDS = 1 << 21
+# Consecutive words that are learned together, with the context of the first.
+RUN = 16
+# Tokens scored at a time.
+BATCH = 256
 
 
 @dataclass
@@ -112,30 +122,29 @@ class Model:
     def parts(self) -> list[np.ndarray]:
         return [self.inputs, self.places, self.outputs, self.biases, self.word_outputs, self.word_biases]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in self.parts()])
+    def copy(self) -> Model:
+        return Model(*(x.copy() for x in self.parts()))
 
-    def with_values(self, flat: np.ndarray) -> Model:
-        ends = np.cumsum([x.size for x in self.parts()])[:-1]
-        return Model(*(part.reshape(x.shape).astype(np.float32)
-                       for part, x in zip(np.split(flat, ends), self.parts(), strict=True)))
+    def predicted(self, vectors: np.ndarray) -> np.ndarray:
+        """What the ``vectors`` of consecutive numbers predict for each but the first ``CONTEXT``."""
+        return sum(vectors[..., CONTEXT - k:vectors.shape[-2] - k, :] * self.places[k - 1] for k in range(1, CONTEXT + 1))
 
-    def predicted(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.inputs[before[:, k]] * self.places[k] for k in range(CONTEXT))
-
-    def log_probabilities(self, before: np.ndarray, numbers: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-        """Natural logarithms of the probability of each next number."""
+    def log_probabilities(self, sequence: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+        """Natural logarithms of the probability of each number of a padded ``sequence``."""
+        after = np.flatnonzero(sequence[CONTEXT:] < len(lexicon.number_counts))
+        numbers, predicted = sequence[CONTEXT:][after], self.predicted(self.inputs[sequence])[after]
         found, classes = np.empty(len(numbers)), lexicon.class_of[numbers]
         # Batches whose scores stay in the processor's cache.
-        for at in range(0, len(numbers), 256):
-            found[at:at + 256] = _log_softmax(self.predicted(before[at:at + 256]), self.outputs, self.biases, classes[at:at + 256])
+        for at in range(0, len(numbers), BATCH):
+            part = slice(at, at + BATCH)
+            found[part] = _log_softmax(predicted[part], self.outputs, self.biases, classes[part])
         shared = np.flatnonzero(lexicon.sizes[classes] > 1)
         shared = shared[np.argsort(classes[shared], kind="stable")]
         for own in np.split(shared, np.flatnonzero(np.diff(classes[shared])) + 1) if len(shared) else ():
             start, end = lexicon.starts[classes[own[0]]:][:2]
-            for at in range(0, len(own), 256):
-                part = own[at:at + 256]
-                found[part] += _log_softmax(self.predicted(before[part]), self.word_outputs[start:end],
+            for at in range(0, len(own), BATCH):
+                part = own[at:at + BATCH]
+                found[part] += _log_softmax(predicted[part], self.word_outputs[start:end],
                                             self.word_biases[start:end], numbers[part] - start)
         return found
 
@@ -143,8 +152,13 @@ class Model:
 def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     scores = predicted @ outputs.T
     scores += biases
-    scores -= scores.max(axis=1, keepdims=True)
     found = scores[np.arange(len(scores)), chosen].astype(float)
+    most = scores.max()
+    # Only scores that could overflow or vanish need their rows' own maximum.
+    if most > 60 or most < -60 or scores.min() < -60:
+        tops = scores.max(axis=1, keepdims=True)
+        scores -= tops
+        found -= tops[:, 0]
     return found - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
@@ -159,10 +173,9 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield words.first, words.bounds + np.arange(len(words.bounds)), np.insert(words.hashes, words.bounds[1:], END)
 
 
-def _before(numbers: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
-    """The numbers before each token, nearest first; ``start`` before a text."""
-    place = np.arange(len(numbers)) - np.repeat(bounds[:-1], np.diff(bounds))
-    return np.stack([np.where(place >= k, np.roll(numbers, k), start) for k in range(1, CONTEXT + 1)], axis=1)
+def _padded(numbers: np.ndarray, bounds: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """The numbers of consecutive texts, with starts of a text before each."""
+    return np.insert(numbers, np.repeat(bounds[:-1], CONTEXT), len(lexicon.number_counts))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -187,9 +200,22 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def lexicon_of(counts: DataFrame, classes: int) -> Lexicon:
-    """The words that are broadcast; the ``classes`` most frequent of them have a
-    class of their own, and the others form classes as large as their number."""
+def class_starts(number_counts: np.ndarray) -> np.ndarray:
+    """Where classes of words start, by frequency, with the end of the last.
+
+    A token is compared with all classes and then with the words of its own.  The
+    fewest comparisons are made if those within each class are as many as those
+    with the class.  The last number, for rare words, is a class of its own.
+    """
+    words, sums, starts = len(number_counts) - 1, np.concatenate([[0], np.cumsum(number_counts)]).tolist(), [0]
+    while starts[-1] < words:
+        start = starts[-1]
+        starts.append(bisect_right(range(words), sums[-1], start + 1, words, key=lambda end: (sums[end] - sums[start]) * (end - start)))
+    return np.array([*starts, words + 1])
+
+
+def lexicon_of(counts: DataFrame) -> Lexicon:
+    """The words that are broadcast, in classes."""
     total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= total / BROADCAST_WORDS).toArrow()
     words, n = frequent["word"].to_numpy().astype(np.int64).view(np.uint64), frequent["n"].to_numpy().astype(np.int64)
@@ -198,111 +224,163 @@ def lexicon_of(counts: DataFrame, classes: int) -> Lexicon:
     ranked = np.lexsort((words, -n))
     numbers = np.empty(len(words), np.int64)
     numbers[ranked] = np.arange(len(words))
-    single = min(classes, len(words))
-    step = max(1, int(np.ceil(np.sqrt(len(words) - single))))
-    starts = np.concatenate([np.arange(single), np.arange(single, len(words), step), [len(words), len(words) + 1]])
-    return Lexicon(words, n, numbers, total, different, starts, np.append(n[ranked], total - n.sum()))
+    number_counts = np.append(n[ranked], total - n.sum())
+    return Lexicon(words, n, numbers, total, different, class_starts(number_counts), number_counts)
 
 
 def train(docs: DataFrame, lexicon: Lexicon, size: int = 24, rounds: int = 1) -> Model:
-    """Train on all ``docs``, averaging the tasks' parameters after each round."""
+    """Train on all ``docs``, joining what the tasks learned after each round."""
     context, model = docs.sparkSession.sparkContext, Model.fresh(lexicon, size)
-    # Tasks so large that their parameters take less room than their texts.
-    tasks = max(context.defaultParallelism, lexicon.total // (64 * len(lexicon.number_counts)))
+    # By the data alone, so that a larger cluster learns the same.
+    tasks = max(1, lexicon.total // max(TASK_WORDS, 32 * len(lexicon.number_counts)))
     for number in range(rounds):
         shared = context.broadcast((lexicon, model))
-        trained = (docs.select("text").coalesce(tasks)
-                   .mapInArrow(_train_task(shared, 0.1 / (1 + number)), "block int, value binary, words double")
-                   .repartition("block").mapInArrow(_average, "block int, value binary").toArrow().sort_by("block"))
-        if trained.num_rows:
-            model = model.with_values(np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in trained["value"]]))
+        changes = (docs.select("text").coalesce(tasks).mapInArrow(_train_task(shared, 0.1 / (1 + number)), CHANGES)
+                   .repartition("part", "row").mapInArrow(_joined, CHANGES).toArrow())
+        _apply(model, changes.to_batches())
     return model
 
 
 def _train_task(shared, rate: float) -> Callable:
+    """What a task changes in each row of the parameters, and how much it learned there."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, model = shared.value
-        model = model.with_values(model.flat())
-        learner, words = Learner(model, lexicon, rate, TaskContext.get().partitionId()), 0
+        lexicon, start = shared.value
+        model = start.copy()
+        learner = Learner(model, lexicon, rate, TaskContext.get().partitionId())
         for batch in batches:
             for _, bounds, tokens in _tokens(batch.column(0)):
-                _, numbers = lexicon.find(tokens)
-                learner.learn(_before(numbers, bounds, len(lexicon.number_counts)), numbers)
-                words += len(tokens)
-        if words:
-            flat = model.flat()
-            blocks = [flat[at:at + BLOCK].tobytes() for at in range(0, len(flat), BLOCK)]
-            yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "value": blocks,
-                                              "words": np.full(len(blocks), float(words))})
+                learner.learn(_padded(lexicon.find(tokens)[1], bounds, lexicon))
+        for part, (new, old, seen, least) in enumerate(zip(model.parts(), start.parts(), learner.seen, SEEN, strict=True)):
+            for row in range(0, len(new), BLOCK_ROWS):
+                rows = slice(row, row + BLOCK_ROWS)
+                if (seen[rows] > least).any():
+                    yield _changes([(part, row, new[rows] - old[rows], seen[rows] - np.float32(least))])
 
     return task
 
 
-def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The mean of each block of parameters, weighted by words."""
-    sums, words = {}, {}
+def _changes(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    parts, firsts, values, learned = zip(*rows, strict=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int32()), pa.array(firsts, pa.int32()),
+         *(pa.array([x.astype(np.float32).tobytes() for x in column], pa.binary()) for column in (values, learned))],
+        names=["part", "row", "change", "learned"])
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of the tasks' changes of each row.  A task counts by what it
+    learned of the row, so those that never saw a word don't dilute it."""
+    sums = {}
     for batch in batches:
-        for block, value, n in zip(*(x.to_pylist() for x in batch.columns), strict=True):
-            sums[block] = sums.get(block, 0) + n * np.frombuffer(value, np.float32).astype(float)
-            words[block] = words.get(block, 0) + n
+        for part, row, change, learned in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            learned = np.frombuffer(learned, np.float32).astype(float)
+            change = np.frombuffer(change, np.float32).reshape(len(learned), -1) * learned[:, None]
+            before = sums.get((part, row), (0, 0))
+            sums[part, row] = before[0] + change, before[1] + learned
     if sums:
-        yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int32()),
-                                          "value": [(x / words[k]).astype(np.float32).tobytes() for k, x in sums.items()]})
+        yield _changes([(*key, change / np.where(learned > 0, learned, 1)[:, None], learned)
+                        for key, (change, learned) in sums.items()])
+
+
+def _apply(model: Model, batches: list[pa.RecordBatch]) -> None:
+    for batch in batches:
+        for part, row, change, learned in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            values = model.parts()[part][row:row + len(learned) // 4]
+            values += np.frombuffer(change, np.float32).reshape(values.shape)
+
+
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-score))
+
+
+def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", a, b)
 
 
 class Learner:
     """Noise-contrastive estimation with Adagrad: the model learns to tell each
     next class from noise drawn by the classes' shares, and each word from
-    others of its class."""
+    others of its class.  The words of a batch share its noise."""
 
     def __init__(self, model: Model, lexicon: Lexicon, rate: float, seed: int, noise: int = 64):
         self.model, self.lexicon, self.rate, self.noise = model, lexicon, rate, noise
         self.random, self.shares = np.random.default_rng(seed), noise_shares(lexicon)
-        self.seen = [np.full(x.shape, start, np.float32)
-                     for x, start in zip(model.parts(), (1e-4, 1e-4, 1e-4, 1e-4, WORD_START, WORD_START), strict=True)]
+        # One sum of squares for each row.
+        self.seen = [np.full(len(x), start, np.float32)
+                     for x, start in zip(model.parts(), SEEN, strict=True)]
         self.offsets = np.log(noise * self.shares).astype(np.float32)
         self.word_offsets = np.log(CLASS_NOISE * lexicon.shares()).astype(np.float32)
 
-    def learn(self, before: np.ndarray, numbers: np.ndarray, batch: int = 2048) -> None:
-        order = self.random.permutation(len(numbers))
-        for at in range(0, len(order), batch):
-            self._step(before[order[at:at + batch]], numbers[order[at:at + batch]])
+    def learn(self, sequence: np.ndarray, batch: int = 2048) -> None:
+        """Learn from a padded ``sequence``, in batches of short runs from all over it."""
+        sequence = np.append(sequence, np.full(-(len(sequence) - CONTEXT) % RUN, len(self.lexicon.number_counts)))
+        runs = np.lib.stride_tricks.sliding_window_view(sequence, RUN + CONTEXT)[::RUN]
+        order = self.random.permutation(len(runs))
+        for at in range(0, len(order), batch // RUN):
+            self._step(runs[order[at:at + batch // RUN]])
+
+    def _step(self, runs: np.ndarray) -> None:
+        model, lexicon, following = self.model, self.lexicon, runs[:, CONTEXT:].ravel()
+        after = np.flatnonzero(following < len(lexicon.number_counts))
+        if not len(after):
+            return
+        # Words of one class stand together.
+        classes = lexicon.class_of[following[after]]
+        order = np.argsort(classes)
+        after, classes, n = after[order], classes[order], len(after)
+        numbers, firsts = following[after], np.flatnonzero(np.diff(classes, prepend=-1))
+        present, vectors = classes[firsts], model.inputs[runs]
+        group = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=n))
+        predicted = model.predicted(vectors).reshape(-1, vectors.shape[-1])[after]
 
-    def _step(self, before: np.ndarray, numbers: np.ndarray) -> None:
-        model, n, classes = self.model, len(numbers), self.lexicon.class_of[numbers]
         noise = self.random.choice(len(self.shares), self.noise, p=self.shares)
-        predicted = model.predicted(before)
-        real = (predicted * model.outputs[classes]).sum(axis=1) + model.biases[classes] - self.offsets[classes]
-        false = predicted @ model.outputs[noise].T + model.biases[noise] - self.offsets[noise]
-        real, false = 1 / (1 + np.exp(-real)) - 1, 1 / (1 + np.exp(-false))
-        towards = real[:, None] * model.outputs[classes] + false @ model.outputs[noise]
-        # The word itself and others of its class.
-        inner = np.flatnonzero(self.lexicon.sizes[classes] > 1)
-        words = np.column_stack([numbers[inner], self.lexicon.draw(classes[inner], self.random)])
-        vectors, own = model.word_outputs[words], predicted[inner]
-        errors = 1 / (1 + np.exp(self.word_offsets[words] - model.word_biases[words] - (vectors @ own[:, :, None])[:, :, 0]))
-        errors[:, 0] -= 1
-        towards[inner] += (errors[:, None] @ vectors)[:, 0]
-        places = np.stack([(towards * model.inputs[before[:, k]]).sum(axis=0) for k in range(CONTEXT)])
-        inputs = np.concatenate([towards * model.places[k] for k in range(CONTEXT)])
-        self._descend([0], before.T.ravel(), [inputs], n)
+        outputs = model.outputs[classes]
+        real = _chance(_products(predicted, outputs) + (model.biases - self.offsets)[classes]) - 1
+        false = _chance(predicted @ model.outputs[noise].T + (model.biases - self.offsets)[noise])
+        towards = real[:, None] * outputs + false @ model.outputs[noise]
+        class_changes = np.concatenate([np.add.reduceat(real[:, None] * predicted, firsts), false.T @ predicted])
+        class_biases = np.concatenate([np.add.reduceat(real, firsts), false.sum(axis=0)])
+
+        # The word itself and others of its class, if there are any.
+        others, inner = lexicon.draw(present, self.random), lexicon.sizes[classes] > 1
+        own = model.word_outputs[numbers]
+        errors = (_chance(_products(predicted, own) + model.word_biases[numbers] - self.word_offsets[numbers]) - 1) * inner
+        towards += errors[:, None] * own
+        changes, biases = [errors[:, None] * predicted], [errors]
+        for other in others.T:
+            drawn = model.word_outputs[other][group]
+            errors = _chance(_products(predicted, drawn) + (model.word_biases[other] - self.word_offsets[other])[group]) * inner
+            towards += errors[:, None] * drawn
+            changes.append(np.add.reduceat(errors[:, None] * predicted, firsts))
+            biases.append(np.add.reduceat(errors, firsts))
+
+        back, inputs = np.zeros((len(following), towards.shape[1]), np.float32), np.zeros_like(vectors)
+        back[after] = towards
+        back = back.reshape(len(runs), RUN, -1)
+        places = np.empty_like(model.places)
+        for k in range(1, CONTEXT + 1):
+            before = slice(CONTEXT - k, CONTEXT - k + RUN)
+            places[k - 1] = np.einsum("ijk,ijk->k", back, vectors[:, before])
+            inputs[:, before] += back * model.places[k - 1]
+        self._descend([0], runs.ravel(), [inputs.reshape(-1, inputs.shape[-1])], n)
         self._descend([1], np.arange(CONTEXT), [places], n)
-        self._descend([2, 3], np.append(classes, noise), [np.concatenate([real[:, None] * predicted, false.T @ predicted]),
-                                                          np.append(real, false.sum(axis=0))], n)
-        if len(inner):
-            self._descend([4, 5], words.ravel(), [(errors[:, :, None] * own[:, None]).reshape(-1, own.shape[1]), errors.ravel()], n)
+        self._descend([2, 3], np.append(present, noise), [class_changes, class_biases], n)
+        self._descend([4, 5], np.concatenate([numbers, others.T.ravel()]), [np.concatenate(changes), np.concatenate(biases)], n)
 
     def _descend(self, parts: list[int], at: np.ndarray, changes: list[np.ndarray], n: int) -> None:
         """Change the rows ``at`` of some parts of the model; repeated rows add up."""
-        order = np.argsort(at, kind="stable")
+        order = np.argsort(at)
         at = at[order]
         firsts = np.flatnonzero(np.diff(at, prepend=-1))
         at = at[firsts]
         for part, change in zip(parts, changes, strict=True):
-            change = np.add.reduceat(change[order], firsts, axis=0) / n
-            seen = self.seen[part][at] + change ** 2
+            change = np.add.reduceat(change[order], firsts, axis=0)
+            change /= n
+            squares = np.einsum("ij,ij->i", change, change) / change.shape[1] if change.ndim > 1 else change ** 2
+            seen = self.seen[part][at] + squares
             self.seen[part][at] = seen
-            self.model.parts()[part][at] -= self.rate * change / np.sqrt(seen)
+            change *= (self.rate / np.sqrt(seen)).reshape(-1, *[1] * (change.ndim - 1))
+            self.model.parts()[part][at] -= change
 
 
 def score(docs: DataFrame, counts: DataFrame, lexicon: Lexicon, model: Model) -> DataFrame:
@@ -345,7 +423,7 @@ def _score_task(shared) -> Callable:
             for _, bounds, tokens in _tokens(batch.column("text")):
                 counts, numbers = lexicon.find(tokens)
                 logs = np.log10(counts + 1)
-                chances = model.log_probabilities(_before(numbers, bounds, other + 1), numbers, lexicon) / np.log(10)
+                chances = model.log_probabilities(_padded(numbers, bounds, lexicon), lexicon) / np.log(10)
                 chances += np.where(numbers == other, logs - rest, 0)
                 starts = bounds[:-1]
                 for column, values in zip(columns, (np.ones(len(tokens), np.int64), (counts > 0).astype(np.int64), logs, chances), strict=True):
@@ -376,11 +454,11 @@ def _rare_words(shared) -> Callable:
     return task
 
 
-def learn_and_score(docs: DataFrame, held_out, classes: int = 512) -> DataFrame:
+def learn_and_score(docs: DataFrame, held_out) -> DataFrame:
     """Learn from the rows of ``docs`` where the column ``held_out`` is not true
     and score all rows; adds ``train_tokens``, the number of training tokens."""
     training = docs.where(~F.coalesce(held_out, F.lit(False))).select("text")
     counts = cut_lineage(count_words(training))
-    lexicon = lexicon_of(counts, classes)
+    lexicon = lexicon_of(counts)
     return (score(docs, counts, lexicon, train(training, lexicon))
             .withColumn("train_tokens", F.lit(lexicon.total).cast("long")))
