@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # Exact layout of an insertion stamp: yyyyMMdd HH:mm:ss.
 STAMP_LAYOUT = r"^[0-9]{8} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+DATE_LAYOUTS = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?|[0-9]{8})\z"
+
 
 def parse_stamp(text: Column) -> Column:
     """Parse ``yyyyMMdd HH:mm:ss`` strictly; null for any other layout or an
@@ -55,3 +57,20 @@ def is_recent(stamp: Column, as_of: Column, months: int = 24) -> Column:
     """True when the stamp parses and lies at most ``months`` before
     ``as_of`` (later stamps count as recent); false otherwise."""
     return F.coalesce(months_since(stamp, as_of) <= months, F.lit(False))
+
+
+def utc_instant(stamp: Column) -> Column:
+    """The instant at which a UTC clock shows ``stamp``, in any session time zone."""
+    return F.make_timestamp(F.year(stamp), F.month(stamp), F.day(stamp), F.hour(stamp), F.minute(stamp),
+                            F.second(stamp), F.lit("UTC"))
+
+
+def parse_date(text: Column) -> Column:
+    """A real date written as ``yyyy-MM-dd``, ``yyyyMMdd`` or with the time
+    ``T00:00:00`` after the first form; null for anything else."""
+    digits = F.when(text.rlike(DATE_LAYOUTS), F.translate(text, "-", ""))
+
+    def d(start: int, length: int) -> Column:
+        return F.substring(digits, start, length).cast("int")
+
+    return F.try_make_timestamp_ntz(d(1, 4), d(5, 2), d(7, 2), F.lit(0), F.lit(0), F.lit(0)).cast("date")

@@ -7,14 +7,19 @@ where noted, on a streaming DataFrame with the same columns.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sylvan.functions.text import utf8
 from sylvan.operators.scan import running_max_before, running_sum
+from sylvan.session import broadcast_if_small, cut_lineage
 
 RECORD_ID = ["topic", "partition", "offset"]
+# Topic partitions whose offsets are broadcast; more are joined by a shuffle.
+MAX_PARTITIONS = 100_000
 # Layout of broker records (the columns a Kafka source delivers).
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
@@ -206,3 +211,22 @@ def joined_sessions(spans: DataFrame, quiet_us: int = QUIET_US) -> DataFrame:
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
                  F.sum("n").alias("n"))
             .drop("session"))
+
+
+def records_of_period(records: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """The records that a consumer reads from the offsets of ``start`` to those of
+    ``end``.
+
+    A time's offset in a topic partition is the lowest one whose record is as late
+    or later.  So late records between both offsets are included, whatever their
+    own time, and a partition without an offset for ``start`` gives none.
+    """
+    def offset_at(time: dt.datetime) -> Column:
+        return F.min(F.when(F.col("timestamp") >= F.lit(time), F.col("offset")))
+
+    keys = ["topic", "partition"]
+    offsets = cut_lineage(records.groupBy(*keys).agg(offset_at(start).alias("begin"), offset_at(end).alias("stop"))
+                          .where("begin IS NOT NULL"))
+    offsets, _ = broadcast_if_small(offsets, MAX_PARTITIONS)
+    return (records.join(offsets, keys).where("offset >= begin AND (stop IS NULL OR offset < stop)")
+            .select(*records.columns))

@@ -4,6 +4,7 @@ both ends of the insertion order, and summarise issue amounts per year."""
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,3 +130,26 @@ def summary_restatement(raw: DataFrame) -> DataFrame:
                  F.sum("published").cast(money).alias("published_sum"),
                  F.sum(F.when(current, F.col("issamt"))).cast(money).alias("restated_sum"))
             .withColumn("difference", F.coalesce("restated_sum", none) - F.coalesce("published_sum", none)))
+
+
+def current_rows(raw: DataFrame) -> DataFrame:
+    """Rows equal in all columns once each; where a ``PrefixId`` has corrections,
+    only those of its rows."""
+    reissued = corrections(raw).select("PrefixId").distinct().withColumn("reissued", F.lit(True))
+    is_correction = F.coalesce(F.col("UpdSrc") == "CORRECTION", F.lit(False))
+    return (raw.distinct().join(reissued, "PrefixId", "left")
+            .where(F.col("reissued").isNull() | is_correction).select(*raw.columns))
+
+
+def clean_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, unreadable)``: the current rows with typed dates and products in
+    upper case (A-Z) without outer spaces, and those of them whose insertion stamp
+    or issue date is not null but can't be read.  The latter are in both, with a
+    null date in the first; rows that cleaning makes equal all stay."""
+    rows = current_rows(raw).withColumns({"inserted_at": D.utc_instant(D.parse_stamp(F.col("InsDt"))),
+                                          "issue_date": D.parse_date(F.col("issdt"))})
+    unreadable = rows.where("InsDt IS NOT NULL AND inserted_at IS NULL OR issdt IS NOT NULL AND issue_date IS NULL")
+    clean = rows.select("PrefixId", "prefix", F.translate(F.trim("product"), ascii_lowercase, ascii_uppercase).alias("product"),
+                        "issue_date", "issamt", "cusip", "coupon", "inserted_at",
+                        F.coalesce(F.col("UpdSrc") == "CORRECTION", F.lit(False)).alias("is_correction"))
+    return clean, unreadable.select(*raw.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sylvan.operators import reach as R
 from sylvan.operators import sequences as Q
 from sylvan.operators import sets as S
 
@@ -38,3 +39,7 @@ def progression_triples(spark: SparkSession, data_dir: str, ratio: int = 3) -> D
 
 def inversion_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.inversion_count(_table(spark, data_dir, "seq_values"))
+
+
+def reach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.reach_plan(_table(spark, data_dir, "segment_members"))

@@ -120,3 +120,14 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.summary_restatement(raw_table(spark, data_dir))
+
+
+def clean_table(spark: SparkSession, data_dir: str, name: str = "security_clean", location: str | None = None,
+                unreadable_path: str | None = None) -> DataFrame:
+    """Replace table ``name`` with the cleaned landing table and return it read back.
+
+    Rows with an unreadable date also go to ``unreadable_path`` as they came.
+    Both folders are new ones below the checkpoint folder when not given."""
+    clean, unreadable = S.clean_rows(catalog.read_table(spark, register_source(spark, data_dir)))
+    files.write_parquet(unreadable, unreadable_path or scratch_path(spark, "unreadable-dates"))
+    return catalog.write_table(clean, name, location or scratch_path(spark, "security-clean"))
