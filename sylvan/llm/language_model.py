@@ -133,33 +133,43 @@ class Model:
         """Natural logarithms of the probability of each number of a padded ``sequence``."""
         after = np.flatnonzero(sequence[CONTEXT:] < len(lexicon.number_counts))
         numbers, predicted = sequence[CONTEXT:][after], self.predicted(self.inputs[sequence])[after]
+        # Biases are the outputs of a last value that is always one.
+        predicted, outputs = _with_biases(predicted, np.ones(len(numbers), np.float32)), _with_biases(self.outputs, self.biases)
         found, classes = np.empty(len(numbers)), lexicon.class_of[numbers]
         # Batches whose scores stay in the processor's cache.
         for at in range(0, len(numbers), BATCH):
             part = slice(at, at + BATCH)
-            found[part] = _log_softmax(predicted[part], self.outputs, self.biases, classes[part])
+            found[part] = _log_softmax(predicted[part], outputs, classes[part])
         shared = np.flatnonzero(lexicon.sizes[classes] > 1)
         shared = shared[np.argsort(classes[shared], kind="stable")]
         for own in np.split(shared, np.flatnonzero(np.diff(classes[shared])) + 1) if len(shared) else ():
             start, end = lexicon.starts[classes[own[0]]:][:2]
+            outputs = _with_biases(self.word_outputs[start:end], self.word_biases[start:end])
             for at in range(0, len(own), BATCH):
                 part = own[at:at + BATCH]
-                found[part] += _log_softmax(predicted[part], self.word_outputs[start:end],
-                                            self.word_biases[start:end], numbers[part] - start)
+                found[part] += _log_softmax(predicted[part], outputs, numbers[part] - start)
         return found
 
 
-def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, biases: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+def _log_softmax(predicted: np.ndarray, outputs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     scores = predicted @ outputs.T
-    scores += biases
     found = scores[np.arange(len(scores)), chosen].astype(float)
-    most = scores.max()
-    # Only scores that could overflow or vanish need their rows' own maximum.
-    if most > 60 or most < -60 or scores.min() < -60:
-        tops = scores.max(axis=1, keepdims=True)
-        scores -= tops
-        found -= tops[:, 0]
-    return found - np.log(np.exp(scores, out=scores).sum(axis=1))
+    with np.errstate(over="ignore"):
+        sums = np.exp(scores, out=scores).sum(axis=1)
+    # Only rows whose sum overflows or nearly vanishes need their own maximum.
+    extreme = np.flatnonzero((sums < 1e-20) | (sums > 1e30))
+    if not len(extreme):
+        return found - np.log(sums)
+    sums[extreme] = 1
+    found -= np.log(sums)
+    scores = predicted[extreme] @ outputs.T
+    tops = scores.max(axis=1)
+    found[extreme] = scores[np.arange(len(scores)), chosen[extreme]] - tops - np.log(np.exp(scores - tops[:, None]).sum(axis=1))
+    return found
+
+
+def _with_biases(outputs: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    return np.column_stack([outputs, biases])
 
 
 def noise_shares(lexicon: Lexicon) -> np.ndarray:
