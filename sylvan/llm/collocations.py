@@ -13,13 +13,15 @@ piece of text have places that differ by one.
 
 A longer phrase is named by the frequent phrases that begin and end it, so its
 count is exact, and the counts of all its beginnings and endings are at hand for
-the score.  Whatever is shuffled has a row for a phrase and block at most, so the
-most common phrase of a corpus costs no more than one row for a million words.
+the score.  Whatever is shuffled has one entry for a phrase and block at most, so
+the most common phrase of a corpus costs no more than one for a million words.
+Entries of longer phrases travel in arrays, dealt by phrase into parts of a few
+million entries at most, which keeps them to a few bytes each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sylvan.llm.words import row_chunks, text_buffer
+from sylvan.llm.words import WORD_STEPS, mixed, row_chunks, text_buffer
 from sylvan.session import cut_lineage, scratch_path
 
 # Words in a block; a longer text is a block of its own.
@@ -44,9 +46,19 @@ _MARK = np.isin(_BYTES, np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
 _APART = _MARK | (_BYTES == 32) | (_BYTES == 9)
 _LOWERED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 
+# Entries of phrases that one task adds up, at most.
+PART_ENTRIES = 1 << 20
+
+# Rows hold long arrays, so a page of a file must not wait for a hundred of them:
+# readers keep whole pages in memory.
+WRITING = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+
 # Places are held as the gaps between them, which are short and compress well.
-RELATION = "block long, gaps array<int>, numbers array<int>, groups array<struct<{}, n: int>>"
-WORD_KEYS, PHRASE_KEYS = ["lang", "word"], ["first", "second"]
+# Binary columns hold arrays of numbers, see _stored.
+WORDS = "block long, gaps binary, numbers binary, groups array<struct<lang: string, word: string, n: int>>"
+# A block of phrases is one row of places and a row for each part of its phrases.
+PHRASES = "block long, gaps binary, numbers binary, part int, firsts binary, seconds binary, counts binary"
+COUNTED = "block long, numbers binary, ids binary, phrases array<struct<id: long, first: long, second: long, a: long>>"
 
 
 def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, inside: int = 80) -> DataFrame:
@@ -65,51 +77,64 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, top: int =
     bytes, and an empty table gives no rows.  Other columns are ignored.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    relation = _persisted(texts.mapInArrow(_word_places, RELATION.format("lang: string, word: string")), "places")
-    totals = cut_lineage(_groups(relation).groupBy("lang").agg(F.sum("n").alias("n")))
-    frequent = _frequent(relation, WORD_KEYS, least)
-    phrases = [_first_places(frequent).select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"),
-                                              F.array("a").alias("heads"), F.array("a").alias("tails"))]
+    relation = _persisted(texts.mapInArrow(_word_places, WORDS), "places")
+    groups = relation.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
+    totals = cut_lineage(groups.groupBy("lang").agg(F.sum("n").alias("n")))
+    frequent = _frequent_words(groups, least)
+    phrases = [frequent.where("place = id").select("id", "lang", "a", F.col("word").alias("phrase"), F.col("word").alias("last"),
+                                                   F.array("a").alias("heads"), F.array("a").alias("tails"))]
+    frequent, named = frequent.select("block", "number", "id"), _named_words
+    # A block has no more phrases than words.
+    parts = (totals.agg(F.sum("n")).first()[0] or 0) // PART_ENTRIES + 1
     found = []
     for _ in range(longest - 1):
         relation = _persisted(relation.select("block", "gaps", "numbers").groupBy("block")
-                              .cogroup(frequent.select("block", "number", "id").groupBy("block"))
-                              .applyInArrow(_longer_places, RELATION.format("first: long, second: long")), "places")
-        frequent = _frequent(relation, PHRASE_KEYS, least)
-        longer = _first_places(frequent).select("id", "a", *PHRASE_KEYS)
+                              .cogroup(frequent.groupBy("block")).applyInArrow(_extending(named, parts), PHRASES), "places")
+        counted = _counted_phrases(relation.where("part is not null"), parts, least)
+        relation = relation.where("part is null")
+        longer = counted.selectExpr("inline(phrases)")
         if len(phrases) > 1:
             found.append(_not_inside(phrases[-1], longer, inside))
         phrases.append(cut_lineage(_described(longer, phrases[-1])))
+        frequent, named = counted.select("block", "numbers", "ids"), _named_phrases
     return _ranked(reduce(DataFrame.unionByName, [*found, phrases[-1]]), totals, top)
 
 
 def _persisted(relation: DataFrame, name: str) -> DataFrame:
     path = scratch_path(relation.sparkSession, name)
-    relation.write.parquet(path)
+    relation.write.options(**WRITING).parquet(path)
     return relation.sparkSession.read.parquet(path)
 
 
-def _groups(relation: DataFrame) -> DataFrame:
-    """The different phrases of each block, with their number in the block."""
-    return relation.select("block", F.posexplode("groups").alias("number", "group")).select("block", "number", "group.*")
-
-
-def _frequent(relation: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Phrases of each block that occur ``least`` times in all blocks, with that
-    count ``a``; the first ``place`` of a phrase in any block is its ``id``."""
-    same = Window.partitionBy(*keys)
-    groups = _groups(relation).select((F.shiftleft("block", NUMBER_BITS) + F.col("number")).alias("place"), *keys, "n")
-    counted = (groups.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("place").over(same))
+def _frequent_words(groups: DataFrame, least: int) -> DataFrame:
+    """Words of each block that occur ``least`` times in all blocks, with that
+    count ``a``; the first ``place`` of a word in any block is its ``id``."""
+    same = Window.partitionBy("lang", "word")
+    places = groups.select((F.shiftleft("block", NUMBER_BITS) + F.col("number")).alias("place"), "lang", "word", "n")
+    counted = (places.withColumn("a", F.sum("n").over(same)).withColumn("id", F.min("place").over(same))
                .where(F.col("a") >= least))
-    # Only a phrase's first row needs to say which one it is.
-    slim = counted.select("place", "id", "a", *(F.when(F.col("place") == F.col("id"), F.col(x)).alias(x) for x in keys))
-    return _persisted(slim, "phrases").withColumns({
+    # Only a word's first row needs to say which one it is.
+    slim = counted.select("place", "id", "a", *(F.when(F.col("place") == F.col("id"), F.col(x)).alias(x) for x in ("lang", "word")))
+    return _persisted(slim, "words").withColumns({
         "block": F.shiftright("place", NUMBER_BITS), "number": F.col("place").bitwiseAND((1 << NUMBER_BITS) - 1).cast("int")})
 
 
-def _first_places(frequent: DataFrame) -> DataFrame:
-    """One row for each frequent phrase."""
-    return frequent.where("place = id")
+def _counted_phrases(entries: DataFrame, parts: int, least: int) -> DataFrame:
+    """For each block, the ``numbers`` and ``ids`` of its phrases that occur
+    ``least`` times in all blocks; ``phrases`` lists each of these once."""
+    def added(key: tuple, rows: pa.Table) -> pa.Table:
+        return _added(rows, key[0].as_py(), parts, least)
+
+    return _persisted(entries.select("part", "block", "numbers", "firsts", "seconds", "counts")
+                      .groupBy("part").applyInArrow(added, COUNTED), "phrases")
+
+
+def _extending(named: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+               parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def longer(relation: pa.Table, frequent: pa.Table) -> pa.Table:
+        return _longer_places(relation, *named(frequent), parts)
+
+    return longer
 
 
 def _described(longer: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -153,14 +178,18 @@ def _ranked(phrases: DataFrame, totals: DataFrame, top: int) -> DataFrame:
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
-def _row(block: int, places: np.ndarray, numbers: np.ndarray, groups: dict[str, pa.Array]) -> pa.RecordBatch:
-    """A block's places, the number of the phrase at each, and these phrases."""
-    def one(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays([0, len(values)], values)
+def _stored(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then all second ones, and so on: the
+    upper bytes are mostly zero and take no room once compressed."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), one(pa.array(np.diff(places, prepend=0), pa.int32())), one(pa.array(numbers, pa.int32())),
-         one(pa.StructArray.from_arrays(list(groups.values()), names=list(groups)))], names=["block", "gaps", "numbers", "groups"])
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_restored(x, kind) for x in column.to_pylist())])
 
 
 def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
@@ -191,9 +220,13 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, lang = pa.concat_arrays(words).dictionary_encode(), np.concatenate(lang)
         different = len(words.dictionary)
         groups, numbers, counts = np.unique(lang * different + words.indices.to_numpy(), return_inverse=True, return_counts=True)
-        return _row(block, np.concatenate(places), numbers, {
-            "lang": pa.array(list(langs)).take(pa.array(groups // different)),
-            "word": words.dictionary.take(pa.array(groups % different)), "n": pa.array(counts, pa.int32())})
+        named = pa.StructArray.from_arrays(
+            [pa.array(list(langs)).take(pa.array(groups // different)), words.dictionary.take(pa.array(groups % different)),
+             pa.array(counts, pa.int32())], names=["lang", "word", "n"])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block], pa.int64()), pa.array([_stored(np.diff(np.concatenate(places), prepend=0).astype(np.int32))]),
+             pa.array([_stored(numbers.astype(np.int32))]), pa.ListArray.from_arrays([0, len(named)], named)],
+            names=["block", "gaps", "numbers", "groups"])
 
     for batch in batches:
         lang = np.array([langs.setdefault(x, len(langs)) for x in batch.column("lang").to_pylist()], np.int64)
@@ -210,21 +243,67 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
-def _longer_places(relation: pa.Table, frequent: pa.Table) -> pa.Table:
+def _named_words(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return frequent["number"].to_numpy(), frequent["id"].to_numpy()
+
+
+def _named_phrases(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _joined(frequent["numbers"], np.int32), _joined(frequent["ids"], np.int64)
+
+
+def _longer_places(relation: pa.Table, often: np.ndarray, named: np.ndarray, parts: int) -> pa.Table:
     """Places of the phrases longer by one word in a block: those where a
-    frequent phrase starts and another one place further on."""
-    places, numbers, ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
-    block = -1
-    if relation.num_rows and frequent.num_rows:
-        block = relation["block"][0].as_py()
-        gaps, numbers = (relation[x].chunk(0).flatten().to_numpy() for x in ("gaps", "numbers"))
-        places = np.cumsum(gaps)
-        ids = np.full(numbers.max(initial=0) + 1, -1)
-        ids[frequent["number"].to_numpy()] = frequent["id"].to_numpy()
-        often = ids[numbers] >= 0
-        places, numbers = places[often], numbers[often]
+    frequent phrase starts and another one place further on.  ``often`` are the
+    numbers of frequent phrases in the block and ``named`` their ids.  The longer
+    phrases follow, dealt into ``parts`` by what they consist of."""
+    schema = pa.schema({"block": pa.int64(), "gaps": pa.binary(), "numbers": pa.binary(), "part": pa.int32(),
+                        "firsts": pa.binary(), "seconds": pa.binary(), "counts": pa.binary()})
+    if not relation.num_rows or not len(often):
+        return schema.empty_table()
+    places, numbers = np.cumsum(_joined(relation["gaps"], np.int32)), _joined(relation["numbers"], np.int32)
+    ids = np.full(numbers.max() + 1, -1)
+    ids[often] = named
+    kept = ids[numbers] >= 0
+    places, numbers = places[kept], numbers[kept].astype(np.int64)
     begin = np.flatnonzero(np.diff(places) == 1)
-    pairs, own, counts = np.unique((numbers[begin].astype(np.int64) << 32) + numbers[begin + 1], return_inverse=True, return_counts=True)
-    row = _row(block, places[begin], own, {
-        "first": pa.array(ids[pairs >> 32]), "second": pa.array(ids[pairs & 0xFFFFFFFF]), "n": pa.array(counts, pa.int32())})
-    return pa.Table.from_batches([row.slice(0, int(len(begin) > 0))])
+    if not len(begin):
+        return schema.empty_table()
+    pairs, own, counts = np.unique((numbers[begin] << 32) + numbers[begin + 1], return_inverse=True, return_counts=True)
+    block = relation["block"][0].as_py()
+    rows = [{"block": block, "gaps": _stored(np.diff(places[begin], prepend=0).astype(np.int32)), "numbers": _stored(own.astype(np.int32))}]
+    firsts, seconds, counts = ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], counts.astype(np.int32)
+    part = mixed(firsts.view(np.uint64) * np.uint64(WORD_STEPS[0]) + seconds.view(np.uint64)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable").astype(np.int32)
+    for its in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+        rows.append({"block": block, "numbers": _stored(its), "part": int(part[its[0]]), "firsts": _stored(firsts[its]),
+                     "seconds": _stored(seconds[its]), "counts": _stored(counts[its])})
+    return pa.Table.from_pylist(rows, schema)
+
+
+def _added(entries: pa.Table, part: int, parts: int, least: int) -> pa.Table:
+    """Add up the counts of a part's phrases over all blocks."""
+    firsts, seconds = (_joined(entries[x], np.int64) for x in ("firsts", "seconds"))
+    order = np.lexsort((seconds, firsts))
+    firsts, seconds = firsts[order], seconds[order]
+    new = np.append(True, (np.diff(firsts) != 0) | (np.diff(seconds) != 0))
+    begin = np.flatnonzero(new)
+    total = np.add.reduceat(_joined(entries["counts"], np.int32)[order].astype(np.int64), begin)
+    often = total >= least
+    # Numbers that no other part gives, and small, since they are sent back.
+    names = np.where(often, (np.cumsum(often) - 1) * parts + part, -1)
+    ids = np.empty(len(order), np.int64)
+    ids[order] = names[np.cumsum(new) - 1]
+    numbers, named, end = [], [], 0
+    for row in entries["numbers"].to_pylist():
+        own = _restored(row, np.int32)
+        its = ids[end:end + len(own)]
+        numbers.append(_stored(own[its >= 0]))
+        named.append(_stored(its[its >= 0]))
+        end += len(own)
+    begin = begin[often]
+    phrases = pa.StructArray.from_arrays(
+        [pa.array(x) for x in (names[often], firsts[begin], seconds[begin], total[often])], names=["id", "first", "second", "a"])
+    # The part's first row lists its phrases.
+    lists = pa.ListArray.from_arrays(pa.array([0] + [len(phrases)] * len(numbers), pa.int32()), phrases)
+    return pa.table({"block": entries["block"], "numbers": pa.array(numbers, pa.binary()), "ids": pa.array(named, pa.binary()),
+                     "phrases": lists})

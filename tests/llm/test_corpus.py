@@ -43,6 +43,7 @@ def lowered(text: str | None) -> str:
 
 def test_collocations_match_plain_counts(spark, rows, monkeypatch):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", 500)
+    monkeypatch.setattr(collocations, "PART_ENTRIES", 300)
     least, words, counts = 12, Counter(), defaultdict(Counter)
     for _, text, lang, _ in rows:
         for piece in re.split("[.,;:!?\x0a-\x0d]", lowered(text)):
