@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sylvan.operators.components import connected_components
-from sylvan.session import cut_lineage
+from sylvan.session import by_shuffle, cut_lineage
 
 SEED = 42
 SEGMENT_BITS = 32
@@ -52,9 +52,10 @@ def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     prints = cut_lineage(fingerprints(docs, shingle))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     groups = connected_components(distinct.select(F.col("fingerprint").alias("id")), links(distinct, max_bits))
-    groups = groups.select(F.col("id").alias("fingerprint"), "component").join(distinct, "fingerprint")
+    groups = groups.select(F.col("id").alias("fingerprint"), "component").join(by_shuffle(distinct), "fingerprint")
     names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (prints.join(groups.join(names, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+    named = groups.join(by_shuffle(names), "component").select("fingerprint", "component", "component_id")
+    return (prints.join(by_shuffle(named), "fingerprint")
             .select("doc_id", "content", "fingerprint", "component", "component_id"))
 
 
@@ -93,7 +94,7 @@ def links(distinct: DataFrame, max_bits: int) -> DataFrame:
         probes = (distinct.select(F.col("fingerprint").alias("src"), segment.alias("own"),
                                   F.explode(F.array(*(F.lit(x).cast("long") for x in ball))).alias("flips"))
                   .select("src", F.col("own").bitwiseXOR(F.col("flips")).alias("key")))
-        matched = (probes.join(table, "key")
+        matched = (probes.join(by_shuffle(table), "key")
                    .where((F.col("src") < F.col("dst"))
                           & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits))
                    .select("src", "dst"))
@@ -113,5 +114,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Da
              .groupBy("component", "doc_id").agg(F.min("content").alias("content"))
              .select(F.col("doc_id").alias("_kept_id"), F.col("content").alias("_kept_text")))
     named = docs.where(F.col("doc_id").isNotNull()).withColumn("_text_hash", F.xxhash64("text"))
-    kept = named.join(first, (F.col("doc_id") == F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_text")), "left_semi")
+    kept = named.join(by_shuffle(first), (F.col("doc_id") == F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_text")), "left_semi")
     return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash").unionByName(docs.where(F.col("doc_id").isNull()))

@@ -7,7 +7,8 @@ neighbours.  Each pair of steps shortens paths geometrically, so the number of
 rounds grows with the logarithm of the longest chain, and what remains is one
 star per component around its smallest node.  Minima are pre-aggregated
 before the shuffle, and every round is written to the shared checkpoint
-folder, so a lost executor costs one round at most.
+folder, so a lost executor costs one round at most.  No join broadcasts a side,
+so the driver's memory does not grow with the graph.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sylvan.session import cut_lineage
+from sylvan.session import by_shuffle, cut_lineage
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while now != before and now[0]:
         links = cut_lineage(_small_star(_large_star(links)))
         before, now = now, _state(links)
-    return (nodes.select("id").join(links.withColumnRenamed("node", "id"), "id", "left")
+    return (nodes.select("id").join(by_shuffle(links.withColumnRenamed("node", "id")), "id", "left")
             .select("id", F.coalesce("root", "id").alias("component")))
 
 
@@ -46,12 +47,12 @@ def _state(links: DataFrame) -> tuple[int, int | None]:
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
     smallest = both.groupBy("node").agg(F.min(F.least("node", "root")).alias("smallest"))
-    return (both.join(smallest, "node").where(F.col("root") > F.col("node"))
+    return (both.join(by_shuffle(smallest), "node").where(F.col("root") > F.col("node"))
             .select(F.col("root").alias("node"), F.col("smallest").alias("root")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = (links.join(smallest, "node").where(F.col("root") != F.col("smallest"))
+    moved = (links.join(by_shuffle(smallest), "node").where(F.col("root") != F.col("smallest"))
              .select(F.col("root").alias("node"), F.col("smallest").alias("root")))
     return moved.unionByName(smallest.withColumnRenamed("smallest", "root")).distinct()
