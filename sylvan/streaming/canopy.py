@@ -19,10 +19,14 @@ from sylvan.sources.files import number_lines
 from sylvan.streaming.jobs import TEN_SECONDS, _overwrite_batch_partition
 from sylvan.streaming.sources import text_file_stream
 
+# Most files in a micro-batch.  Each batch reads the cells and rebuilds the result,
+# so a backlog worked off file by file would take time for every file of it.
+FILES_PER_BATCH = 100
+
 
 def coverage_stream(cells: DataFrame, folder: str, result_path: str, work_path: str,
                     checkpoint: str, trigger: dict | None = None,
-                    files_per_trigger: int = 1) -> StreamingQuery:
+                    files_per_trigger: int = FILES_PER_BATCH) -> StreamingQuery:
     """Watch ``folder`` for feature files and keep ``result_path`` holding,
     per zone with cover, ``sa2_main16, areasqkm16, green_area,
     green_area_ratio``.  Malformed lines go to ``work_path/quarantine``."""

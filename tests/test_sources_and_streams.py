@@ -223,6 +223,12 @@ def test_canopy_stream_restart(spark, scratch):
     assert after_two == pytest.approx(after_one * (4 + 4 + 4) / 4, rel=1e-5)
     assert spark.read.parquet(f"{root}/work/quarantine").count() == 1
 
+    # Files that wait together are worked off together.
+    for line in second:
+        add([line])
+    assert run() == pytest.approx(after_two + batch * 2 / 3, rel=1e-2)
+    assert spark.read.parquet(f"{root}/work/zone_sums").select("batch_id").distinct().count() == 3
+
 
 class RecordingReader:
     """Stands in for a session's stream reader and keeps the options given."""
