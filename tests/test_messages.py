@@ -77,6 +77,15 @@ def test_csv_records_keep_line_breaks_quotes_and_backslashes(spark, scratch):
     assert [r.value for r in found] == values
 
 
+def test_csv_files_hold_a_bounded_number_of_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "CSV_FILE_RECORDS", 3, raising=False)
+    records(spark, [f"line {n}" for n in range(10)]).coalesce(1).write.parquet(f"{scratch}/in")
+    jobs.to_csv_folder(replay_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", NOW).awaitTermination()
+    found = jobs.csv_records(spark, f"{scratch}/out")
+    assert found.count() == 10
+    assert max(r[1] for r in found.groupBy(F.col("_metadata.file_path")).count().collect()) == 3
+
+
 def test_segments_meet_only_in_common_buckets(spark):
     draw = random.Random(3)
     sets = {"a": set(draw.choices(range(200_000), k=300)), "b": set(draw.choices(range(200_000), k=300)),
