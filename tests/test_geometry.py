@@ -178,6 +178,16 @@ def test_union_of_a_dense_pile(spark):
     assert union_area(spark, pile) == pytest.approx(union_area(spark, [box(1, 2, 4.99, 2)]), rel=1e-6)
 
 
+def test_shapes_are_linked_without_a_shuffle_of_their_edges(spark, monkeypatch):
+    monkeypatch.setattr(geo, "MAX_BROADCAST_ROWS", 0)
+    polygons = [[box(0, 0, 10, 10), box(2, 2, 6, 6)], [box(3, 3, 2, 2)], [box(7, 7, 2, 2)], [box(10, 0, 3, 3)]]
+    shapes, _ = C._shapes(geo.parse_features(feature_lines(spark, polygons)))
+    links = C.shape_links(shapes)
+    # The second box lies in the first one's hole, the last one only touches it.
+    assert [(r.src.line_no, r.dst.line_no) for r in links.collect()] == [(1, 3)]
+    assert "slab" not in links._jdf.queryExecution().toString()
+
+
 def test_a_far_end_of_a_patch_does_not_change_the_cover_here(spark):
     # One shape reaches five degrees north of the cell.
     near, far = ([box(1, 1, 4, 4), box(3, 3, 1, height)] for height in (8, 50_000))
