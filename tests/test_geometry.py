@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from sylvan.functions import geometry as G
 from sylvan.operators import canopy as C
 from sylvan.operators import geometry as geo
+from sylvan.operators.sweep import covered_areas
 
 CELL_DDL = ("sa1_main16 string, sa2_main16 string, sa2_5dig16 string, sa2_name16 string, "
             "sa3_code16 string, sa3_name16 string, areasqkm16 double, "
@@ -178,6 +180,29 @@ def test_union_of_a_dense_pile(spark):
     assert union_area(spark, pile) == pytest.approx(union_area(spark, [box(1, 2, 4.99, 2)]), rel=1e-6)
 
 
+def test_one_call_sweeps_many_groups():
+    # Each patch has two boxes that share a corner of 1 x 1; its cell ends at x = 5.
+    def edges(ring, **key):
+        return [{**key, "lat": 0.0, "x1": x1, "y1": y1, "x2": x2, "y2": y2, "sign": 1 if x2 < x1 else -1}
+                for (x1, y1), (x2, y2) in zip(ring, ring[1:] + ring[:1]) if x1 != x2]
+
+    rows = []
+    for number in range(50):
+        key = {"ckey": f"p{number:02}", "sa1_main16": f"c{number:02}", "slab": 0, "lo": 0.0, "hi": 100.0}
+        size = 2 + number / 100
+        rows += edges([(1, 1), (1 + size, 1), (1 + size, 3), (1, 3)], kind=0, **key)
+        rows += edges([(size, 2), (7, 2), (7, 4), (size, 4)], kind=0, **key)
+        rows += edges([(0, 0), (5, 0), (5, 9), (0, 9)], kind=1, **key)
+    table = pa.Table.from_pylist(rows)
+    table = table.set_column(table.schema.get_field_index("sign"), "sign", table["sign"].cast("int32"))
+    for column in ("x1", "y1", "x2", "y2"):
+        table = table.set_column(table.schema.get_field_index(column), column, table[column].cast("float64"))
+    found = pa.Table.from_batches(covered_areas()(table.to_batches(max_chunksize=7)))
+    assert found["sa1_main16"].to_pylist() == [f"c{number:02}" for number in range(50)]
+    sizes = [2 + number / 100 for number in range(50)]
+    assert found["union_deg2"].to_pylist() == pytest.approx([2 * s + 2 * (5 - s) - 1 for s in sizes])
+
+
 def test_shapes_are_linked_without_a_shuffle_of_their_edges(spark, monkeypatch):
     monkeypatch.setattr(geo, "MAX_BROADCAST_ROWS", 0)
     polygons = [[box(0, 0, 10, 10), box(2, 2, 6, 6)], [box(3, 3, 2, 2)], [box(7, 7, 2, 2)], [box(10, 0, 3, 3)]]
