@@ -16,7 +16,8 @@ count is exact, and the counts of all its beginnings and endings are at hand for
 the score.  Whatever is shuffled has one entry for a phrase and block at most, so
 the most common phrase of a corpus costs no more than one for a million words.
 Entries of longer phrases travel in arrays, dealt by phrase into parts of a few
-million entries at most, which keeps them to a few bytes each.
+million entries at most, which keeps them to a few bytes each.  Arrays are
+compressed where they are made, since an executor holds many rows of them at once.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ PART_ENTRIES = 1 << 20
 
 # Rows hold long arrays, so a page of a file must not wait for a hundred of them:
 # readers keep whole pages in memory.
-WRITING = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+WRITING = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1", "compression": "zstd"}
 
 # Places are held as the gaps between them, which are short and compress well.
 # Binary columns hold arrays of numbers, see _stored.
@@ -179,13 +180,24 @@ def _ranked(phrases: DataFrame, totals: DataFrame, top: int) -> DataFrame:
 
 
 def _stored(values: np.ndarray) -> bytes:
-    """The first bytes of all numbers, then all second ones, and so on: the
-    upper bytes are mostly zero and take no room once compressed."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """The first bytes of all numbers, then all second ones, and so on, compressed
+    behind their length: the upper bytes are mostly zero and take no room."""
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
 def _restored(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    raw = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _stored_gaps(ascending: np.ndarray) -> bytes:
+    """Ascending numbers as the gaps between them, which are short."""
+    return _stored(np.diff(ascending.astype(np.int64), prepend=0))
+
+
+def _restored_gaps(*rows: bytes) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.int64), *(np.cumsum(_restored(x, np.int64)) for x in rows)])
 
 
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -224,7 +236,7 @@ def _word_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(list(langs)).take(pa.array(groups // different)), words.dictionary.take(pa.array(groups % different)),
              pa.array(counts, pa.int32())], names=["lang", "word", "n"])
         return pa.RecordBatch.from_arrays(
-            [pa.array([block], pa.int64()), pa.array([_stored(np.diff(np.concatenate(places), prepend=0).astype(np.int32))]),
+            [pa.array([block], pa.int64()), pa.array([_stored_gaps(np.concatenate(places))]),
              pa.array([_stored(numbers.astype(np.int32))]), pa.ListArray.from_arrays([0, len(named)], named)],
             names=["block", "gaps", "numbers", "groups"])
 
@@ -248,7 +260,7 @@ def _named_words(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _named_phrases(frequent: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return _joined(frequent["numbers"], np.int32), _joined(frequent["ids"], np.int64)
+    return _restored_gaps(*frequent["numbers"].to_pylist()), _restored_gaps(*frequent["ids"].to_pylist())
 
 
 def _longer_places(relation: pa.Table, often: np.ndarray, named: np.ndarray, parts: int) -> pa.Table:
@@ -260,7 +272,7 @@ def _longer_places(relation: pa.Table, often: np.ndarray, named: np.ndarray, par
                         "firsts": pa.binary(), "seconds": pa.binary(), "counts": pa.binary()})
     if not relation.num_rows or not len(often):
         return schema.empty_table()
-    places, numbers = np.cumsum(_joined(relation["gaps"], np.int32)), _joined(relation["numbers"], np.int32)
+    places, numbers = _restored_gaps(relation["gaps"][0].as_py()), _restored(relation["numbers"][0].as_py(), np.int32)
     ids = np.full(numbers.max() + 1, -1)
     ids[often] = named
     kept = ids[numbers] >= 0
@@ -269,20 +281,25 @@ def _longer_places(relation: pa.Table, often: np.ndarray, named: np.ndarray, par
     if not len(begin):
         return schema.empty_table()
     pairs, own, counts = np.unique((numbers[begin] << 32) + numbers[begin + 1], return_inverse=True, return_counts=True)
-    block = relation["block"][0].as_py()
-    rows = [{"block": block, "gaps": _stored(np.diff(places[begin], prepend=0).astype(np.int32)), "numbers": _stored(own.astype(np.int32))}]
     firsts, seconds, counts = ids[pairs >> 32], ids[pairs & 0xFFFFFFFF], counts.astype(np.int32)
     part = mixed(firsts.view(np.uint64) * np.uint64(WORD_STEPS[0]) + seconds.view(np.uint64)) % np.uint64(parts)
-    order = np.argsort(part, kind="stable").astype(np.int32)
-    for its in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-        rows.append({"block": block, "numbers": _stored(its), "part": int(part[its[0]]), "firsts": _stored(firsts[its]),
+    # Phrases are numbered by part and by what they consist of, so all but the
+    # seconds ascend within a part.
+    order = np.lexsort((seconds, firsts, part))
+    renumbered = np.empty(len(order), np.int32)
+    renumbered[order] = np.arange(len(order))
+    block = relation["block"][0].as_py()
+    rows = [{"block": block, "gaps": _stored_gaps(places[begin]), "numbers": _stored(renumbered[own])}]
+    firsts, seconds, counts, part = firsts[order], seconds[order], counts[order], part[order]
+    for its in np.split(np.arange(len(order)), np.flatnonzero(np.diff(part)) + 1):
+        rows.append({"block": block, "numbers": _stored_gaps(its), "part": int(part[its[0]]), "firsts": _stored_gaps(firsts[its]),
                      "seconds": _stored(seconds[its]), "counts": _stored(counts[its])})
     return pa.Table.from_pylist(rows, schema)
 
 
 def _added(entries: pa.Table, part: int, parts: int, least: int) -> pa.Table:
     """Add up the counts of a part's phrases over all blocks."""
-    firsts, seconds = (_joined(entries[x], np.int64) for x in ("firsts", "seconds"))
+    firsts, seconds = _restored_gaps(*entries["firsts"].to_pylist()), _joined(entries["seconds"], np.int64)
     order = np.lexsort((seconds, firsts))
     firsts, seconds = firsts[order], seconds[order]
     new = np.append(True, (np.diff(firsts) != 0) | (np.diff(seconds) != 0))
@@ -295,10 +312,10 @@ def _added(entries: pa.Table, part: int, parts: int, least: int) -> pa.Table:
     ids[order] = names[np.cumsum(new) - 1]
     numbers, named, end = [], [], 0
     for row in entries["numbers"].to_pylist():
-        own = _restored(row, np.int32)
+        own = _restored_gaps(row)
         its = ids[end:end + len(own)]
-        numbers.append(_stored(own[its >= 0]))
-        named.append(_stored(its[its >= 0]))
+        numbers.append(_stored_gaps(own[its >= 0]))
+        named.append(_stored_gaps(its[its >= 0]))
         end += len(own)
     begin = begin[often]
     phrases = pa.StructArray.from_arrays(

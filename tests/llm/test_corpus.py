@@ -41,6 +41,14 @@ def lowered(text: str | None) -> str:
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
+def test_collocations_hold_small_arrays():
+    """An executor holds the arrays of many blocks at once."""
+    numbers = np.random.default_rng(1).zipf(1.3, 100_000).clip(max=50_000).astype(np.int32)
+    stored = collocations._stored(numbers)
+    assert len(stored) < 2 * len(numbers)
+    assert np.array_equal(collocations._restored(stored, np.int32), numbers)
+
+
 def test_collocations_match_plain_counts(spark, rows, monkeypatch):
     monkeypatch.setattr(collocations, "BLOCK_WORDS", 500)
     monkeypatch.setattr(collocations, "PART_ENTRIES", 300)
